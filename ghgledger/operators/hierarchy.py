@@ -65,7 +65,8 @@ def climb(starts: DataFrame, edges: DataFrame, max_depth: int = 256,
 
     ``group``, when given, names a column present in both inputs; links are then
     followed only within the same group value (e.g. one submitted batch), which
-    lets one walk serve many independent graphs at once.
+    lets one walk serve many independent graphs at once.  Edges whose group is
+    NULL are shared by all groups (e.g. the stored hierarchy).
     """
     gcols = [group] if group else []
     frontier = starts.select(*gcols, "id", F.col("id").alias("ancestor_id"),
@@ -78,10 +79,11 @@ def climb(starts: DataFrame, edges: DataFrame, max_depth: int = 256,
         if frontier.isEmpty():
             break
         f, e = frontier.alias("f"), edges.alias("e")
-        step = f.join(
-            e, [*(F.col(f"f.{g}") == F.col(f"e.{g}") for g in gcols),
-                F.col("f.ancestor_id") == F.col("e.child")], "left",
-        ).select(*[F.col(f"f.{g}").alias(g) for g in gcols],
+        # An edge whose group is NULL is shared by every group.
+        cond = F.col("f.ancestor_id") == F.col("e.child")
+        for g in gcols:
+            cond = cond & (F.col(f"e.{g}").isNull() | (F.col(f"f.{g}") == F.col(f"e.{g}")))
+        step = f.join(e, cond, "left").select(*[F.col(f"f.{g}").alias(g) for g in gcols],
                  *[F.col(f"f.{c}").alias(c) for c in ("id", "ancestor_id", "distance", "chain")],
                  F.col("e.parent").alias("parent"))
         step = step.withColumn(
