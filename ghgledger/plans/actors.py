@@ -354,3 +354,14 @@ def harmonize_all_actors_job(spark: SparkSession, root: str) -> DataFrame:
             [COUNTRY_SOURCE, SUBDIVISION_SOURCE, LOCATION_SOURCE],
             violations=actor_violations(actors, cycles))
     return actors
+
+
+def write_table_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Export the actor table as processed CSV and read the text back."""
+    from ghgledger.session import cut_lineage, work_dir
+    from ghgledger.sources.files import read_table_csv, write_table_csv
+
+    actors = cut_lineage(all_actors_of(Tables(spark, root)))
+    folder = f"{work_dir(spark, 'export')}/actor"
+    write_table_csv(actors, folder, sort_by=["type", "id"])
+    return read_table_csv(spark, folder, ACTOR)

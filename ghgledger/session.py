@@ -54,6 +54,27 @@ def get_checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder; in local mode one is created when unset.
+
+    On a cluster the folder must come from ``spark.checkpoint.dir`` (a shared
+    file system); a machine-local folder is only chosen for ``local[...]`` runs.
+    """
+    found = get_checkpoint_dir(spark)
+    if found:
+        return found
+    try:
+        master = spark.sparkContext.master
+    except Exception:  # noqa: BLE001 - remote sessions have no context
+        return None
+    if master.startswith("local"):
+        import tempfile
+        folder = tempfile.mkdtemp(prefix="ghgledger-checkpoints-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return get_checkpoint_dir(spark)
+    return None
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's written tables.
 
@@ -61,7 +82,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     Every call gets its own sub-folder, so concurrent or repeated runs never
     overwrite each other.
     """
-    base = spark.conf.get(WORK_DIR_CONF, None) or get_checkpoint_dir(spark)
+    base = spark.conf.get(WORK_DIR_CONF, None) or ensure_checkpoint_dir(spark)
     if not base:
         raise RuntimeError(
             "no shared folder configured: set spark.checkpoint.dir or " + WORK_DIR_CONF)
@@ -74,7 +95,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used inside iterative jobs so each round's plan stays short and a lost
     executor does not force a recomputation of all earlier rounds.
     """
-    if get_checkpoint_dir(df.sparkSession):
+    if ensure_checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     # Without a checkpoint folder the data is still cached; lineage remains
     # available for recomputation after executor loss.
