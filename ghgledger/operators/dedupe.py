@@ -45,10 +45,14 @@ def descending_time(c: Column) -> Column:
 
 
 def latest_version(df: DataFrame, key: str = "id", time_col: str = "submitted_at",
-                   batch_col: str = "batch_id") -> DataFrame:
+                   batch_col: str = "batch_id", value: str | None = None) -> DataFrame:
     """Resolve re-delivered ids: the row with the latest time, then largest batch.
 
-    Identical copies collapse naturally; remaining ties fall to the other columns.
+    Identical copies collapse naturally.  Conflicting copies sent in the same
+    batch at the same time are settled deterministically: a non-NULL ``value``
+    wins, then the smallest value, then the other columns in ascending order.
     """
-    return keep_first(df, [key], [nulls_last(F.col(time_col)), descending_time(F.col(time_col)),
-                                  -F.col(batch_col)])
+    order = [nulls_last(F.col(time_col)), descending_time(F.col(time_col)), -F.col(batch_col)]
+    if value is not None:
+        order += [nulls_last(F.col(value)), F.col(value)]
+    return keep_first(df, [key], order)

@@ -43,7 +43,7 @@ def source_rank(col: Column, ranking: Sequence[str]) -> Column:
 
 def resolve_ids(df: DataFrame, value: str | None = None) -> DataFrame:
     """Latest version of every id; rows whose ``value`` is NULL are then dropped."""
-    out = latest_version(df)
+    out = latest_version(df, value=value)
     return out.where(F.col(value).isNotNull()) if value else out
 
 

@@ -167,16 +167,35 @@ NORMALIZE_NULLS = """SELECT
 FROM actor_submissions"""
 
 
-def latest_cte(table: str, name: str) -> str:
-    """Latest version per id of a fact table (identical rows once)."""
+def latest_cte(table: str, name: str, tie: str) -> str:
+    """Latest version per id of a fact table (identical rows once).
+
+    ``tie`` settles conflicting copies with the same time and batch: a non-NULL
+    value first, then the smallest value, then the other columns ascending.
+    """
     return f"""{name} AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY submitted_at DESC, batch_id DESC) AS rn
+    SELECT *, row_number() OVER (PARTITION BY id
+        ORDER BY submitted_at DESC, batch_id DESC, {tie}) AS rn
     FROM (SELECT DISTINCT * FROM {table}))
   WHERE rn = 1)"""
 
 
-RESOLVED_CTE = f"""{latest_cte('emission_facts', 'ef_latest')},
+def _nulls_first(*cols: str) -> str:
+    return ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
+
+
+EMISSION_TIE = "emissions ASC NULLS LAST, " + _nulls_first(
+    "actor_id", "year", "sector", "gas_id", "units", "datasource_id")
+TOTAL_TIE = "emissions ASC NULLS LAST, " + _nulls_first("actor_id", "year", "units",
+                                                         "datasource_id")
+INDICATOR_TIE = "value ASC NULLS LAST, " + _nulls_first("indicator", "year", "actor_id",
+                                                        "datasource_id")
+TARGET_TIE = _nulls_first("actor_id", "target_type", "target_value", "baseline_year",
+                          "target_year")
+
+
+RESOLVED_CTE = f"""{latest_cte('emission_facts', 'ef_latest', EMISSION_TIE)},
 resolved AS (SELECT * FROM ef_latest WHERE emissions IS NOT NULL),
 preferred AS (
   SELECT actor_id, year, sector, gas_id, id, datasource_id, emissions, units, submitted_at,
@@ -193,7 +212,7 @@ co2e AS (SELECT p.actor_id, p.year, p.sector, sum(p.emissions * f.gwp100) AS co2
          FROM preferred p JOIN factors f ON f.gas_id = p.gas_id WHERE p.units = 't'
          GROUP BY p.actor_id, p.year, p.sector)"""
 
-TOTALS_CTE = f"""{latest_cte('total_facts', 'tf_latest')},
+TOTALS_CTE = f"""{latest_cte('total_facts', 'tf_latest', TOTAL_TIE)},
 totals AS (
   SELECT actor_id, year, emissions, datasource_id FROM (
     SELECT t.*, row_number() OVER (PARTITION BY t.actor_id, t.year
@@ -210,8 +229,8 @@ CATALOG_CTE = r"""cat_rows AS (
          WHEN code IN ('1', '2', '4', '5', 'M.AG') THEN 'M.0.EL'
          WHEN code IN ('3.A', 'M.AG.ELV') THEN 'M.AG'
          WHEN contains(code, '.') THEN regexp_extract(code, '^(.*)\.[^.]*$', 1) END AS parent_id,
-    list_filter(list_transform(string_split(coalesce(gases_covered, ''), ','), x -> trim(x)),
-                x -> x <> '') AS gases
+    list_filter(list_transform(string_split(coalesce(gases_covered, ''), ','), lambda x: trim(x)),
+                lambda x: x <> '') AS gases
   FROM emission_categories WHERE code <> '3'),
 cat_edges AS (SELECT id AS child, parent_id AS parent FROM cat_rows
               WHERE parent_id IN (SELECT id FROM cat_rows)),
@@ -292,7 +311,7 @@ FROM (SELECT actor_id, year, emissions,
         lag(year) OVER (PARTITION BY actor_id ORDER BY year) AS prev_year,
         lag(emissions) OVER (PARTITION BY actor_id ORDER BY year) AS prev_emissions FROM totals)"""
 
-INDICATORS_CTE = f"""{latest_cte('indicator_values', 'iv_latest')},
+INDICATORS_CTE = f"""{latest_cte('indicator_values', 'iv_latest', INDICATOR_TIE)},
 indicators AS (
   SELECT actor_id, year, indicator, value FROM (
     SELECT *, row_number() OVER (PARTITION BY actor_id, year, indicator
@@ -330,11 +349,7 @@ SELECT year, CAST(rank AS INTEGER) AS rank, actor_id, emissions FROM (
   FROM totals WHERE actor_id IN (SELECT id FROM countries WHERE type IN ('country', 'territory')))
 WHERE rank <= 10"""
 
-TARGETS_CTE = r"""tg_latest AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY submitted_at DESC, batch_id DESC) AS rn
-    FROM (SELECT DISTINCT * FROM target_facts))
-  WHERE rn = 1),
+TARGETS_CTE = latest_cte("target_facts", "tg_latest", TARGET_TIE) + r""",
 targets AS (
   SELECT id, actor_id,
     CASE WHEN regexp_matches(trim(target_value), '^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$')
@@ -371,12 +386,19 @@ SELECT k.id, k.actor_id, k.baseline_year,
   (SELECT count(*) FROM totals t WHERE t.actor_id = k.actor_id) AS n_years_with_total
 FROM kept k"""
 
-LATE_CORRECTIONS = """SELECT id, count(*) AS n_versions,
-  arg_min(emissions, (submitted_at, batch_id)) AS first_value, min(submitted_at) AS first_at,
-  arg_max(emissions, (submitted_at, batch_id)) AS last_value, max(submitted_at) AS last_at,
-  CAST(floor(epoch_us(max(submitted_at)) / 86400000000.0
-             - epoch_us(min(submitted_at)) / 86400000000.0) AS INTEGER) AS delay_days
-FROM (SELECT DISTINCT * FROM emission_facts) GROUP BY id HAVING count(*) >= 2"""
+LATE_CORRECTIONS = """WITH v AS (
+  SELECT *, count(*) OVER (PARTITION BY id) AS n_versions,
+    row_number() OVER (PARTITION BY id ORDER BY submitted_at, batch_id, emissions NULLS FIRST)
+      AS first_rank,
+    row_number() OVER (PARTITION BY id ORDER BY submitted_at DESC, batch_id DESC,
+                       emissions DESC NULLS LAST) AS last_rank
+  FROM (SELECT DISTINCT * FROM emission_facts))
+SELECT f.id, f.n_versions, f.emissions AS first_value, f.submitted_at AS first_at,
+  l.emissions AS last_value, l.submitted_at AS last_at,
+  CAST(floor((epoch_us(l.submitted_at) - epoch_us(f.submitted_at)) / 86400000000.0) AS INTEGER)
+    AS delay_days
+FROM v f JOIN v l ON l.id = f.id AND l.last_rank = 1
+WHERE f.first_rank = 1 AND f.n_versions >= 2"""
 
 APPROX_CITY_COUNTS_EXACT = """SELECT country,
   CAST(count(DISTINCT location) FILTER (WHERE location <> '') AS DOUBLE) AS est_locations
