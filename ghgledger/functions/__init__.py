@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs; all built-in Spark functions (no UDFs)."""
 
-from ghgledger.functions.columns import (  # noqa: F401
+from ghgledger.functions.columns import (
     blank_to_null,
     normalize_nulls,
     null_token,
@@ -10,3 +10,6 @@ from ghgledger.functions.columns import (  # noqa: F401
     safe_ratio,
     trimmed,
 )
+
+__all__ = ["blank_to_null", "normalize_nulls", "null_token", "parse_decimal", "parse_integer",
+           "parse_whole_number", "safe_ratio", "trimmed"]

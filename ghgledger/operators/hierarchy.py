@@ -47,6 +47,12 @@ class Walk:
     revisits: DataFrame
 
 
+def _cache(df: DataFrame) -> DataFrame:
+    df = df.cache()
+    df.count()
+    return df
+
+
 def edges_within(links: DataFrame, nodes: DataFrame, child: str = "id",
                  parent: str = "is_part_of") -> DataFrame:
     """Distinct ``(child, parent)`` links whose parent is one of ``nodes.id``.
@@ -60,20 +66,24 @@ def edges_within(links: DataFrame, nodes: DataFrame, child: str = "id",
 
 
 def climb(starts: DataFrame, edges: DataFrame, max_depth: int = 256,
-          group: str | None = None) -> Walk:
+          group: str | None = None, small: bool = False) -> Walk:
     """Follow ``edges`` (child, parent) upward from every id of ``starts``.
 
     ``group``, when given, names a column present in both inputs; links are then
     followed only within the same group value (e.g. one submitted batch), which
     lets one walk serve many independent graphs at once.  Edges whose group is
     NULL are shared by all groups (e.g. the stored hierarchy).
+
+    ``small`` is for graphs of a proven small size (a fixed taxonomy): rounds are
+    cached in memory instead of checkpointed, which saves a write per round.
     """
+    cut = _cache if small else cut_lineage
     gcols = [group] if group else []
     frontier = starts.select(*gcols, "id", F.col("id").alias("ancestor_id"),
                              F.lit(0).alias("distance"),
                              F.array(F.col("id")).alias("chain"))
-    edges = cut_lineage(edges.select(*gcols, "child", "parent"))
-    frontier = cut_lineage(frontier)
+    edges = cut(edges.select(*gcols, "child", "parent"))
+    frontier = cut(frontier)
     pairs, tops, cycles, revisits = [], [], [], []
     for _ in range(max_depth + 1):
         if frontier.isEmpty():
@@ -93,7 +103,7 @@ def climb(starts: DataFrame, edges: DataFrame, max_depth: int = 256,
             .when(F.array_contains("chain", F.col("parent")), F.lit("revisit"))
             .otherwise(F.lit("up")),
         )
-        step = cut_lineage(step)
+        step = cut(step)
         tops.append(step.where(F.col("kind") == "top").select(
             *gcols, "id", F.col("ancestor_id").alias("top_id"),
             F.col("distance").alias("depth"), "chain"))
@@ -132,7 +142,8 @@ def climb(starts: DataFrame, edges: DataFrame, max_depth: int = 256,
 
 
 def ancestor_closure(nodes: DataFrame, links: DataFrame, child: str = "id",
-                     parent: str = "is_part_of", max_depth: int = 256) -> tuple[DataFrame, DataFrame]:
+                     parent: str = "is_part_of", max_depth: int = 256,
+                     small: bool = False) -> tuple[DataFrame, DataFrame]:
     """Every ``(ancestor_id, id, distance)`` pair, including ``(id, id, 0)``.
 
     ``distance`` is the smallest number of links.  Returns the closure and the
@@ -140,12 +151,12 @@ def ancestor_closure(nodes: DataFrame, links: DataFrame, child: str = "id",
     """
     ids = nodes.select("id").distinct()
     edges = edges_within(links, ids, child, parent)
-    walk = climb(ids, edges, max_depth=max_depth)
+    walk = climb(ids, edges, max_depth=max_depth, small=small)
     self_pairs = ids.select(F.col("id").alias("ancestor_id"), "id", F.lit(0).alias("distance"))
     up = walk.pairs.select("ancestor_id", "id", "distance")
     # Several parents for one id can reach an ancestor along paths of different
     # lengths; keep the shortest.  With one parent per id every pair is unique.
-    multi_parent = not edges.groupBy("child").count().where("count > 1").isEmpty()
+    multi_parent = small or not edges.groupBy("child").count().where("count > 1").isEmpty()
     if multi_parent:
         up = up.groupBy("ancestor_id", "id").agg(F.min("distance").alias("distance"))
     return self_pairs.unionByName(up), walk.cycles

@@ -25,7 +25,11 @@ from ghgledger.schemas import (
 )
 from ghgledger.sources.tables import Tables
 
-NULL_TEXT = F.lit(None).cast("string")
+
+
+def null_text() -> F.Column:
+    """A typed NULL string column."""
+    return F.lit(None).cast("string")
 
 
 def _present(c) -> F.Column:
@@ -51,7 +55,7 @@ def harmonize_countries(codes: DataFrame, status: DataFrame) -> DataFrame:
     return joined.select(
         F.col("country_code_alpha2").alias("id"),
         F.col("name_short").alias("name"),
-        NULL_TEXT.alias("is_part_of"),
+        null_text().alias("is_part_of"),
         actor_type_from_flag(F.col("is_independent")).alias("type"),
         F.when(F.trim("sovereign_country_code") != "", F.col("sovereign_country_code"))
         .alias("sovereign_code"),
@@ -87,7 +91,7 @@ def harmonize_subdivisions(subdivisions: DataFrame) -> DataFrame:
     )
     first = keep_first(rows, ["id"], [F.when(F.col("type") == "adm1", 0).otherwise(1),
                                       F.col("line_no")])
-    return first.select("id", "name", "is_part_of", "type", NULL_TEXT.alias("sovereign_code"),
+    return first.select("id", "name", "is_part_of", "type", null_text().alias("sovereign_code"),
                         F.lit(SUBDIVISION_SOURCE).alias("datasource_id"))
 
 
@@ -125,7 +129,7 @@ def harmonize_cities(locations: DataFrame, known_ids: DataFrame, per_file: bool
     first = keep_first(kept.select("id", "file_part", "line_no", "name_ascii", "is_part_of"),
                        keys, [F.col("line_no")])
     out = first.select("id", F.col("name_ascii").alias("name"), "is_part_of",
-                       F.lit("city").alias("type"), NULL_TEXT.alias("sovereign_code"),
+                       F.lit("city").alias("type"), null_text().alias("sovereign_code"),
                        F.lit(LOCATION_SOURCE).alias("datasource_id"),
                        *(["file_part"] if per_file else []))
     return out

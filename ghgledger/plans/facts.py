@@ -147,7 +147,7 @@ def sector_catalog(categories: DataFrame) -> tuple[DataFrame, DataFrame]:
         sector_parent(F.col("code")).alias("parent_id"),
         gas_list(F.col("gases_covered")).alias("gases"))
     rows = bounded_broadcast(rows)
-    closure, _ = ancestor_closure(rows.select("id"), rows, "id", "parent_id")
+    closure, _ = ancestor_closure(rows.select("id"), rows, "id", "parent_id", small=True)
     levels = closure.groupBy("id").agg((F.count(F.lit(1)) - 1).cast("int").alias("level"))
     parents = rows.select(F.col("parent_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     leaf = rows.join(parents.withColumn("_p", F.lit(True)), "id", "left")

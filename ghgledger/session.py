@@ -46,7 +46,7 @@ def get_checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's checkpoint folder, from ``spark.checkpoint.dir`` or the context."""
     try:
         found = spark.sparkContext.getCheckpointDir()
-    except Exception:  # noqa: BLE001 - remote sessions have no context
+    except Exception:
         found = None
     if found:
         return found
@@ -65,7 +65,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
         return found
     try:
         master = spark.sparkContext.master
-    except Exception:  # noqa: BLE001 - remote sessions have no context
+    except Exception:
         return None
     if master.startswith("local"):
         import tempfile
