@@ -141,6 +141,21 @@ def climb(starts: DataFrame, edges: DataFrame, max_depth: int = 256,
     )
 
 
+def split_leaves(ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Separate inner nodes (those with children) from leaves.
+
+    Returns the inner ids, the edges between inner nodes, and the edges from a
+    leaf to its parent.  Only inner nodes need the iterative walk: every parent
+    is inner by definition and a node on a cycle always has a child, so a leaf's
+    ancestors are its parent's ancestors one link further.  In an actor table
+    the cities are leaves, so the rounds run over countries and subdivisions only.
+    """
+    inner = edges.select(F.col("parent").alias("id")).distinct()
+    inner_edges = edges.join(inner.withColumnRenamed("id", "child"), "child", "left_semi")
+    leaf_edges = edges.join(inner.withColumnRenamed("id", "child"), "child", "left_anti")
+    return inner, inner_edges, leaf_edges
+
+
 def ancestor_closure(nodes: DataFrame, links: DataFrame, child: str = "id",
                      parent: str = "is_part_of", max_depth: int = 256,
                      small: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -151,15 +166,49 @@ def ancestor_closure(nodes: DataFrame, links: DataFrame, child: str = "id",
     """
     ids = nodes.select("id").distinct()
     edges = edges_within(links, ids, child, parent)
-    walk = climb(ids, edges, max_depth=max_depth, small=small)
+    if not small:
+        edges = cut_lineage(edges)
+    inner, inner_edges, leaf_edges = split_leaves(ids, edges)
+    walk = climb(inner, inner_edges, max_depth=max_depth, small=small)
+    inner_up = walk.pairs.select("ancestor_id", "id", "distance")
+    inner_all = inner.select(F.col("id").alias("ancestor_id"), "id",
+                             F.lit(0).alias("distance")).unionByName(inner_up)
+    # A leaf reaches everything its parent reaches (including the parent), one link further.
+    leaf_up = leaf_edges.join(inner_all.withColumnRenamed("id", "parent"), "parent").select(
+        "ancestor_id", F.col("child").alias("id"), (F.col("distance") + 1).alias("distance"))
     self_pairs = ids.select(F.col("id").alias("ancestor_id"), "id", F.lit(0).alias("distance"))
-    up = walk.pairs.select("ancestor_id", "id", "distance")
+    up = inner_up.unionByName(leaf_up)
     # Several parents for one id can reach an ancestor along paths of different
     # lengths; keep the shortest.  With one parent per id every pair is unique.
     multi_parent = small or not edges.groupBy("child").count().where("count > 1").isEmpty()
     if multi_parent:
         up = up.groupBy("ancestor_id", "id").agg(F.min("distance").alias("distance"))
-    return self_pairs.unionByName(up), walk.cycles
+    closure = self_pairs.unionByName(up)
+    # Materialized once: rollups read the closure several times.
+    return (_cache(closure) if small else cut_lineage(closure)), walk.cycles
+
+
+def chains(ids: DataFrame, edges: DataFrame, max_depth: int = 256) -> tuple[DataFrame, DataFrame]:
+    """Chain from each id up to its top, for edges with at most one parent per id.
+
+    Returns ``(id, top_id, depth, chain)`` rows (``chain`` runs upward from the
+    id) and the ``(id)`` rows whose chain runs into a cycle.  Leaves are attached
+    to their parent's chain in one join instead of being walked.
+    """
+    edges = cut_lineage(edges)
+    inner, inner_edges, leaf_edges = split_leaves(ids, edges)
+    walk = climb(inner, inner_edges, max_depth=max_depth)
+    parent_tops = walk.tops.withColumnRenamed("id", "parent")
+    leaf_tops = leaf_edges.join(parent_tops, "parent").select(
+        F.col("child").alias("id"), "top_id", (F.col("depth") + 1).alias("depth"),
+        F.concat(F.array(F.col("child")), F.col("chain")).alias("chain"))
+    linked = edges.select(F.col("child").alias("id")).unionByName(inner).distinct()
+    lone = ids.join(linked, "id", "left_anti").select(
+        "id", F.col("id").alias("top_id"), F.lit(0).alias("depth"), F.array(F.col("id")).alias("chain"))
+    leaf_revisits = leaf_edges.join(walk.revisits.withColumnRenamed("id", "parent"), "parent",
+                                    "left_semi").select(F.col("child").alias("id"))
+    return (walk.tops.unionByName(leaf_tops).unionByName(lone),
+            walk.revisits.unionByName(leaf_revisits))
 
 
 def single_parent(links: DataFrame, nodes: DataFrame, child: str = "id",

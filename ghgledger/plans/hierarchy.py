@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ghgledger.operators.hierarchy import (
     HierarchyCycleError,
     ancestor_closure,
+    chains,
     climb,
     single_parent,
 )
@@ -30,12 +31,12 @@ def actor_chains(actors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     ids = actors.select("id").distinct()
     edges = single_parent(actors.select("id", "is_part_of"), ids)
-    walk = climb(ids, edges.select("child", "parent"))
+    tops, revisits = chains(ids, edges.select("child", "parent"))
     types = actor_types(actors).select(F.col("id").alias("top_id"), F.col("type").alias("top_type"))
-    paths = walk.tops.join(types, "top_id", "left").select(
+    paths = tops.join(types, "top_id", "left").select(
         "id", F.reverse("chain").alias("path"), F.col("depth").cast("int").alias("depth"),
         "top_id", "top_type")
-    return paths, walk.revisits
+    return paths, revisits
 
 
 def subtree_counts(closure: DataFrame, types: DataFrame) -> DataFrame:
