@@ -182,6 +182,87 @@ def stored_indicators(spark: SparkSession, store: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Sums per source, year and unit over current versions.
 
+VERSION_STATE = ("submitted_us long, batch_id long, emissions double, datasource_id string, "
+                 "year int, units string, actor_id string, sector string, gas_id string")
+TOTAL_DELTA = "datasource_id string, year int, units string, emissions double, n_ids long"
+
+
+def _version_deltas(key, batches, state):
+    """Per id: keep its current version in state and emit what changed in the sums.
+
+    A newer version withdraws the previous one (negative emissions, -1 id) and
+    adds itself; a row older than the stored version changes nothing.  Versions
+    without emissions contribute nothing.
+    """
+    import pandas as pd
+
+    current = state.get if state.exists else None
+    best = current
+
+    def key(v):
+        # Smallest key wins: newest time, largest batch; then, for copies sent
+        # together, a value, the smallest value, then the other fields ascending
+        # with missing first (the same rule as the batch resolution).
+        def text(x):
+            return (x is not None, x or "")
+        return (-v[0], -v[1], v[2] is None, v[2] or 0.0, text(v[6]),
+                (v[4] is not None, v[4] or 0), text(v[7]), text(v[8]), text(v[5]), text(v[3]))
+
+    def value(x):
+        return None if pd.isna(x) else x
+
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        micros = pdf["submitted_at"].astype("int64") // 1000
+        cols = zip(micros, pdf["batch_id"], pdf["emissions"], pdf["datasource_id"], pdf["year"],
+                   pdf["units"], pdf["actor_id"], pdf["sector"], pdf["gas_id"])
+        for us, batch, em, src, year, units, actor, sector, gas in cols:
+            cand = (int(us), int(batch), None if pd.isna(em) else float(em), value(src),
+                    None if pd.isna(year) else int(year), value(units), value(actor),
+                    value(sector), value(gas))
+            if best is None or key(cand) < key(best):
+                best = cand
+    rows = []
+    if best is not None and best != current:
+        if current is not None and current[2] is not None:
+            rows.append((current[3], current[4], current[5], -current[2], -1))
+        if best[2] is not None:
+            rows.append((best[3], best[4], best[5], best[2], 1))
+        state.update(best)
+    yield pd.DataFrame(rows, columns=["datasource_id", "year", "units", "emissions", "n_ids"])
+
+
+def source_year_totals_stream(stream: DataFrame, store: str, checkpoint: str) -> None:
+    """Maintain sums per (source, year, unit) as corrections replace earlier versions.
+
+    Each id's current version lives in Spark's state store (one small record
+    per id); each micro-batch appends only the changes to the sums, which are
+    combined per group before they are written.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    deltas = stream.select("id", "submitted_at", "batch_id", "emissions", "datasource_id", "year",
+                           "units", "actor_id", "sector", "gas_id").groupBy("id").applyInPandasWithState(
+        _version_deltas, TOTAL_DELTA, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        summed = batch.groupBy("datasource_id", "year", "units").agg(
+            F.sum("emissions").alias("emissions"), F.sum("n_ids").alias("n_ids"))
+        _write_epoch(summed, f"{store}/deltas", epoch)
+
+    run_stream(deltas, handle, checkpoint)
+
+
+def maintained_totals(spark: SparkSession, store: str) -> DataFrame:
+    """The maintained sums: all change records combined per group."""
+    log = _read_log(spark, f"{store}/deltas", TOTAL_DELTA)
+    g = log.groupBy("datasource_id", "year", "units").agg(
+        F.sum("emissions").alias("emissions"), F.sum("n_ids").alias("n_ids"))
+    return g.where(F.col("n_ids") > 0).select("datasource_id", "year", "units", "emissions",
+                                               F.col("n_ids").cast("bigint"))
+
+
 def version_stream(stream: DataFrame, store: str, checkpoint: str) -> None:
     """Record the newest version of each id seen in every micro-batch."""
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -195,7 +276,7 @@ def version_stream(stream: DataFrame, store: str, checkpoint: str) -> None:
 
 
 def source_year_totals(spark: SparkSession, store: str) -> DataFrame:
-    """Sums over current versions; a correction replaces its id's earlier contribution."""
+    """Sums recomputed from the version log (the batch view of the maintained sums)."""
     log = _read_log(spark, f"{store}/versions",
                     "id string, submitted_at timestamp, batch_id bigint, emissions double, "
                     "datasource_id string, year int, units string")

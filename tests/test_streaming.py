@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from ghgledger.streaming.jobs import (
     latest_indicators_stream,
+    maintained_totals,
     source_year_totals,
+    source_year_totals_stream,
     stored_indicators,
     version_stream,
 )
@@ -63,7 +65,12 @@ def test_corrections_replace_earlier_contributions(spark, scratch):
         ("e2", "NA", 2000, "1.B", "CO2", None, "t", "s", 3, dt.datetime(2024, 3, 1)),
         ("e1", "NA", 2000, "1.A", "CO2", 10.0, "t", "s", 1, dt.datetime(2024, 1, 1)),
     ], schema)
-    store = run_split(spark, df, scratch, ["submitted_at", "batch_id"], 3, version_stream)
+    store = run_split(spark, df, os.path.join(scratch, "log"), ["submitted_at", "batch_id"], 3,
+                      version_stream)
     got = [tuple(r) for r in source_year_totals(spark, store).collect()]
     assert got == [("s", 2000, "t", 12.0, 1)]
-    assert df.select(F.lit(1)).count() == 5
+    # Late arrival: the newest versions come first, older copies after.
+    for k, order in enumerate([["submitted_at", "batch_id"], [F.desc("submitted_at")]]):
+        store = run_split(spark, df, os.path.join(scratch, f"state{k}"), order, 3,
+                          source_year_totals_stream)
+        assert [tuple(r) for r in maintained_totals(spark, store).collect()] == got
