@@ -65,8 +65,36 @@ def edges_within(links: DataFrame, nodes: DataFrame, child: str = "id",
     return e.join(known, "parent", "left_semi").select("child", "parent")
 
 
+def _hop(frontier: DataFrame, edges: DataFrame, gcols: list[str]) -> DataFrame:
+    """One link upward from every frontier row, classified by what was found."""
+    f, e = frontier.alias("f"), edges.alias("e")
+    # An edge whose group is NULL is shared by every group.
+    cond = F.col("f.ancestor_id") == F.col("e.child")
+    for g in gcols:
+        cond = cond & (F.col(f"e.{g}").isNull() | (F.col(f"f.{g}") == F.col(f"e.{g}")))
+    step = f.join(e, cond, "left").select(
+        *[F.col(f"f.{g}").alias(g) for g in gcols],
+        *[F.col(f"f.{c}").alias(c) for c in ("id", "ancestor_id", "distance", "chain")],
+        F.col("e.parent").alias("parent"))
+    return step.withColumn(
+        "kind",
+        F.when(F.col("parent").isNull(), F.lit("top"))
+        .when(F.col("parent") == F.col("id"), F.lit("cycle"))
+        .when(F.array_contains("chain", F.col("parent")), F.lit("revisit"))
+        .otherwise(F.lit("up")),
+    )
+
+
+def _advance(step: DataFrame, gcols: list[str]) -> DataFrame:
+    """The rows that moved up one link, as the next frontier."""
+    return step.where(F.col("kind") == "up").select(
+        *gcols, "id", F.col("parent").alias("ancestor_id"),
+        (F.col("distance") + 1).alias("distance"),
+        F.concat("chain", F.array(F.col("parent"))).alias("chain"))
+
+
 def climb(starts: DataFrame, edges: DataFrame, max_depth: int = 256,
-          group: str | None = None, small: bool = False) -> Walk:
+          group: str | None = None, small: bool = False, hops: int = 1) -> Walk:
     """Follow ``edges`` (child, parent) upward from every id of ``starts``.
 
     ``group``, when given, names a column present in both inputs; links are then
@@ -74,8 +102,10 @@ def climb(starts: DataFrame, edges: DataFrame, max_depth: int = 256,
     lets one walk serve many independent graphs at once.  Edges whose group is
     NULL are shared by all groups (e.g. the stored hierarchy).
 
-    ``small`` is for graphs of a proven small size (a fixed taxonomy): rounds are
-    cached in memory instead of checkpointed, which saves a write per round.
+    Each round takes ``hops`` links as chained joins in one plan and is then
+    cut from its lineage once, so a hierarchy of depth d needs about d / hops
+    rounds.  ``small`` is for graphs of a proven small size (a fixed taxonomy):
+    rounds are cached in memory instead of checkpointed.
     """
     cut = _cache if small else cut_lineage
     gcols = [group] if group else []
@@ -84,61 +114,40 @@ def climb(starts: DataFrame, edges: DataFrame, max_depth: int = 256,
                              F.array(F.col("id")).alias("chain"))
     edges = cut(edges.select(*gcols, "child", "parent"))
     frontier = cut(frontier)
-    pairs, tops, cycles, revisits = [], [], [], []
-    for _ in range(max_depth + 1):
-        if frontier.isEmpty():
-            break
-        f, e = frontier.alias("f"), edges.alias("e")
-        # An edge whose group is NULL is shared by every group.
-        cond = F.col("f.ancestor_id") == F.col("e.child")
-        for g in gcols:
-            cond = cond & (F.col(f"e.{g}").isNull() | (F.col(f"f.{g}") == F.col(f"e.{g}")))
-        step = f.join(e, cond, "left").select(*[F.col(f"f.{g}").alias(g) for g in gcols],
-                 *[F.col(f"f.{c}").alias(c) for c in ("id", "ancestor_id", "distance", "chain")],
-                 F.col("e.parent").alias("parent"))
-        step = step.withColumn(
-            "kind",
-            F.when(F.col("parent").isNull(), F.lit("top"))
-            .when(F.col("parent") == F.col("id"), F.lit("cycle"))
-            .when(F.array_contains("chain", F.col("parent")), F.lit("revisit"))
-            .otherwise(F.lit("up")),
-        )
-        step = cut(step)
-        tops.append(step.where(F.col("kind") == "top").select(
-            *gcols, "id", F.col("ancestor_id").alias("top_id"),
-            F.col("distance").alias("depth"), "chain"))
-        cycles.append(step.where(F.col("kind") == "cycle").select(
-            *gcols, "id", (F.col("distance") + 1).alias("cycle_length")))
-        revisits.append(step.where(F.col("kind").isin("cycle", "revisit")).select(*gcols, "id"))
-        frontier = step.where(F.col("kind") == "up").select(
-            *gcols, "id", F.col("parent").alias("ancestor_id"),
-            (F.col("distance") + 1).alias("distance"),
-            F.concat("chain", F.array(F.col("parent"))).alias("chain"))
-        pairs.append(frontier.select(*gcols, "id", "ancestor_id", "distance"))
-    else:
-        raise RuntimeError(f"hierarchy deeper than {max_depth} links")
-
-    def union(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
-        out = empty
-        for f in frames:
-            out = out.unionByName(f)
-        return out
+    rounds = []
+    taken = 0
+    while not frontier.isEmpty():
+        if taken >= max_depth:
+            raise RuntimeError(f"hierarchy deeper than {max_depth} links")
+        steps, current = [], frontier
+        for h in range(hops):
+            step = _hop(current, edges, gcols)
+            steps.append(step.withColumn("_last", F.lit(h == hops - 1)))
+            current = _advance(step, gcols)
+        taken += hops
+        merged = steps[0]
+        for st in steps[1:]:
+            merged = merged.unionByName(st)
+        merged = cut(merged)
+        rounds.append(merged)
+        frontier = _advance(merged.where("_last"), gcols)
 
     spark = starts.sparkSession
     g_schema = ", ".join(f"{g} {dict(starts.dtypes)[g]}" for g in gcols)
     prefix = f"{g_schema}, " if g_schema else ""
-    empty_pairs = spark.createDataFrame([], f"{prefix}id string, ancestor_id string, distance int")
-    empty_tops = spark.createDataFrame(
-        [], f"{prefix}id string, top_id string, depth int, chain array<string>")
-    empty_cycles = spark.createDataFrame([], f"{prefix}id string, cycle_length int")
-    empty_ids = spark.createDataFrame([], f"{prefix}id string")
-    return Walk(
-        pairs=union(pairs, empty_pairs),
-        tops=union(tops, empty_tops),
-        cycles=union(cycles, empty_cycles).groupBy(*gcols, "id").agg(
-            F.min("cycle_length").alias("cycle_length")),
-        revisits=union(revisits, empty_ids).distinct(),
-    )
+    every = spark.createDataFrame(
+        [], f"{prefix}id string, ancestor_id string, distance int, chain array<string>, "
+            "parent string, kind string, _last boolean")
+    for r in rounds:
+        every = every.unionByName(r)
+    pairs = _advance(every, gcols).select(*gcols, "id", "ancestor_id", "distance")
+    tops = every.where(F.col("kind") == "top").select(
+        *gcols, "id", F.col("ancestor_id").alias("top_id"), F.col("distance").alias("depth"),
+        "chain")
+    cycles = every.where(F.col("kind") == "cycle").groupBy(*gcols, "id").agg(
+        F.min(F.col("distance") + 1).alias("cycle_length"))
+    revisits = every.where(F.col("kind").isin("cycle", "revisit")).select(*gcols, "id").distinct()
+    return Walk(pairs=pairs, tops=tops, cycles=cycles, revisits=revisits)
 
 
 def split_leaves(ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -166,8 +175,14 @@ def ancestor_closure(nodes: DataFrame, links: DataFrame, child: str = "id",
     """
     ids = nodes.select("id").distinct()
     edges = edges_within(links, ids, child, parent)
-    if not small:
-        edges = cut_lineage(edges)
+    if small:
+        # A small fixed graph: one cached walk over all nodes, no leaf split.
+        walk = climb(ids, edges, max_depth=max_depth, small=True)
+        up = walk.pairs.groupBy("ancestor_id", "id").agg(F.min("distance").alias("distance"))
+        closure = ids.select(F.col("id").alias("ancestor_id"), "id",
+                             F.lit(0).alias("distance")).unionByName(up)
+        return _cache(closure), walk.cycles
+    edges = cut_lineage(edges)
     inner, inner_edges, leaf_edges = split_leaves(ids, edges)
     walk = climb(inner, inner_edges, max_depth=max_depth, small=small)
     inner_up = walk.pairs.select("ancestor_id", "id", "distance")
@@ -180,12 +195,23 @@ def ancestor_closure(nodes: DataFrame, links: DataFrame, child: str = "id",
     up = inner_up.unionByName(leaf_up)
     # Several parents for one id can reach an ancestor along paths of different
     # lengths; keep the shortest.  With one parent per id every pair is unique.
-    multi_parent = small or not edges.groupBy("child").count().where("count > 1").isEmpty()
+    multi_parent = not edges.groupBy("child").count().where("count > 1").isEmpty()
     if multi_parent:
         up = up.groupBy("ancestor_id", "id").agg(F.min("distance").alias("distance"))
-    closure = self_pairs.unionByName(up)
     # Materialized once: rollups read the closure several times.
-    return (_cache(closure) if small else cut_lineage(closure)), walk.cycles
+    return cut_lineage(self_pairs.unionByName(up)), walk.cycles
+
+
+def cycle_members(nodes: DataFrame, links: DataFrame, child: str = "id",
+                  parent: str = "is_part_of") -> DataFrame:
+    """``(id, cycle_length)`` of ids whose parent links lead back to themselves.
+
+    Only nodes with children can lie on a cycle, so only they are walked.
+    """
+    ids = nodes.select("id").distinct()
+    edges = cut_lineage(edges_within(links, ids, child, parent))
+    inner, inner_edges, _ = split_leaves(ids, edges)
+    return climb(inner, inner_edges).cycles
 
 
 def chains(ids: DataFrame, edges: DataFrame, max_depth: int = 256) -> tuple[DataFrame, DataFrame]:

@@ -17,5 +17,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS)
     larger, it is returned unmarked and Spark plans a shuffle join (adaptive
     execution may still broadcast it from runtime statistics).
     """
-    n = df.limit(max_rows + 1).count()
+    n = _row_count(df, max_rows + 1)
     return F.broadcast(df) if n <= max_rows else df
+
+
+# Row counts of already-checked plans, per session: the same dimension is often
+# checked by several joins of one job.  Keyed on the plan's semantic hash.
+_COUNTS: dict[tuple[int, int, int], int] = {}
+
+
+def _row_count(df: DataFrame, cap: int) -> int:
+    try:
+        key = (id(df.sparkSession), df.semanticHash(), cap)
+    except Exception:
+        return df.limit(cap).count()
+    if key not in _COUNTS:
+        _COUNTS[key] = df.limit(cap).count()
+    return _COUNTS[key]

@@ -348,12 +348,12 @@ def location_rejects_job(spark: SparkSession, root: str) -> DataFrame:
 
 def harmonize_all_actors_job(spark: SparkSession, root: str) -> DataFrame:
     """The whole hierarchy; validated, written only when clean, violations reported."""
-    from ghgledger.plans.hierarchy import actor_closure
+    from ghgledger.operators.hierarchy import cycle_members
     from ghgledger.session import cut_lineage
 
     t = Tables(spark, root)
     actors = cut_lineage(all_actors_of(t))
-    _, cycles = actor_closure(actors)
+    cycles = cycle_members(actors.select("id"), actors.select("id", "is_part_of"))
     _export(spark, "actors", actors, t.data_sources,
             [COUNTRY_SOURCE, SUBDIVISION_SOURCE, LOCATION_SOURCE],
             violations=actor_violations(actors, cycles))

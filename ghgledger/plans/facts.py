@@ -153,7 +153,7 @@ def sector_catalog(categories: DataFrame) -> tuple[DataFrame, DataFrame]:
     leaf = rows.join(parents.withColumn("_p", F.lit(True)), "id", "left")
     catalog = leaf.join(levels, "id").select(
         "id", "name", "parent_id", "level", F.col("_p").isNull().alias("is_leaf"), "gases")
-    return catalog, closure
+    return catalog.cache(), closure
 
 
 def leaf_sectors(catalog: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
