@@ -440,3 +440,264 @@ BY_QUERY = {
     "baseline_coverage": BASELINE_COVERAGE,
     "late_corrections": LATE_CORRECTIONS,
 }
+
+
+# ---------------------------------------------------------------------------
+# Quality checks over the submitted tables (text tokens '' and 'null' are NULL).
+
+TEXT_COLUMNS = {
+    "actor_submissions": ("id", "name", "is_part_of", "type", "sovereign_code", "datasource_id"),
+    "emission_facts": ("id", "actor_id", "sector", "gas_id", "units", "datasource_id"),
+    "total_facts": ("id", "actor_id", "units", "datasource_id"),
+    "target_facts": ("id", "actor_id", "target_type", "target_value", "baseline_year",
+                     "target_year", "url", "datasource_id"),
+    "indicator_values": ("id", "indicator", "actor_id", "datasource_id"),
+}
+REQUIRED = {
+    "actor_submissions": ("id", "name", "type"),
+    "emission_facts": ("id", "actor_id", "year", "sector", "emissions", "units", "datasource_id"),
+    "total_facts": ("id", "actor_id", "year", "emissions", "units", "datasource_id"),
+    "target_facts": ("id", "actor_id", "target_type", "target_value", "baseline_year",
+                     "target_year", "url", "datasource_id"),
+    "indicator_values": ("id", "indicator", "year", "actor_id", "value", "datasource_id"),
+}
+
+
+def normalized_cte(table: str) -> str:
+    cols = ", ".join(f"CASE WHEN {c} IN ('', 'null') THEN NULL ELSE {c} END AS {c}"
+                     for c in TEXT_COLUMNS[table])
+    return f"n_{table} AS (SELECT * REPLACE ({cols}) FROM {table})"
+
+
+NORMALIZED_CTE = ",\n".join(normalized_cte(t) for t in TEXT_COLUMNS)
+
+
+def _violation(table: str, rule: str, column: str, value: str, where: str) -> str:
+    return (f"SELECT '{table}' AS \"table\", id, CAST(batch_id AS BIGINT) AS batch_id, "
+            f"'{rule}' AS rule, '{column}' AS \"column\", CAST({value} AS VARCHAR) AS value "
+            f"FROM n_{table} WHERE {where}")
+
+
+REQUIRED_SQL = " UNION ".join(_violation(t, "required", c, "NULL", f"{c} IS NULL")
+                              for t, cols in REQUIRED.items() for c in cols)
+ENUM_SQL = " UNION ".join([
+    _violation("actor_submissions", "enum", "type", "type",
+               "type IS NOT NULL AND type NOT IN "
+               "('planet', 'country', 'territory', 'adm1', 'adm2', 'city')"),
+    _violation("target_facts", "enum", "target_type", "target_type",
+               "target_type IS NOT NULL AND target_type NOT IN "
+               "('absolute reduction', 'absolute_reduction')")])
+_DECIMAL = r"'^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$'"
+_STRIP = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+TYPES_SQL = " UNION ".join([
+    _violation("target_facts", "type", "target_value", "target_value",
+               f"target_value IS NOT NULL AND NOT regexp_matches({_STRIP.format(c='target_value')}, "
+               f"{_DECIMAL})")] + [
+    _violation("target_facts", "type", c, c,
+               f"{c} IS NOT NULL AND (NOT regexp_matches({_STRIP.format(c=c)}, '^[+-]?[0-9]+$') "
+               f"OR TRY_CAST({_STRIP.format(c=c)} AS INTEGER) IS NULL)")
+    for c in ("baseline_year", "target_year")])
+FOREIGN_KEYS_SQL = " UNION ".join(
+    [_violation(t, "foreign_key", "actor_id", "actor_id",
+                "actor_id IS NOT NULL AND actor_id NOT IN (SELECT id FROM ids)")
+     for t in ("emission_facts", "total_facts", "target_facts", "indicator_values")]
+    + [_violation(t, "foreign_key", "datasource_id", "datasource_id",
+                  "datasource_id IS NOT NULL AND datasource_id NOT IN (SELECT id FROM data_sources)")
+       for t in TEXT_COLUMNS]
+    + [_violation("emission_facts", "foreign_key", "sector", "sector",
+                  "sector IS NOT NULL AND sector NOT IN (SELECT code FROM emission_categories)"),
+       _violation("emission_facts", "foreign_key", "gas_id", "gas_id",
+                  "gas_id IS NOT NULL AND gas_id NOT IN (SELECT gas_id FROM gwp_factors)")])
+SELF_REFERENCES_SQL = " UNION ".join(
+    _violation("actor_submissions", "self_reference", c, c,
+               f"{c} IS NOT NULL AND {c} NOT IN (SELECT id FROM ids) AND NOT EXISTS ("
+               f"SELECT 1 FROM n_actor_submissions o WHERE o.batch_id = n_actor_submissions.batch_id "
+               f"AND o.id = n_actor_submissions.{c})")
+    for c in ("is_part_of", "sovereign_code"))
+
+CHECK_REQUIRED = f"WITH {NORMALIZED_CTE} {REQUIRED_SQL}"
+CHECK_ENUM = f"WITH {NORMALIZED_CTE} {ENUM_SQL}"
+CHECK_TYPES = f"WITH {NORMALIZED_CTE} {TYPES_SQL}"
+CHECK_FOREIGN_KEYS = f"WITH RECURSIVE {ALL_ACTORS_CTE}, {NORMALIZED_CTE} {FOREIGN_KEYS_SQL}"
+CHECK_SELF_REFERENCES = f"WITH RECURSIVE {ALL_ACTORS_CTE}, {NORMALIZED_CTE} {SELF_REFERENCES_SQL}"
+DATA_QUALITY_SUMMARY = f"""WITH RECURSIVE {ALL_ACTORS_CTE}, {NORMALIZED_CTE},
+v AS ({REQUIRED_SQL} UNION {ENUM_SQL} UNION {TYPES_SQL} UNION {FOREIGN_KEYS_SQL}
+      UNION {SELF_REFERENCES_SQL})
+SELECT "table", rule, "column", count(*) AS n_violations, count(DISTINCT id) AS n_ids,
+  count(DISTINCT batch_id) AS n_batches
+FROM v GROUP BY "table", rule, "column\""""
+
+CHECK_PRIMARY_KEY = f"""WITH RECURSIVE {ALL_ACTORS_CTE},
+per_id AS (
+  {" UNION ALL ".join(
+      f"SELECT '{t}' AS tbl, id, count(*) AS n_rows, list_sort(list(DISTINCT batch_id)) AS batch_ids "
+      f"FROM (SELECT DISTINCT * FROM {t}) GROUP BY id" for t in TEXT_COLUMNS)})
+SELECT tbl AS "table", id, 'duplicate' AS rule, n_rows, batch_ids FROM per_id WHERE n_rows >= 2
+UNION ALL
+SELECT tbl, id, 'exists', n_rows, batch_ids FROM per_id
+WHERE tbl = 'actor_submissions' AND id IN (SELECT id FROM ids)"""
+
+# ---------------------------------------------------------------------------
+# Delivery audits.
+
+_TABLE_COLUMNS = {
+    "actor_submissions": "id, name, is_part_of, type, sovereign_code, datasource_id, batch_id",
+    "emission_facts": "id, actor_id, year, sector, gas_id, emissions, units, datasource_id, "
+                      "batch_id, submitted_at",
+    "total_facts": "id, actor_id, year, emissions, units, datasource_id, batch_id, submitted_at",
+    "target_facts": "id, actor_id, target_type, target_value, baseline_year, target_year, url, "
+                    "datasource_id, batch_id, submitted_at",
+    "indicator_values": "id, indicator, year, actor_id, value, datasource_id, batch_id, "
+                        "submitted_at",
+}
+
+BATCH_INVENTORY = " UNION ALL ".join(
+    f"""SELECT '{t}' AS "table", CAST(batch_id AS BIGINT) AS batch_id, count(*) AS n_rows,
+  count(DISTINCT ({cols})) AS n_distinct, count(DISTINCT id) AS n_ids,
+  coalesce(list_sort(list(DISTINCT datasource_id) FILTER (WHERE datasource_id IS NOT NULL)),
+           []) AS sources,
+  {"min(submitted_at)" if "submitted_at" in cols else "CAST(NULL AS TIMESTAMPTZ)"} AS first_at,
+  {"max(submitted_at)" if "submitted_at" in cols else "CAST(NULL AS TIMESTAMPTZ)"} AS last_at
+FROM {t} GROUP BY batch_id""" for t, cols in _TABLE_COLUMNS.items())
+
+SOURCE_USAGE = " UNION ALL ".join(
+    f"""SELECT '{t}' AS "table", datasource_id, count(*) AS n_rows,
+  count(DISTINCT actor_id) AS n_actors,
+  {"CAST(min(year) AS INTEGER)" if t != "target_facts" else "CAST(NULL AS INTEGER)"} AS min_year,
+  {"CAST(max(year) AS INTEGER)" if t != "target_facts" else "CAST(NULL AS INTEGER)"} AS max_year,
+  coalesce(datasource_id IN (SELECT id FROM data_sources), false) AS listed
+FROM (SELECT DISTINCT * FROM {t}) GROUP BY datasource_id"""
+    for t in ("emission_facts", "total_facts", "indicator_values", "target_facts"))
+
+CONFORM_TARGETS = f"""WITH n AS (
+  SELECT * REPLACE ({", ".join(f"CASE WHEN {c} IN ('', 'null') THEN NULL ELSE {c} END AS {c}"
+                               for c in TEXT_COLUMNS["target_facts"])})
+  FROM (SELECT DISTINCT * FROM target_facts))
+SELECT id, actor_id,
+  CASE WHEN target_type = 'absolute reduction' THEN 'absolute_reduction' ELSE target_type END
+    AS target_type,
+  CASE WHEN regexp_matches({_STRIP.format(c='target_value')}, {_DECIMAL})
+       THEN CAST({_STRIP.format(c='target_value')} AS DOUBLE) END AS target_value,
+  CASE WHEN regexp_matches({_STRIP.format(c='baseline_year')}, '^[+-]?[0-9]+$')
+       THEN TRY_CAST({_STRIP.format(c='baseline_year')} AS INTEGER) END AS baseline_year,
+  CASE WHEN regexp_matches({_STRIP.format(c='target_year')}, '^[+-]?[0-9]+$')
+       THEN TRY_CAST({_STRIP.format(c='target_year')} AS INTEGER) END AS target_year,
+  url, datasource_id, batch_id, submitted_at
+FROM n"""
+
+UPSERT_TOUCH = """WITH rows AS (SELECT DISTINCT * FROM emission_facts),
+b AS (SELECT batch_id, min(submitted_at) AS batch_at FROM rows GROUP BY batch_id),
+r AS (SELECT rows.*, b.batch_at FROM rows JOIN b USING (batch_id)),
+first AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_at, batch_id,
+      emissions ASC NULLS LAST, units ASC NULLS LAST, actor_id ASC NULLS FIRST,
+      year ASC NULLS FIRST, sector ASC NULLS FIRST, gas_id ASC NULLS FIRST,
+      datasource_id ASC NULLS FIRST) AS rn FROM r) WHERE rn = 1),
+last AS (SELECT id, arg_max(batch_at, (batch_at, batch_id)) AS updated_at FROM r GROUP BY id)
+SELECT f.id, f.actor_id, f.year, f.sector, f.gas_id, f.emissions, f.units, f.datasource_id,
+  f.batch_id, f.batch_at AS created_at, l.updated_at
+FROM first f JOIN last l USING (id)"""
+
+SAME_NAME_CITIES = f"""WITH {COUNTRIES_CTE}, {SUBDIVISIONS_CTE}, {cities_cte()},
+c AS (SELECT DISTINCT id, is_part_of, lower(trim(name)) AS key FROM cities WHERE name IS NOT NULL)
+SELECT DISTINCT a.id AS id_a, b.id AS id_b, a.is_part_of, a.key AS name
+FROM c a JOIN c b ON a.is_part_of = b.is_part_of AND a.key = b.key AND a.id < b.id"""
+
+REPORTING_COVERAGE = f"""WITH RECURSIVE {RESOLVED_CTE}, {TOTALS_CTE}, {CATALOG_CTE}
+SELECT r.actor_id, r.year, count(DISTINCT r.datasource_id) AS n_sources,
+  count(DISTINCT r.sector) FILTER (WHERE r.sector IN (SELECT id FROM leaves)) AS n_leaf_sectors,
+  count(DISTINCT r.sector) FILTER (WHERE r.sector NOT IN (SELECT id FROM leaves))
+    AS n_other_sectors,
+  count(DISTINCT r.gas_id) AS n_gases,
+  EXISTS (SELECT 1 FROM totals t WHERE t.actor_id = r.actor_id AND t.year = r.year) AS has_total
+FROM resolved r GROUP BY r.actor_id, r.year"""
+
+# ---------------------------------------------------------------------------
+# Rollups, pledges, interpolation.
+
+EMISSIONS_ROLLUP = f"""WITH RECURSIVE {RESOLVED_CTE}, {CATALOG_CTE}, {ALL_ACTORS_CTE},
+facts AS (SELECT * FROM resolved WHERE sector IN (SELECT id FROM leaves)
+          AND actor_id IN (SELECT id FROM ids)),
+kept AS (SELECT f.* FROM facts f WHERE NOT EXISTS (
+  SELECT 1 FROM closure c JOIN facts g ON g.actor_id = c.ancestor_id
+  WHERE c.id = f.actor_id AND c.distance >= 1 AND g.year = f.year AND g.sector = f.sector
+    AND g.gas_id IS NOT DISTINCT FROM f.gas_id
+    AND g.datasource_id IS NOT DISTINCT FROM f.datasource_id))
+SELECT c.ancestor_id, k.year, k.datasource_id, k.units, sum(k.emissions) AS emissions,
+  count(*) AS n_facts
+FROM kept k JOIN closure c ON c.id = k.actor_id
+GROUP BY c.ancestor_id, k.year, k.datasource_id, k.units"""
+
+COUNTRY_CO2E_ROLLUP = f"""WITH RECURSIVE {RESOLVED_CTE}, {CATALOG_CTE}, {ALL_ACTORS_CTE},
+facts AS (SELECT * FROM co2e WHERE sector IN (SELECT id FROM leaves)
+          AND actor_id IN (SELECT id FROM ids)),
+kept AS (SELECT f.* FROM facts f WHERE NOT EXISTS (
+  SELECT 1 FROM closure c JOIN facts g ON g.actor_id = c.ancestor_id
+  WHERE c.id = f.actor_id AND c.distance >= 1 AND g.year = f.year AND g.sector = f.sector))
+SELECT c.ancestor_id AS country_id, k.year, sum(k.co2e_t) AS co2e_t,
+  count(DISTINCT k.actor_id) AS n_actors
+FROM kept k JOIN closure c ON c.id = k.actor_id JOIN types t ON t.id = c.ancestor_id
+WHERE t.type IN ('country', 'territory')
+GROUP BY c.ancestor_id, k.year"""
+
+TERRITORY_EMISSIONS_TO_SOVEREIGN = f"""WITH {TOTALS_CTE}, {COUNTRIES_CTE},
+terr AS (SELECT DISTINCT id, sovereign_code FROM countries
+         WHERE type = 'territory' AND sovereign_code IS NOT NULL),
+t_sum AS (SELECT sovereign_code, year, sum(emissions) AS territories, count(*) AS n
+          FROM totals JOIN terr ON terr.id = totals.actor_id GROUP BY sovereign_code, year),
+own AS (SELECT actor_id AS sovereign_code, year, emissions AS own FROM totals
+        WHERE actor_id IN (SELECT sovereign_code FROM terr))
+SELECT coalesce(o.sovereign_code, s.sovereign_code) AS sovereign_code,
+  coalesce(o.year, s.year) AS year, o.own, s.territories,
+  CAST(coalesce(s.n, 0) AS BIGINT) AS n_territories,
+  coalesce(o.own, 0) + coalesce(s.territories, 0) AS combined
+FROM own o FULL JOIN t_sum s ON s.sovereign_code = o.sovereign_code AND s.year = o.year"""
+
+REPORTED_VS_CHILDREN = f"""WITH RECURSIVE {TOTALS_CTE}, {ALL_ACTORS_CTE},
+links AS (SELECT DISTINCT id, is_part_of FROM all_actors WHERE is_part_of IS NOT NULL),
+kids AS (SELECT l.is_part_of AS actor_id, t.year, sum(t.emissions) AS children_sum,
+           count(*) AS n_children
+         FROM totals t JOIN links l ON l.id = t.actor_id GROUP BY l.is_part_of, t.year)
+SELECT o.actor_id, o.year, o.emissions AS own, k.children_sum, k.n_children,
+  CASE WHEN o.emissions <> 0 THEN k.children_sum / o.emissions END AS ratio
+FROM totals o JOIN kids k ON k.actor_id = o.actor_id AND k.year = o.year"""
+
+TARGET_GAP = f"""WITH p AS ({TARGET_PROGRESS})
+SELECT id, actor_id, CAST(target_year - latest_year AS INTEGER) AS years_left,
+  CASE WHEN goal > 0 AND latest > 0
+       THEN 1 - pow(goal / latest, 1.0 / (target_year - latest_year)) END AS required_rate,
+  latest <= goal AS on_track
+FROM p WHERE latest IS NOT NULL AND goal IS NOT NULL AND target_year > latest_year"""
+
+INDICATOR_GAP_FILL = f"""WITH {INDICATORS_CTE},
+s AS (SELECT actor_id, indicator, year, value,
+        lead(year) OVER (PARTITION BY actor_id, indicator ORDER BY year) AS next_year,
+        lead(value) OVER (PARTITION BY actor_id, indicator ORDER BY year) AS next_value
+      FROM indicators),
+g AS (SELECT *, unnest(range(year + 1, next_year)) AS y FROM s WHERE next_year > year + 1)
+SELECT actor_id, indicator, CAST(y AS INTEGER) AS year,
+  value + (y - year) * (next_value - value) / (next_year - year) AS value,
+  CAST(year AS INTEGER) AS prev_year, CAST(next_year AS INTEGER) AS next_year
+FROM g"""
+
+BY_QUERY.update({
+    "check_required": CHECK_REQUIRED,
+    "check_enum": CHECK_ENUM,
+    "check_types": CHECK_TYPES,
+    "check_foreign_keys": CHECK_FOREIGN_KEYS,
+    "check_self_references": CHECK_SELF_REFERENCES,
+    "check_primary_key": CHECK_PRIMARY_KEY,
+    "data_quality_summary": DATA_QUALITY_SUMMARY,
+    "batch_inventory": BATCH_INVENTORY,
+    "source_usage": SOURCE_USAGE,
+    "conform_targets": CONFORM_TARGETS,
+    "upsert_touch": UPSERT_TOUCH,
+    "same_name_cities": SAME_NAME_CITIES,
+    "reporting_coverage": REPORTING_COVERAGE,
+    "emissions_rollup": EMISSIONS_ROLLUP,
+    "country_co2e_rollup": COUNTRY_CO2E_ROLLUP,
+    "territory_emissions_to_sovereign": TERRITORY_EMISSIONS_TO_SOVEREIGN,
+    "reported_vs_children": REPORTED_VS_CHILDREN,
+    "target_gap": TARGET_GAP,
+    "indicator_gap_fill": INDICATOR_GAP_FILL,
+})

@@ -26,20 +26,42 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, digits: int = 9):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return float(f"{v:.{digits}g}")
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     return v
 
 
-def bag(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def bag(rows, digits: int = 9) -> Counter:
+    return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((v is None, str(type(v)), v if not isinstance(v, float) else round(v, 3))
+                 if not isinstance(v, tuple) else (False, "tuple", str(v)) for v in row)
+
+
+def same_bag(a_rows, b_rows) -> bool:
+    """Bags equal up to floating-point summation order (relative 1e-9)."""
+    if bag(a_rows) == bag(b_rows):
+        return True
+    a = sorted((tuple(_norm(v, 17) for v in r) for r in a_rows), key=_sort_key)
+    b = sorted((tuple(_norm(v, 17) for v in r) for r in b_rows), key=_sort_key)
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -55,9 +77,9 @@ def diff(spark_df, root: str, sql: str) -> str:
             return f"columns differ: {s_cols} vs {d_cols}"
         idx = [d_cols.index(c) for c in s_cols]
         d_rows = [tuple(r[i] for i in idx) for r in d_rows]
-    a, b = bag(s_rows), bag(d_rows)
-    if a == b:
+    if same_bag(s_rows, d_rows):
         return ""
+    a, b = bag(s_rows), bag(d_rows)
     only_s, only_d = a - b, b - a
     return (f"{sum(only_s.values())} rows only in Spark, {sum(only_d.values())} only in SQL; "
             f"e.g. {list(only_s)[:2]} / {list(only_d)[:2]}")
