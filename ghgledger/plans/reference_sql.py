@@ -701,3 +701,41 @@ BY_QUERY.update({
     "target_gap": TARGET_GAP,
     "indicator_gap_fill": INDICATOR_GAP_FILL,
 })
+
+HIERARCHY_DEPTH_BY_COUNTRY = ACTOR_PATHS.replace(
+    "SELECT w.id, list_reverse(w.chain) AS path",
+    "SELECT w.id, list_reverse(w.chain) AS path", 1).replace(
+    "\nSELECT w.id, list_reverse(w.chain) AS path, CAST(w.dist AS INTEGER) AS depth, w.anc AS top_id,"
+    "\n  t.type AS top_type\nFROM walk1 w",
+    ",\npaths AS (SELECT w.id, CAST(w.dist AS INTEGER) AS depth, w.anc AS top_id\nFROM walk1 w", 1
+) + """)
+SELECT p.top_id, CAST(max(p.depth) AS INTEGER) AS max_depth,
+  count(*) FILTER (WHERE t.type = 'adm1') AS n_adm1,
+  count(*) FILTER (WHERE t.type = 'adm2') AS n_adm2,
+  count(*) FILTER (WHERE t.type = 'city') AS n_city, count(*) AS n_total
+FROM paths p LEFT JOIN types t ON t.id = p.id GROUP BY p.top_id"""
+
+PARENT_FIRST_ORDER = f"""WITH RECURSIVE {SUBDIVISIONS_CTE},
+e AS (SELECT id AS child, is_part_of AS parent FROM subdivisions
+      WHERE is_part_of IN (SELECT id FROM subdivisions)),
+w(id, anc, dist) AS (
+  SELECT id, id, 0 FROM subdivisions
+  UNION ALL SELECT w.id, e.parent, w.dist + 1 FROM w JOIN e ON e.child = w.anc),
+k AS (SELECT w.anc AS id, min((s.type, s.id)) AS first_key FROM w JOIN subdivisions s ON s.id = w.id
+      GROUP BY w.anc),
+d AS (SELECT id, CAST(max(dist) AS INTEGER) AS depth FROM w GROUP BY id)
+SELECT k.id, row_number() OVER (ORDER BY k.first_key, d.depth) AS position, d.depth
+FROM k JOIN d USING (id)"""
+
+EMISSIONS_FORECAST = f"""WITH {TOTALS_CTE}
+SELECT actor_id, count(*) AS n_years, regr_slope(emissions, year) AS slope,
+  regr_intercept(emissions, year) + regr_slope(emissions, year) * 2030 AS forecast_2030,
+  CAST(max(year) AS INTEGER) AS last_year
+FROM totals GROUP BY actor_id HAVING count(DISTINCT year) >= 5"""
+
+BY_QUERY.update({
+    "hierarchy_depth_by_country": HIERARCHY_DEPTH_BY_COUNTRY,
+    "parent_first_order": PARENT_FIRST_ORDER,
+    "emissions_forecast": EMISSIONS_FORECAST,
+    "write_table_csv": HARMONIZE_ALL_ACTORS,
+})
