@@ -223,14 +223,16 @@ def _version_deltas(key, batches, state):
                     value(sector), value(gas))
             if best is None or key(cand) < key(best):
                 best = cand
+    if best is None or best == current:
+        return
     rows = []
-    if best is not None and best != current:
-        if current is not None and current[2] is not None:
-            rows.append((current[3], current[4], current[5], -current[2], -1))
-        if best[2] is not None:
-            rows.append((best[3], best[4], best[5], best[2], 1))
-        state.update(best)
-    yield pd.DataFrame(rows, columns=["datasource_id", "year", "units", "emissions", "n_ids"])
+    if current is not None and current[2] is not None:
+        rows.append((current[3], current[4], current[5], -current[2], -1))
+    if best[2] is not None:
+        rows.append((best[3], best[4], best[5], best[2], 1))
+    state.update(best)
+    if rows:
+        yield pd.DataFrame(rows, columns=["datasource_id", "year", "units", "emissions", "n_ids"])
 
 
 def source_year_totals_stream(stream: DataFrame, store: str, checkpoint: str) -> None:
