@@ -289,6 +289,8 @@ def harmonize_countries_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def harmonize_countries_with_root_job(spark: SparkSession, root: str) -> DataFrame:
+    """Countries and territories placed under the planet root, plus the root row; writes the
+    actor table."""
     from ghgledger.session import cut_lineage
 
     t = Tables(spark, root)
@@ -327,20 +329,24 @@ def harmonize_cities_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def harmonize_cities_per_file_job(spark: SparkSession, root: str) -> DataFrame:
+    """City actors deduplicated within each location file part only (one row per id and part)."""
     return cities_of(Tables(spark, root), per_file=True)
 
 
 def restrict_countries_job(spark: SparkSession, root: str) -> DataFrame:
+    """City actors from location rows whose country is a harmonized country or territory."""
     t = Tables(spark, root)
     return cities_of(t, locations=restrict_to_countries(t.location_codes, countries_of(t)))
 
 
 def require_fields_job(spark: SparkSession, root: str) -> DataFrame:
+    """City actors from location rows that carry both an ascii name and a subdivision."""
     t = Tables(spark, root)
     return cities_of(t, locations=require_fields(t.location_codes))
 
 
 def location_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every location row the city harmonization drops, with the reason."""
     t = Tables(spark, root)
     known = known_parent_ids(countries_of(t), subdivisions_of(t))
     return location_rejects(t.location_codes, known)

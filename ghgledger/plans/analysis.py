@@ -191,59 +191,70 @@ def _wide(t):
 
 
 def emissions_per_capita_job(spark, root) -> DataFrame:
+    """Reported emissions per person where a total and a population exist."""
     t, totals = _inputs(spark, root)
     return per_capita(totals, _wide(t))
 
 
 def emission_intensity_gdp_job(spark, root) -> DataFrame:
+    """Reported emissions per unit of GDP where a total and GDP exist."""
     t, totals = _inputs(spark, root)
     return intensity(totals, _wide(t))
 
 
 def kaya_factors_job(spark, root) -> DataFrame:
+    """Reported emissions split into population, wealth, energy intensity and carbon intensity."""
     t, totals = _inputs(spark, root)
     return kaya_factors(totals, _wide(t))
 
 
 def emission_trend_job(spark, root) -> DataFrame:
+    """Change in each actor's reported emissions since its previous reported year."""
     _, totals = _inputs(spark, root)
     return emission_trend(totals)
 
 
 def top_emitters_by_year_job(spark, root) -> DataFrame:
+    """The ten countries or territories with the largest reported totals in each year."""
     from ghgledger.plans.actors import countries_of
     t, totals = _inputs(spark, root)
     return top_emitters(totals, countries_of(t))
 
 
 def territory_emissions_to_sovereign_job(spark, root) -> DataFrame:
+    """Territories' totals attributed to their sovereign, beside its own total."""
     from ghgledger.plans.actors import countries_of
     t, totals = _inputs(spark, root)
     return territory_emissions_to_sovereign(totals, countries_of(t))
 
 
 def reported_vs_children_job(spark, root) -> DataFrame:
+    """Each actor's reported total against the sum of its direct children's totals."""
     from ghgledger.plans.actors import all_actors_of
     t, totals = _inputs(spark, root)
     return reported_vs_children(totals, all_actors_of(t))
 
 
 def target_progress_job(spark, root) -> DataFrame:
+    """Progress of each absolute reduction pledge from its baseline toward its goal."""
     t, totals = _inputs(spark, root)
     return target_progress(kept_targets(t.target_facts), totals)
 
 
 def target_gap_job(spark, root) -> DataFrame:
+    """Constant yearly reduction rate each pledge still needs from its latest figure."""
     t, totals = _inputs(spark, root)
     return target_gap(target_progress(kept_targets(t.target_facts), totals))
 
 
 def baseline_coverage_job(spark, root) -> DataFrame:
+    """Whether each pledge's baseline year has a reported total, and the nearest year with one."""
     t, totals = _inputs(spark, root)
     return baseline_coverage(kept_targets(t.target_facts), totals)
 
 
 def indicator_gap_fill_job(spark, root) -> DataFrame:
+    """Straight-line values for years missing inside each indicator series."""
     from ghgledger.plans.facts import resolved_indicators
     from ghgledger.sources.tables import Tables
     return indicator_gap_fill(resolved_indicators(Tables(spark, root).indicator_values))

@@ -155,31 +155,37 @@ def impute_missing_sectors(co2e: DataFrame, catalog: DataFrame, actors: DataFram
 # Jobs over the raw tables.
 
 def approx_city_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct location codes per country (1% standard error sketch)."""
     return approx_city_counts(Tables(spark, root).location_codes)
 
 
 def approx_reporters_by_year_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct reporting actors per year and source."""
     return approx_reporters(Tables(spark, root).emission_facts)
 
 
 def emission_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile of reported totals per year."""
     from ghgledger.plans.facts import reported_totals
     t = Tables(spark, root)
     return emission_percentiles(reported_totals(t.total_facts, t.data_sources))
 
 
 def emission_driver_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Log-linear least-squares fit of emissions on population, wealth and energy intensity."""
     from ghgledger.plans.analysis import kaya_factors_job
     return log_linear_fit(kaya_factors_job(spark, root))
 
 
 def emissions_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each actor's reported emissions projected to 2030 from its linear trend."""
     from ghgledger.plans.facts import reported_totals
     t = Tables(spark, root)
     return linear_forecast(reported_totals(t.total_facts, t.data_sources))
 
 
 def impute_missing_sectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated CO2e for leaf sectors an actor skipped in years it reported others."""
     from ghgledger.plans.actors import all_actors_of
     from ghgledger.plans.facts import _co2e, sector_catalog
     t = Tables(spark, root)

@@ -338,6 +338,7 @@ def _tables(spark, root):
 
 
 def prefer_source_job(spark, root) -> DataFrame:
+    """One emission figure per actor, year, sector and gas, chosen by source preference."""
     t = _tables(spark, root)
     return prefer_source(resolved_emissions(t.emission_facts), t.data_sources)
 
@@ -358,22 +359,26 @@ def _co2e(t):
 
 
 def co2_equivalent_job(spark, root) -> DataFrame:
+    """CO2 equivalent per actor, year and sector from tonnes and one review's warming potentials."""
     return _co2e(_tables(spark, root))
 
 
 def total_excluding_lulucf_job(spark, root) -> DataFrame:
+    """Sum of non-land-use leaf sectors beside the reported total, per actor and year."""
     t = _tables(spark, root)
     catalog, _ = sector_catalog(t.emission_categories)
     return total_excluding_lulucf(_co2e(t), catalog, reported_totals(t.total_facts, t.data_sources))
 
 
 def emissions_by_sector_job(spark, root) -> DataFrame:
+    """Leaf CO2e summed up the sector taxonomy, with each sector's share of the total."""
     t = _tables(spark, root)
     catalog, closure = sector_catalog(t.emission_categories)
     return emissions_by_sector(_co2e(t), catalog, closure)
 
 
 def gas_breakdown_job(spark, root) -> DataFrame:
+    """CO2e per actor, year and gas over leaf sectors, with each gas's share."""
     t = _tables(spark, root)
     catalog, _ = sector_catalog(t.emission_categories)
     preferred = prefer_source(resolved_emissions(t.emission_facts), t.data_sources)
@@ -381,16 +386,19 @@ def gas_breakdown_job(spark, root) -> DataFrame:
 
 
 def unexpected_sector_gases_job(spark, root) -> DataFrame:
+    """Sector and gas pairs reported although the sector's gas list does not cover the gas."""
     t = _tables(spark, root)
     catalog, _ = sector_catalog(t.emission_categories)
     return unexpected_sector_gases(resolved_emissions(t.emission_facts), catalog)
 
 
 def source_conflicts_job(spark, root) -> DataFrame:
+    """Figures that two or more sources report for the same key and unit, with their spread."""
     return source_conflicts(resolved_emissions(_tables(spark, root).emission_facts))
 
 
 def reporting_coverage_job(spark, root) -> DataFrame:
+    """Per actor and year: sources, leaf and other sectors, gases, and whether a total exists."""
     t = _tables(spark, root)
     catalog, _ = sector_catalog(t.emission_categories)
     return reporting_coverage(resolved_emissions(t.emission_facts), catalog,
@@ -398,10 +406,12 @@ def reporting_coverage_job(spark, root) -> DataFrame:
 
 
 def latest_year_per_actor_job(spark, root) -> DataFrame:
+    """First and latest year, distinct years and rows per actor and source."""
     return years_per_actor_source(resolved_emissions(_tables(spark, root).emission_facts))
 
 
 def emissions_rollup_job(spark, root) -> DataFrame:
+    """Emissions per ancestor, year, source and unit, without counting a figure twice."""
     from ghgledger.plans.actors import all_actors_of
     from ghgledger.plans.hierarchy import actor_closure
     from ghgledger.session import cut_lineage
@@ -415,6 +425,7 @@ def emissions_rollup_job(spark, root) -> DataFrame:
 
 
 def country_co2e_rollup_job(spark, root) -> DataFrame:
+    """CO2e per country or territory and year from its own and subnational figures."""
     from ghgledger.plans.actors import actor_types, all_actors_of
     from ghgledger.plans.hierarchy import actor_closure
     from ghgledger.session import cut_lineage

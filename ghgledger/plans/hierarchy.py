@@ -160,25 +160,30 @@ def actors_within_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def city_counts_by_parent_job(spark: SparkSession, root: str) -> DataFrame:
+    """Direct children, subdivisions and cities beneath every actor that has descendants."""
     actors = _actors(spark, root)
     closure, _ = actor_closure(actors)
     return subtree_counts(closure, actor_types(actors))
 
 
 def hierarchy_depth_by_country_job(spark: SparkSession, root: str) -> DataFrame:
+    """Depth and per-type actor counts of each top-level actor's subtree."""
     actors = _actors(spark, root)
     paths, _ = actor_chains(actors)
     return subtree_profile(paths, actor_types(actors))
 
 
 def parent_first_order_job(spark: SparkSession, root: str) -> DataFrame:
+    """Export position of every subdivision, parents before children; fails on a cycle."""
     return parent_first_order(cut_lineage(subdivisions_of(Tables(spark, root))))
 
 
 def territories_by_sovereign_job(spark: SparkSession, root: str) -> DataFrame:
+    """Territories grouped by sovereign code, with the sovereign's name."""
     return territories_by_sovereign(countries_of(Tables(spark, root)))
 
 
 def subdivision_orphans_job(spark: SparkSession, root: str) -> DataFrame:
+    """Subdivisions whose parent is neither a listed subdivision nor a known country."""
     t = Tables(spark, root)
     return subdivision_orphans(subdivisions_of(t), countries_of(t))

@@ -74,15 +74,18 @@ def match_submitted_actors(submissions: DataFrame, actors: DataFrame) -> DataFra
 # Jobs over the raw tables.
 
 def duplicate_locations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Location codes listed more than once, with parts, versions and line numbers."""
     return duplicate_locations(Tables(spark, root).location_codes)
 
 
 def same_name_cities_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of cities under one parent whose names match ignoring case and spaces."""
     from ghgledger.plans.actors import cities_of
     return same_name_pairs(cities_of(Tables(spark, root)))
 
 
 def match_submitted_actors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Submitted actors that denote a listed actor under another id."""
     from ghgledger.functions.columns import normalize_nulls
     from ghgledger.plans.actors import all_actors_of
     t = Tables(spark, root)
