@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ghgledger.operators.dedupe import descending_time, keep_first, latest_version, nulls_last
-from ghgledger.operators.hierarchy import ancestor_closure
 from ghgledger.operators.sizing import bounded_broadcast
 from ghgledger.schemas import (
     EMISSION_SOURCE_RANKING,
@@ -135,25 +134,73 @@ def gas_list(text: Column) -> Column:
     return F.filter(pieces, lambda x: x != "")
 
 
+def _override_chains() -> dict[str, list[str]]:
+    """Ancestors of each overridden total, following the fixed overrides to the root."""
+    chains = {SECTOR_ROOT: []}
+    for code in SECTOR_PARENT_OVERRIDES:
+        chain, cur = [], code
+        while cur in SECTOR_PARENT_OVERRIDES:
+            cur = SECTOR_PARENT_OVERRIDES[cur]
+            if cur in chain or cur == code:
+                raise ValueError(f"sector overrides loop through {cur}")
+            chain.append(cur)
+        chains[code] = chain
+    return chains
+
+
+def sector_ancestor_candidates(code: Column) -> Column:
+    """The chain of parent codes above ``code`` by the parent rule, nearest first.
+
+    Dotted codes climb by dropping their last part until a code with a fixed
+    parent (or the root) is met; from there the fixed chain is appended.  Built
+    from array functions in one expression, since the rule needs no data.
+    """
+    chains = _override_chains()
+    chain_map = F.create_map(*[x for k, v in chains.items()
+                               for x in (F.lit(k), F.array(*[F.lit(a) for a in v]).cast(
+                                   "array<string>"))])
+    parts = F.split(code, r"\.")
+    n = F.size(parts)
+    prefixes = F.when(n > 1, F.transform(F.sequence(n - 1, F.lit(1), F.lit(-1)),
+                                         lambda i: F.array_join(F.slice(parts, F.lit(1), i), "."))
+                      ).otherwise(F.array().cast("array<string>"))
+    steps = F.concat(F.array(code), prefixes)
+    fixed_at = F.array_position(F.transform(steps, lambda x: F.map_contains_key(chain_map, x)), True)
+    return (F.when(fixed_at == 0, prefixes)
+            .otherwise(F.concat(F.slice(steps, F.lit(2), (fixed_at - 1).cast("int")),
+                                F.try_element_at(chain_map, F.element_at(steps, fixed_at.cast("int"))))))
+
+
 def sector_catalog(categories: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sector table ``(id, name, parent_id, level, is_leaf, gases)`` and its closure.
 
     Category '3' overlaps two branches and is left out.  ``level`` counts the
-    ancestors reachable within the catalog.  The closure holds
-    ``(ancestor_id, id, distance)`` including each sector with itself.
+    ancestors reachable within the catalog: a chain stops at the first code that
+    is not a catalog row.  The closure holds ``(ancestor_id, id, distance)``
+    including each sector with itself.  One plan, no iteration.
     """
     rows = categories.where(~F.col("code").isin(*SECTORS_LEFT_OUT)).select(
         F.col("code").alias("id"), F.col("description").alias("name"),
         sector_parent(F.col("code")).alias("parent_id"),
         gas_list(F.col("gases_covered")).alias("gases"))
     rows = bounded_broadcast(rows)
-    closure, _ = ancestor_closure(rows.select("id"), rows, "id", "parent_id", small=True)
-    levels = closure.groupBy("id").agg((F.count(F.lit(1)) - 1).cast("int").alias("level"))
+    ids = bounded_broadcast(rows.select(F.col("id").alias("ancestor_id"), F.lit(True).alias("_in")))
+    steps = rows.select("id", F.posexplode(sector_ancestor_candidates(F.col("id")))
+                        .alias("pos", "ancestor_id")).join(ids, "ancestor_id", "left")
+    first_missing = steps.groupBy("id").agg(
+        F.min(F.when(F.col("_in").isNull(), F.col("pos"))).alias("_stop"))
+    up = steps.join(first_missing, "id").where(
+        F.col("_stop").isNull() | (F.col("pos") < F.col("_stop"))).select(
+        "ancestor_id", "id", (F.col("pos") + 1).cast("int").alias("distance"))
+    closure = rows.select(F.col("id").alias("ancestor_id"), "id",
+                          F.lit(0).alias("distance")).unionByName(up)
+    levels = up.groupBy("id").agg(F.count(F.lit(1)).cast("int").alias("level"))
     parents = rows.select(F.col("parent_id").alias("id")).where(F.col("id").isNotNull()).distinct()
     leaf = rows.join(parents.withColumn("_p", F.lit(True)), "id", "left")
-    catalog = leaf.join(levels, "id").select(
-        "id", "name", "parent_id", "level", F.col("_p").isNull().alias("is_leaf"), "gases")
-    return catalog.cache(), closure
+    catalog = leaf.join(levels, "id", "left").select(
+        "id", "name", "parent_id", F.coalesce("level", F.lit(0)).alias("level"),
+        F.col("_p").isNull().alias("is_leaf"), "gases")
+    return catalog, closure
 
 
 def leaf_sectors(catalog: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
