@@ -374,4 +374,4 @@ def write_table_csv_job(spark: SparkSession, root: str) -> DataFrame:
     actors = cut_lineage(all_actors_of(Tables(spark, root)))
     folder = f"{work_dir(spark, 'export')}/actor"
     write_table_csv(actors, folder, sort_by=["type", "id"])
-    return read_table_csv(spark, folder, ACTOR)
+    return read_table_csv(spark, folder, ACTOR, keep_empty=True)

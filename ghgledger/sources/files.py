@@ -51,9 +51,21 @@ def write_table_csv(df: DataFrame, path: str, sort_by: Sequence[str] = (),
     out.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv_strings(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """Read a headered CSV with every column as text; an empty field is NULL."""
-    return spark.read.options(**{**READ_OPTIONS, **options}).csv(path)
+# Null marker that cannot occur in text, so that only an unquoted empty field is
+# NULL while a quoted empty field ("") stays an empty string.
+NO_NULL_TEXT = "\u0001"
+
+
+def read_csv_strings(spark: SparkSession, path: str, keep_empty: bool = False,
+                     **options: str) -> DataFrame:
+    """Read a headered CSV with every column as text.
+
+    An empty field is NULL.  With ``keep_empty`` a quoted empty field ("") is
+    read as the empty string, which the writer produces for empty text, so a
+    written table reads back unchanged; without it empty text is NULL too.
+    """
+    extra = {"nullValue": NO_NULL_TEXT} if keep_empty else {}
+    return spark.read.options(**{**READ_OPTIONS, **extra, **options}).csv(path)
 
 
 def conform(df: DataFrame, schema: T.StructType, allow_unknown: bool = False) -> DataFrame:
@@ -77,9 +89,10 @@ def conform(df: DataFrame, schema: T.StructType, allow_unknown: bool = False) ->
     return df.select(cols)
 
 
-def read_table_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_table_csv(spark: SparkSession, path: str, schema: T.StructType,
+                   keep_empty: bool = False) -> DataFrame:
     """Read a processed table whose header may reorder or omit nullable columns."""
-    return conform(read_csv_strings(spark, path), schema)
+    return conform(read_csv_strings(spark, path, keep_empty), schema)
 
 
 def read_code_list(spark: SparkSession, path: str) -> DataFrame:

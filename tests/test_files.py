@@ -14,7 +14,7 @@ def test_actor_csv_round_trip_keeps_text(spark, scratch):
     df = spark.createDataFrame(rows, ACTOR)
     path = os.path.join(scratch, "actor")
     files.write_table_csv(df, path, sort_by=["type", "id"])
-    back = files.read_table_csv(spark, path, ACTOR)
+    back = files.read_table_csv(spark, path, ACTOR, keep_empty=True)
     assert sorted(back.collect()) == sorted(df.collect())
     text = b"".join(open(os.path.join(path, f), "rb").read() for f in sorted(os.listdir(path))
                     if f.endswith(".csv"))
@@ -78,3 +78,22 @@ def test_scan_sources_reads_listed_folders_only(spark, scratch):
     df = files.scan_sources(spark, scratch, names, "emission_facts", EMISSIONS)
     assert sorted((r.id, r.source, r.rank) for r in df.collect()) == [
         ("src_a-1", "src_a", 2), ("src_b-1", "src_b", 1)]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+TEXT = st.one_of(st.none(), st.sampled_from(["NA", "null", " x ", "a,b", 'say "hi"', "Açaí", ""]),
+                 st.text(alphabet='abcXYZ ,"éü-', min_size=1, max_size=8))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(TEXT, TEXT), min_size=0, max_size=12))
+def test_csv_round_trip_is_lossless(spark, values):
+    import tempfile
+    rows = [(f"id{i}", a, None, "city", b, "src") for i, (a, b) in enumerate(values)]
+    df = spark.createDataFrame(rows, ACTOR)
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-prop-"), "actor")
+    files.write_table_csv(df, path, sort_by=["type", "id"])
+    back = files.read_table_csv(spark, path, ACTOR, keep_empty=True)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows), key=str)
