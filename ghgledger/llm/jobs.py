@@ -6,10 +6,22 @@ vector; digests of long results make runs comparable without storing texts again
 
 from __future__ import annotations
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ghgledger.llm import byte_bpe, embeddings, mixing, personal_data, simhash, toxicity
+from ghgledger.llm import (
+    byte_bpe,
+    embeddings,
+    html_text,
+    mixing,
+    personal_data,
+    quality_rules,
+    resampling,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 from ghgledger.sources.tables import read_table
 
 
@@ -70,3 +82,33 @@ def simhash_job(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents whose fingerprints differ in at most four bits."""
     groups = simhash.simhash_groups(read_table(spark, root, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def html_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", html_text.html_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
+    """Measure every document and decide by the quality rules whether it is kept."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    judged = quality_rules.apply_rules(documents, quality_rules.order_rules(documents))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept")
+
+
+def resampling_job(spark: SparkSession, root: str) -> DataFrame:
+    """Weigh every document by how much more likely it is among good texts, and draw the best."""
+    labels = read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
+    return resampling.resample(read_table(spark, root, "documents"), labels)
+
+
+def secret_filter(spark: SparkSession) -> RandomForestClassificationModel:
+    """The forest that tells secrets from other long strings."""
+    return secret_scan.train_secret_filter(secret_scan.labelled_findings(spark))
+
+
+def secret_scan_job(spark: SparkSession, root: str) -> DataFrame:
+    """All strings in documents that look like secrets, with the forest's verdict."""
+    return secret_scan.scan_secrets(read_table(spark, root, "documents"), secret_filter(spark))

@@ -11,6 +11,9 @@ _LETTER = np.zeros(256, bool)
 _LETTER[128:] = True
 for _c in b"0123456789abcdefghijklmnopqrstuvwxyz":
     _LETTER[_c] = True
+_SIGN = ~_LETTER
+_SIGN[[9, 10, 11, 12, 13, 32]] = False
+_SIGN[65:91] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _powers: dict[str, np.ndarray] = {}
@@ -39,10 +42,10 @@ class Words:
 
     Every byte of a character outside ASCII counts as a letter.  ``starts`` and
     ``ends`` are byte positions in ``data``, ``row`` is each word's text.  Null
-    texts have no words.
+    texts have no words.  With ``verbatim`` capitals stay, and runs of signs are words too.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, verbatim: bool = False):
         texts = texts.cast(pa.large_string()).fill_null("")
         self.n_rows = len(texts)
         offsets = np.frombuffer(texts.buffers()[1], np.int64, self.n_rows + 1, texts.offset * 8)
@@ -50,17 +53,16 @@ class Words:
         size = int(offsets[-1] - offsets[0])
         data = np.frombuffer(raw, np.uint8, size, int(offsets[0])) if size else np.zeros(0, np.uint8)
         self.offsets = offsets - offsets[0]
-        self.data = _LOWER[data]
-        edge = np.zeros(size + 1, bool)
-        inside = _LETTER[self.data]
-        edge[1:size] = inside[1:] != inside[:-1]
-        edge[0], edge[size] = (inside[0], inside[-1]) if size else (False, False)
-        # A text boundary ends a word even when both neighbours are letters.
-        cuts = self.offsets[1:-1]
-        cuts = np.unique(cuts[(cuts > 0) & (cuts < size)])
-        cuts = cuts[inside[cuts] & inside[cuts - 1]]
-        at = np.sort(np.concatenate([np.flatnonzero(edge), cuts, cuts]))
-        self.starts, self.ends = at[::2], at[1::2]
+        self.data = data if verbatim else _LOWER[data]
+        kind = _LETTER[_LOWER[data]].astype(np.uint8)
+        if verbatim:
+            kind[_SIGN[data]] = 2
+        first = np.zeros(size + 1, bool)
+        first[self.offsets] = True
+        first[1:size] |= kind[1:] != kind[:-1]
+        edges = np.flatnonzero(first)
+        filled = kind[edges[:-1]] > 0
+        self.starts, self.ends = edges[:-1][filled], edges[1:][filled]
         self.row = np.searchsorted(self.offsets, self.starts, side="right") - 1
 
     def __len__(self) -> int:
