@@ -52,7 +52,7 @@ def _sentences(words: Words) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(new) + 1])
 
 
-def fit_toxicity(texts: list[str | None], toxic: np.ndarray, sample_weight: np.ndarray | None = None,
+def fit_toxicity(texts: list[str | None] | pa.Array, toxic: np.ndarray, sample_weight: np.ndarray | None = None,
                  steps: int = 200, rate: float = 0.1, penalty: float = 1e-5,
                  min_deviation: float = 4.0) -> ToxicityModel:
     """Fit sentence weights from document labels by gradient steps on the noisy-or likelihood.
@@ -67,26 +67,28 @@ def fit_toxicity(texts: list[str | None], toxic: np.ndarray, sample_weight: np.n
     share = toxic.mean() if len(toxic) else 0.0
     if share in (0.0, 1.0):
         return ToxicityModel(weights, 5.0 if share else -20.0)
-    feature, sentence, document = [], [], []
+    pairs, document = [], []
+    seen = np.zeros((2, 1 << FEATURE_BITS))
     row = count = 0
-    for part in slices(pa.array(texts, pa.large_string())):
+    for part in slices(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.large_string()), 1 << 20):
         words = Words(part)
         first = _sentences(words)
         ids = _features(words)
         of = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(words))))
-        pairs = np.unique((of[:, None] * (1 << FEATURE_BITS) + ids)[ids >= 0])
-        feature.append((pairs & ((1 << FEATURE_BITS) - 1)).astype(np.int32))
-        sentence.append((pairs >> FEATURE_BITS) + count)
+        found = np.unique((of[:, None] * (1 << FEATURE_BITS) + ids)[ids >= 0])
+        feature, sentence = found & ((1 << FEATURE_BITS) - 1), found >> FEATURE_BITS
+        pairs.append(np.stack([feature, sentence + count]).astype(np.int32))
         document.append(words.row[first] + row)
+        once = np.unique(document[-1][sentence] * (1 << FEATURE_BITS) + feature)
+        seen[0] += np.bincount(once & ((1 << FEATURE_BITS) - 1), minlength=1 << FEATURE_BITS)
+        seen[1] += np.bincount(once & ((1 << FEATURE_BITS) - 1), toxic[once >> FEATURE_BITS], 1 << FEATURE_BITS)
         row, count = row + len(part), count + len(first)
-    feature, sentence, document = map(np.concatenate, (feature, sentence, document))
-    seen = np.unique(document[sentence] * (1 << FEATURE_BITS) + feature)
-    once = seen & ((1 << FEATURE_BITS) - 1)
-    expected = np.bincount(once, minlength=1 << FEATURE_BITS) * share
-    surplus = np.bincount(once, toxic[seen >> FEATURE_BITS], 1 << FEATURE_BITS) - expected
-    keep = (np.abs(surplus) >= min_deviation * np.sqrt(expected * (1 - share) + 0.25))[feature]
-    used, feature = np.unique(feature[keep], return_inverse=True)
-    sentence = sentence[keep]
+    expected = seen[0] * share
+    frequent = np.abs(seen[1] - expected) >= min_deviation * np.sqrt(expected * (1 - share) + 0.25)
+    feature, sentence = np.concatenate([p[:, frequent[p[0]]] for p in pairs], axis=1)
+    document = np.concatenate(document)
+    del pairs
+    used, feature = np.unique(feature, return_inverse=True)
 
     scale = np.ones(len(toxic)) if sample_weight is None else np.asarray(sample_weight, float)
     scale = scale / scale.sum()
@@ -165,9 +167,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_per_label: int =
     order = F.xxhash64(F.lit("toxicity sample"), "doc_id")
     one, zero = (labels.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(max_per_label) for k in (1, 0))
     sample = (documents.select("doc_id", "text")
-              .join(F.broadcast(one.unionByName(zero)), "doc_id").orderBy("doc_id").toPandas())
-    toxic = sample["toxic"].to_numpy(float)
+              .join(F.broadcast(one.unionByName(zero)), "doc_id").orderBy("doc_id").toArrow())
+    toxic = sample["toxic"].to_numpy().astype(float)
     weight = np.ones(len(sample))
     for k in (0, 1):
         weight[toxic == k] = sizes.get(k, 0) / max(1, (toxic == k).sum())
-    return fit_toxicity(list(sample["text"]), toxic, weight)
+    return fit_toxicity(sample["text"].cast(pa.large_string()).combine_chunks(), toxic, weight)
