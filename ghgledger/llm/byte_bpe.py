@@ -147,7 +147,7 @@ def encode_pieces(vocabulary: Vocabulary, single: np.ndarray, pieces: list[bytes
     for b in np.unique(bucket):
         rows = np.flatnonzero(bucket == b)
         # Long pieces go a few at a time, so a matrix stays small.
-        step = max(1, (1 << 20) >> int(b))
+        step = max(1, (1 << 18) >> int(b))
         for at in range(0, len(rows), step):
             _encode_matrix(vocabulary, single, pieces, rows[at: at + step], out)
     return out
@@ -220,9 +220,9 @@ class _Encoder:
         self.store = np.concatenate([self.store, *ids])
         codes = np.arange(len(ids)) + len(self.starts) - 1
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids])])
-        hashes, codes = np.concatenate([self.hashes, hashes]), np.concatenate([self.order, codes])
         by_hash = np.argsort(hashes)
-        self.hashes, self.order = hashes[by_hash], codes[by_hash]
+        at = np.searchsorted(self.hashes, hashes[by_hash])
+        self.hashes, self.order = np.insert(self.hashes, at, hashes[by_hash]), np.insert(self.order, at, codes[by_hash])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, joined, and the number of ids of each text."""
@@ -260,7 +260,7 @@ def bpe_encode(text: Column, vocabulary: Vocabulary) -> Column:
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = _Encoder(vocabulary)
-        parts = [encoder(part.fill_null("")) for part in slices(texts)] or [(np.zeros(0, np.int32), np.zeros(0, int))]
+        parts = [encoder(part.fill_null("")) for part in slices(texts, 1 << 20)] or [(np.zeros(0, np.int32), np.zeros(0, int))]
         ids, counts = (np.concatenate(x) for x in zip(*parts))
         return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32()))
 

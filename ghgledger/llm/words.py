@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
-_BLOCK = 1 << 20
+_BLOCK = 1 << 16
 _LETTER = np.zeros(256, bool)
 _LETTER[128:] = True
 for _c in b"0123456789abcdefghijklmnopqrstuvwxyz":
@@ -94,7 +94,7 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
-def slices(texts: pa.Array, max_bytes: int = 4 << 20):
+def slices(texts: pa.Array, max_bytes: int = 1 << 20):
     """Cut a text column into runs of rows of about ``max_bytes`` (one row at least)."""
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
