@@ -1,6 +1,7 @@
 """Walks over parent links: transitive closure, chains to the top, cycles.
 
-A hierarchy is given as edges ``(child, parent)``.  The walk climbs one link per
+A hierarchy is given as edges ``(child, parent)``.  The closure doubles the length of
+its paths each round.  Where chains are asked for, the walk climbs one link per
 round as a join of the current frontier with the edges, carrying the chain of ids
 visited so far.  A step that returns to the start marks the start as lying on a
 cycle; a step to any other visited id stops that chain.  Every round is cut from
@@ -47,12 +48,6 @@ class Walk:
     revisits: DataFrame
 
 
-def _cache(df: DataFrame) -> DataFrame:
-    df = df.cache()
-    df.count()
-    return df
-
-
 def edges_within(links: DataFrame, nodes: DataFrame, child: str = "id",
                  parent: str = "is_part_of") -> DataFrame:
     """Distinct ``(child, parent)`` links whose parent is one of ``nodes.id``.
@@ -93,53 +88,26 @@ def _advance(step: DataFrame, gcols: list[str]) -> DataFrame:
         F.concat("chain", F.array(F.col("parent"))).alias("chain"))
 
 
-def climb(starts: DataFrame, edges: DataFrame, max_depth: int = 256,
-          group: str | None = None, small: bool = False, hops: int = 1) -> Walk:
-    """Follow ``edges`` (child, parent) upward from every id of ``starts``.
+def climb(starts: DataFrame, edges: DataFrame, group: str | None = None) -> Walk:
+    """Follow ``edges`` (child, parent) upward from every id of ``starts``, keeping the chains.
 
     ``group``, when given, names a column present in both inputs; links are then
-    followed only within the same group value (e.g. one submitted batch), which
-    lets one walk serve many independent graphs at once.  Edges whose group is
-    NULL are shared by all groups (e.g. the stored hierarchy).
-
-    Each round takes ``hops`` links as chained joins in one plan and is then
-    cut from its lineage once, so a hierarchy of depth d needs about d / hops
-    rounds.  ``small`` is for graphs of a proven small size (a fixed taxonomy):
-    rounds are cached in memory instead of checkpointed.
+    followed only within the same group value.  Edges whose group is NULL are
+    shared by all groups.  Each path is one row, so this is for links with one
+    parent per id; :func:`shortest_pairs` and :func:`find_cycles` take any links.
     """
-    cut = _cache if small else cut_lineage
     gcols = [group] if group else []
     frontier = starts.select(*gcols, "id", F.col("id").alias("ancestor_id"),
                              F.lit(0).alias("distance"),
                              F.array(F.col("id")).alias("chain"))
-    edges = cut(edges.select(*gcols, "child", "parent"))
-    frontier = cut(frontier)
-    rounds = []
-    taken = 0
+    edges = cut_lineage(edges.select(*gcols, "child", "parent"))
+    frontier = cut_lineage(frontier)
+    every = _hop(frontier.limit(0), edges, gcols)
+    # Visited ids end every chain, so the walk stops whatever the links are.
     while not frontier.isEmpty():
-        if taken >= max_depth:
-            raise RuntimeError(f"hierarchy deeper than {max_depth} links")
-        steps, current = [], frontier
-        for h in range(hops):
-            step = _hop(current, edges, gcols)
-            steps.append(step.withColumn("_last", F.lit(h == hops - 1)))
-            current = _advance(step, gcols)
-        taken += hops
-        merged = steps[0]
-        for st in steps[1:]:
-            merged = merged.unionByName(st)
-        merged = cut(merged)
-        rounds.append(merged)
-        frontier = _advance(merged.where("_last"), gcols)
-
-    spark = starts.sparkSession
-    g_schema = ", ".join(f"{g} {dict(starts.dtypes)[g]}" for g in gcols)
-    prefix = f"{g_schema}, " if g_schema else ""
-    every = spark.createDataFrame(
-        [], f"{prefix}id string, ancestor_id string, distance int, chain array<string>, "
-            "parent string, kind string, _last boolean")
-    for r in rounds:
-        every = every.unionByName(r)
+        step = cut_lineage(_hop(frontier, edges, gcols))
+        every = every.unionByName(step)
+        frontier = _advance(step, gcols)
     pairs = _advance(every, gcols).select(*gcols, "id", "ancestor_id", "distance")
     tops = every.where(F.col("kind") == "top").select(
         *gcols, "id", F.col("ancestor_id").alias("top_id"), F.col("distance").alias("depth"),
@@ -150,6 +118,56 @@ def climb(starts: DataFrame, edges: DataFrame, max_depth: int = 256,
     return Walk(pairs=pairs, tops=tops, cycles=cycles, revisits=revisits)
 
 
+def shortest_pairs(edges: DataFrame) -> DataFrame:
+    """Every ``(id, ancestor_id, distance)`` reachable over ``edges``, at its smallest distance.
+
+    Each round joins the pairs found so far with themselves, which doubles the
+    length of the paths covered: a hierarchy of any depth d takes about log2(d)
+    rounds.  An id on a cycle is paired with itself at the length of its shortest cycle.
+    """
+    pairs = cut_lineage(edges.select(F.col("child").alias("id"), F.col("parent").alias("ancestor_id"),
+                                     F.lit(1).alias("distance")).distinct())
+    state = None
+    while True:
+        now = pairs.agg(F.count(F.lit(1)).alias("n"), F.sum("distance").alias("links")).first()
+        if now == state:
+            return pairs
+        state = now
+        on = pairs.select(F.col("id").alias("_via"), F.col("ancestor_id").alias("_up"), F.col("distance").alias("_more"))
+        longer = pairs.join(on, F.col("ancestor_id") == F.col("_via")).select(
+            "id", F.col("_up").alias("ancestor_id"), (F.col("distance") + F.col("_more")).alias("distance"))
+        pairs = cut_lineage(pairs.unionByName(longer).groupBy("id", "ancestor_id").agg(
+            F.min("distance").alias("distance")))
+
+
+def find_cycles(starts: DataFrame, edges: DataFrame, group: str) -> DataFrame:
+    """``(group, id, cycle_length)`` of starts that lie on a cycle of their group's links.
+
+    Links whose group is NULL are shared by all groups.  Each round goes one link up from
+    the pairs that were new in the round before, so each pair of a start and an ancestor
+    is followed once, at its smallest distance, however many paths join them.
+    """
+    shared = F.col(f"_{group}").isNull()
+    # An id without children can't lie on a cycle.
+    inner = edges.select(F.col("parent").alias("child")).distinct()
+    edges = cut_lineage(edges.join(inner, "child", "left_semi").select(
+        F.col(group).alias(f"_{group}"), "child", F.col("parent").alias("_next")))
+    starts = starts.join(inner.withColumnRenamed("child", "id"), "id", "left_semi")
+    new = cut_lineage(starts.select(group, "id", F.col("id").alias("at")).distinct())
+    seen, found, distance = new, None, 0
+    while not new.isEmpty():
+        distance += 1
+        step = cut_lineage(new.join(edges, (F.col("at") == F.col("child")) & (shared | (F.col(group) == F.col(f"_{group}"))))
+                           .select(group, "id", F.col("_next").alias("at")).distinct())
+        closed = step.where(F.col("id") == F.col("at")).select(group, "id", F.lit(distance).alias("cycle_length"))
+        found = closed if found is None else found.unionByName(closed)
+        new = cut_lineage(step.join(seen, [group, "id", "at"], "left_anti"))
+        seen = seen.unionByName(new)
+    if found is None:
+        return starts.select(group, "id", F.lit(0).alias("cycle_length"))
+    return found.groupBy(group, "id").agg(F.min("cycle_length").alias("cycle_length"))
+
+
 def split_leaves(ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Separate inner nodes (those with children) from leaves.
 
@@ -166,40 +184,31 @@ def split_leaves(ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def ancestor_closure(nodes: DataFrame, links: DataFrame, child: str = "id",
-                     parent: str = "is_part_of", max_depth: int = 256,
-                     small: bool = False) -> tuple[DataFrame, DataFrame]:
+                     parent: str = "is_part_of") -> tuple[DataFrame, DataFrame]:
     """Every ``(ancestor_id, id, distance)`` pair, including ``(id, id, 0)``.
 
     ``distance`` is the smallest number of links.  Returns the closure and the
     ``(id, cycle_length)`` rows of ids that lie on a cycle.
     """
     ids = nodes.select("id").distinct()
-    edges = edges_within(links, ids, child, parent)
-    if small:
-        # A small fixed graph: one cached walk over all nodes, no leaf split.
-        walk = climb(ids, edges, max_depth=max_depth, small=True)
-        up = walk.pairs.groupBy("ancestor_id", "id").agg(F.min("distance").alias("distance"))
-        closure = ids.select(F.col("id").alias("ancestor_id"), "id",
-                             F.lit(0).alias("distance")).unionByName(up)
-        return _cache(closure), walk.cycles
-    edges = cut_lineage(edges)
+    edges = cut_lineage(edges_within(links, ids, child, parent))
     inner, inner_edges, leaf_edges = split_leaves(ids, edges)
-    walk = climb(inner, inner_edges, max_depth=max_depth, small=small)
-    inner_up = walk.pairs.select("ancestor_id", "id", "distance")
+    pairs = shortest_pairs(inner_edges)
+    loops = pairs.where(F.col("id") == F.col("ancestor_id"))
+    inner_up = pairs.where(F.col("id") != F.col("ancestor_id")).select("ancestor_id", "id", "distance")
     inner_all = inner.select(F.col("id").alias("ancestor_id"), "id",
                              F.lit(0).alias("distance")).unionByName(inner_up)
     # A leaf reaches everything its parent reaches (including the parent), one link further.
     leaf_up = leaf_edges.join(inner_all.withColumnRenamed("id", "parent"), "parent").select(
         "ancestor_id", F.col("child").alias("id"), (F.col("distance") + 1).alias("distance"))
     self_pairs = ids.select(F.col("id").alias("ancestor_id"), "id", F.lit(0).alias("distance"))
-    up = inner_up.unionByName(leaf_up)
-    # Several parents for one id can reach an ancestor along paths of different
-    # lengths; keep the shortest.  With one parent per id every pair is unique.
-    multi_parent = not edges.groupBy("child").count().where("count > 1").isEmpty()
-    if multi_parent:
-        up = up.groupBy("ancestor_id", "id").agg(F.min("distance").alias("distance"))
+    # A leaf with several parents can reach an ancestor along paths of different
+    # lengths; keep the shortest.  With one parent per leaf every pair is unique.
+    if not leaf_edges.groupBy("child").count().where("count > 1").isEmpty():
+        leaf_up = leaf_up.groupBy("ancestor_id", "id").agg(F.min("distance").alias("distance"))
     # Materialized once: rollups read the closure several times.
-    return cut_lineage(self_pairs.unionByName(up)), walk.cycles
+    return (cut_lineage(self_pairs.unionByName(inner_up).unionByName(leaf_up)),
+            loops.select("id", F.col("distance").alias("cycle_length")))
 
 
 def cycle_members(nodes: DataFrame, links: DataFrame, child: str = "id",
@@ -210,11 +219,11 @@ def cycle_members(nodes: DataFrame, links: DataFrame, child: str = "id",
     """
     ids = nodes.select("id").distinct()
     edges = cut_lineage(edges_within(links, ids, child, parent))
-    inner, inner_edges, _ = split_leaves(ids, edges)
-    return climb(inner, inner_edges).cycles
+    pairs = shortest_pairs(split_leaves(ids, edges)[1])
+    return pairs.where(F.col("id") == F.col("ancestor_id")).select("id", F.col("distance").alias("cycle_length"))
 
 
-def chains(ids: DataFrame, edges: DataFrame, max_depth: int = 256) -> tuple[DataFrame, DataFrame]:
+def chains(ids: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Chain from each id up to its top, for edges with at most one parent per id.
 
     Returns ``(id, top_id, depth, chain)`` rows (``chain`` runs upward from the
@@ -223,7 +232,7 @@ def chains(ids: DataFrame, edges: DataFrame, max_depth: int = 256) -> tuple[Data
     """
     edges = cut_lineage(edges)
     inner, inner_edges, leaf_edges = split_leaves(ids, edges)
-    walk = climb(inner, inner_edges, max_depth=max_depth)
+    walk = climb(inner, inner_edges)
     parent_tops = walk.tops.withColumnRenamed("id", "parent")
     leaf_tops = leaf_edges.join(parent_tops, "parent").select(
         F.col("child").alias("id"), "top_id", (F.col("depth") + 1).alias("depth"),

@@ -1,6 +1,6 @@
 """Estimates: sketches for distinct counts and percentiles, and least-squares fits.
 
-Sketch aggregates (HyperLogLog++, Greenwald-Khanna) are partial aggregates that
+Sketch aggregates (HyperLogLog, Greenwald-Khanna) are partial aggregates that
 merge across tasks, so a hot group costs no more than any other.  Least-squares
 fits reduce the data to a handful of centred sums in Spark; only those sums
 reach the driver, where a 3x3 system is solved.
@@ -8,31 +8,36 @@ reach the driver, where a 3x3 system is solved.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ghgledger.sources.tables import Tables
 
-# Relative standard deviation for distinct-count sketches: 1% keeps every
-# estimate well inside a 5% relative error bound.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the buckets of a distinct-count sketch: the relative standard
+# error is about 0.6%, and counts up to a few thousand are practically exact.
+DISTINCT_LG_BUCKETS = 15
 # Percentile sketch accuracy: rank error at most n/10000, far inside 1% of n,
 # and exact for fewer than 100 values.
 PERCENTILE_ACCURACY = 10_000
 
 
+def _distinct(value: Column) -> Column:
+    sketch = F.hll_sketch_agg(value, DISTINCT_LG_BUCKETS)
+    return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+
+
 def approx_city_counts(locations: DataFrame) -> DataFrame:
     """Estimated distinct non-blank location codes per country."""
     loc = F.col("location")
     code = F.when(loc.isNotNull() & (loc != ""), loc)
     return locations.groupBy("country").agg(
-        F.approx_count_distinct(code, DISTINCT_RSD).cast("double").alias("est_locations"))
+        _distinct(code).alias("est_locations"))
 
 
 def approx_reporters(resolved_or_raw: DataFrame) -> DataFrame:
     """Estimated distinct reporting actors per (year, source)."""
     return resolved_or_raw.groupBy("year", "datasource_id").agg(
-        F.approx_count_distinct("actor_id", DISTINCT_RSD).cast("double").alias("est_actors"))
+        _distinct(F.col("actor_id")).alias("est_actors"))
 
 
 def emission_percentiles(totals: DataFrame) -> DataFrame:
@@ -155,7 +160,7 @@ def impute_missing_sectors(co2e: DataFrame, catalog: DataFrame, actors: DataFram
 # Jobs over the raw tables.
 
 def approx_city_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct location codes per country (1% standard error sketch)."""
+    """Estimated distinct location codes per country (0.6% standard error sketch)."""
     return approx_city_counts(Tables(spark, root).location_codes)
 
 

@@ -61,3 +61,20 @@ def test_percentiles_are_nearest_rank_for_small_years(spark):
     s = sorted(values)
     rank = lambda p: s[math.ceil(p * len(s)) - 1]
     assert (r.n_actors, r.p50, r.p90, r.p99) == (7, rank(0.5), rank(0.9), rank(0.99))
+
+
+def test_distinct_estimates_within_five_percent_of_every_group(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from ghgledger.plans.estimates import approx_city_counts, approx_reporters
+    for scale in ("sf0.001", "sf0.01", "sf0.1"):
+        rows = spark.read.parquet(os.path.join(data_dir, scale, "location_codes.parquet"))
+        exact = rows.groupBy("country").agg(F.count_distinct(F.nullif("location", F.lit(""))).alias("n"))
+        got = approx_city_counts(rows).join(exact, "country")
+        assert got.where("abs(est_locations - n) > 0.05 * n").count() == 0
+        facts = spark.read.parquet(os.path.join(data_dir, scale, "emission_facts.parquet"))
+        exact = facts.groupBy("year", F.col("datasource_id").alias("source")).agg(F.count_distinct("actor_id").alias("n"))
+        got = approx_reporters(facts).join(exact.withColumnRenamed("year", "y"), F.expr("year = y and datasource_id <=> source"))
+        assert got.count() == exact.count() and got.where("abs(est_actors - n) > 0.05 * n").count() == 0

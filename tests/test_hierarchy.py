@@ -4,7 +4,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ghgledger.operators.hierarchy import HierarchyCycleError, ancestor_closure, climb, edges_within
+from ghgledger.operators.hierarchy import (HierarchyCycleError, ancestor_closure, climb, edges_within,
+                                           find_cycles)
 from ghgledger.plans.hierarchy import actor_chains, parent_first_order
 
 
@@ -120,3 +121,24 @@ def test_grouped_walk_shares_null_group_edges(spark):
     walk = climb(starts, edges, group="g")
     assert {(r.g, r.id, r.cycle_length) for r in walk.cycles.collect()} == {(1, "a", 2)}
     assert edges_within is not None
+
+
+def test_deep_chain_and_many_paths(spark):
+    chain = spark.createDataFrame([(f"n{i}", f"n{i + 1}" if i < 300 else None) for i in range(301)],
+                                  "id string, is_part_of string")
+    closure, cycles = ancestor_closure(chain.select("id"), chain)
+    assert closure.count() == 301 * 302 // 2 and cycles.isEmpty()
+    assert closure.where("id = 'n0' and ancestor_id = 'n300'").first().distance == 300
+    # 14 levels of two ids, each part of both ids above: 2 ** 14 paths, 28 ancestors.
+    rows = [("s", f"a1{k}") for k in "xy"] + [(f"a{i}{k}", f"a{i + 1}{m}") for i in range(1, 14) for k in "xy" for m in "xy"]
+    web = spark.createDataFrame(rows + [("a14x", None), ("a14y", None)], "id string, is_part_of string")
+    closure, _ = ancestor_closure(web.select("id"), web)
+    assert closure.where("id = 's' and ancestor_id != 's'").count() == 28
+
+
+def test_cycles_within_groups(spark):
+    edges = spark.createDataFrame([(1, "a", "b"), (None, "b", "c"), (1, "c", "a"), (2, "c", "c"), (2, "a", "b")],
+                                  "g long, child string, parent string")
+    starts = spark.createDataFrame([(g, i) for g in (1, 2) for i in "abc"], "g long, id string")
+    found = {(r.g, r.id): r.cycle_length for r in find_cycles(starts, edges, "g").collect()}
+    assert found == {(1, "a"): 3, (1, "b"): 3, (1, "c"): 3, (2, "c"): 1}
