@@ -45,14 +45,15 @@ def descending_time(c: Column) -> Column:
 
 
 def latest_version(df: DataFrame, key: str = "id", time_col: str = "submitted_at",
-                   batch_col: str = "batch_id", value: str | None = None) -> DataFrame:
+                   batch_col: str = "batch_id") -> DataFrame:
     """Resolve re-delivered ids: the row with the latest time, then largest batch.
 
-    Identical copies collapse naturally.  Conflicting copies sent in the same
-    batch at the same time are settled deterministically: a non-NULL ``value``
-    wins, then the smallest value, then the other columns in ascending order.
+    Identical copies collapse naturally.  Of conflicting copies sent in the same
+    batch at the same time the smallest stays, compared column by column with
+    NULL last.
     """
     order = [nulls_last(F.col(time_col)), descending_time(F.col(time_col)), -F.col(batch_col)]
-    if value is not None:
-        order += [nulls_last(F.col(value)), F.col(value)]
+    for c in df.columns:
+        if c not in (key, time_col, batch_col):
+            order += [nulls_last(F.col(c)), F.col(c)]
     return keep_first(df, [key], order)

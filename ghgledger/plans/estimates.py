@@ -124,36 +124,34 @@ def impute_missing_sectors(co2e: DataFrame, catalog: DataFrame, actors: DataFram
     A sector's share of an actor's yearly leaf total is averaged over the years
     the actor reported it (``own_share``); sectors the actor never reported use
     the average share among actors with the same parent (``sibling_share``).  The
-    estimate fills the gap so that the sector would hold that share of the
-    completed total: reported total x share / (1 - share).
+    reported sectors stand for the sum of their own average shares, which gives the
+    completed total and with it every gap, however many there are.  Sinks (zero or
+    negative figures) have no share and take no part.
     """
     from ghgledger.plans.facts import leaf_sectors
 
-    leaves = co2e.join(leaf_sectors(catalog), "sector", "left_semi").select(
+    leaves = co2e.join(leaf_sectors(catalog), "sector", "left_semi").where("co2e_t > 0").select(
         "actor_id", "year", "sector", "co2e_t")
     yearly = leaves.groupBy("actor_id", "year").agg(F.sum("co2e_t").alias("total"))
-    shares = leaves.join(yearly, ["actor_id", "year"]).where(F.col("total") > 0).withColumn(
-        "share", F.col("co2e_t") / F.col("total"))
+    shares = leaves.join(yearly, ["actor_id", "year"]).withColumn("share", F.col("co2e_t") / F.col("total"))
     own = shares.groupBy("actor_id", "sector").agg(F.avg("share").alias("own_share"),
                                                    F.count(F.lit(1)).alias("own_years"))
-    parents = actors.select(F.col("id").alias("actor_id"), F.col("is_part_of").alias("parent")).where(
-        F.col("parent").isNotNull()).dropDuplicates(["actor_id"])
+    parents = (actors.select(F.col("id").alias("actor_id"), F.col("is_part_of").alias("parent"))
+               .where(F.col("parent").isNotNull()).join(yearly.select("actor_id").distinct(), "actor_id", "left_semi")
+               .dropDuplicates(["actor_id"]))
     sib = (shares.join(parents, "actor_id").groupBy("parent", "sector")
            .agg(F.avg("share").alias("sibling_share"), F.count(F.lit(1)).alias("sibling_years")))
-    sectors_of_actor = (own.select("actor_id", "sector")
-                        .unionByName(parents.join(sib.select("parent", "sector"), "parent")
-                                     .select("actor_id", "sector")).distinct())
-    cells = yearly.join(sectors_of_actor, "actor_id").join(
-        leaves.select("actor_id", "year", "sector"), ["actor_id", "year", "sector"], "left_anti")
-    cells = cells.join(own, ["actor_id", "sector"], "left").join(parents, "actor_id", "left").join(
-        sib, ["parent", "sector"], "left")
-    share = F.coalesce("own_share", "sibling_share")
-    method = F.when(F.col("own_share").isNotNull(), F.lit("own_share")).otherwise(F.lit("sibling_share"))
-    basis = F.coalesce("own_years", "sibling_years")
-    est = F.when((share > 0) & (share < 1), F.col("total") * share / (1 - share))
-    return cells.where(share.isNotNull()).select(
-        "actor_id", "year", "sector", est.alias("estimate"), share.alias("share"),
-        method.alias("method"), basis.cast("bigint").alias("basis_rows"))
+    sectors = (own.select("actor_id", "sector", F.col("own_share").alias("share"), F.lit("own_share").alias("method"),
+                          F.col("own_years").alias("basis_rows"))
+               .unionByName(parents.join(sib, "parent").join(own, ["actor_id", "sector"], "left_anti").select(
+                   "actor_id", "sector", F.col("sibling_share").alias("share"), F.lit("sibling_share").alias("method"),
+                   F.col("sibling_years").alias("basis_rows"))))
+    known = leaves.join(own, ["actor_id", "sector"]).groupBy("actor_id", "year").agg(
+        F.sum("co2e_t").alias("total"), F.sum("own_share").alias("known"))
+    gaps = known.join(sectors, "actor_id").join(leaves, ["actor_id", "year", "sector"], "left_anti")
+    return gaps.select("actor_id", "year", "sector",
+                       (F.col("total") * F.col("share") / F.col("known")).alias("estimate"), "share", "method",
+                       F.col("basis_rows").cast("bigint").alias("basis_rows"))
 
 
 # ---------------------------------------------------------------------------

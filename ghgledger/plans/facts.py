@@ -42,7 +42,7 @@ def source_rank(col: Column, ranking: Sequence[str]) -> Column:
 
 def resolve_ids(df: DataFrame, value: str | None = None) -> DataFrame:
     """Latest version of every id; rows whose ``value`` is NULL are then dropped."""
-    out = latest_version(df, value=value)
+    out = latest_version(df)
     return out.where(F.col(value).isNotNull()) if value else out
 
 
@@ -266,18 +266,56 @@ def gas_breakdown(preferred: DataFrame, factors: DataFrame, catalog: DataFrame)
                           F.when(whole != 0, F.col("co2e_t") / whole).alias("share"))
 
 
-def unexpected_sector_gases(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(sector, gas) pairs reported although the sector's gas list does not cover them."""
+def _sector_gases(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rows with a gas and a listed sector, with whether the sector's gas list covers the gas."""
     cat = bounded_broadcast(catalog.select(F.col("id").alias("sector"), "gases"))
-    rows = resolved.where(F.col("gas_id").isNotNull()).join(cat, "sector")
     g, gas = F.col("gases"), F.col("gas_id")
     fluorinated = gas.isin(*FLUORINATED_GASES) | gas.startswith(FLUORINATED_PREFIX)
     covered = ((F.size(g) == 0) | F.array_contains(g, "all") | F.array_contains(g, gas)
                | (F.array_contains(g, FLUORINATED_WORD) & fluorinated))
-    return rows.where(~covered).groupBy("sector", "gas_id").agg(
+    return resolved.where(gas.isNotNull()).join(cat, "sector").withColumn("covered", covered)
+
+
+def unexpected_sector_gases(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(sector, gas) pairs reported although the sector's gas list does not cover them."""
+    return _sector_gases(resolved, catalog).where("not covered").groupBy("sector", "gas_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("actor_id").alias("n_actors"))
 
 
+def sector_gas_coverage(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per sector: the reported gases that its gas list covers, those it does not, and their rows."""
+    rows = _sector_gases(resolved, catalog).groupBy("sector").agg(
+        F.array_sort(F.collect_set(F.when(F.col("covered"), F.col("gas_id")))).alias("covered_gases"),
+        F.array_sort(F.collect_set(F.when(~F.col("covered"), F.col("gas_id")))).alias("uncovered_gases"),
+        F.count_if("covered").alias("n_covered_rows"), F.count_if(~F.col("covered")).alias("n_uncovered_rows"))
+    none = F.array().cast("array<string>")
+    return catalog.select(F.col("id").alias("sector")).join(rows, "sector", "left").select(
+        "sector", *(F.coalesce(c, none).alias(c) for c in ("covered_gases", "uncovered_gases")),
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_covered_rows", "n_uncovered_rows")))
+
+
+#: Tonnes in each unit of mass.
+TONNES = {"t": 1.0, "kt": 1000.0, "Gg": 1000.0}
+
+
+def harmonize_emissions(resolved: DataFrame, gwp: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All figures in tonnes and CO2 equivalent, and the rows set aside for an unknown unit.
+
+    Figures reported in ``tCO2e`` have no mass of their own; masses without a known
+    warming potential have no equivalent.
+    """
+    factors = bounded_broadcast(gwp_factors(gwp).groupBy("gas_id").agg(F.min("gwp100").alias("gwp100")))
+    unit = F.trim("units")
+    scale = F.element_at(F.create_map(*(F.lit(x) for pair in TONNES.items() for x in pair)), unit)
+    known = F.coalesce(unit.isin(*TONNES, TOTAL_UNIT), F.lit(False))
+    mass = F.col("emissions") * scale
+    rows = resolved.where(known).join(factors, "gas_id", "left").select(
+        "id", "actor_id", "year", "sector", "gas_id", mass.alias("emissions_t"),
+        F.when(unit == TOTAL_UNIT, F.col("emissions")).otherwise(mass * F.col("gwp100")).alias("co2e_t"),
+        "datasource_id")
+    return rows, resolved.where(~known)
+
+
 def source_conflicts(resolved: DataFrame) -> DataFrame:
     """Figures for one (actor, year, sector, gas, unit) from two or more sources."""
     keys = ["actor_id", "year", "sector", "gas_id", "units"]
@@ -439,6 +477,24 @@ def unexpected_sector_gases_job(spark, root) -> DataFrame:
     return unexpected_sector_gases(resolved_emissions(t.emission_facts), catalog)
 
 
+def sector_gas_coverage_job(spark, root) -> DataFrame:
+    """Reported gases per sector that its category list covers or leaves out."""
+    t = _tables(spark, root)
+    catalog, _ = sector_catalog(t.emission_categories)
+    return sector_gas_coverage(resolved_emissions(t.emission_facts), catalog)
+
+
+def harmonize_emissions_job(spark, root) -> DataFrame:
+    """Write all figures in one common form, and beside them the rows set aside."""
+    from ghgledger.session import work_dir
+    t = _tables(spark, root)
+    rows, aside = harmonize_emissions(resolved_emissions(t.emission_facts), t.gwp_factors)
+    out = work_dir(spark, "harmonized-emissions")
+    rows.write.parquet(f"{out}/emissions")
+    aside.write.parquet(f"{out}/set_aside")
+    return spark.read.parquet(f"{out}/emissions")
+
+
 def source_conflicts_job(spark, root) -> DataFrame:
     """Figures that two or more sources report for the same key and unit, with their spread."""
     return source_conflicts(resolved_emissions(_tables(spark, root).emission_facts))

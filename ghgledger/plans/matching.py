@@ -6,7 +6,7 @@ name, or code), never by comparing all pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ghgledger.schemas import LOCATION_FIELDS
@@ -42,32 +42,41 @@ def same_name_pairs(cities: DataFrame) -> DataFrame:
                         F.col("a.key").alias("name")).distinct()
 
 
-def accent_folded(c) -> F.Column:
-    """Lower-case name with common Latin accents removed, for loose matching."""
-    src = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
-    dst = "aaaaaaceeeeiiiinoooooouuuuyy"
-    return F.translate(F.lower(F.trim(c)), src, dst)
+def folded(c) -> F.Column:
+    """Name compared without case, accents and surrounding spaces."""
+    return F.collate(F.trim(c), "UNICODE_CI_AI")
+
+
+def _places(actors: DataFrame) -> DataFrame:
+    """The country that holds each actor (none for countries themselves) and its folded name."""
+    within = F.when(F.col("type").isin("country", "territory"), F.lit("")).otherwise(
+        F.substring("is_part_of", 1, 2))
+    return actors.where(F.col("name").isNotNull() & within.isNotNull()).withColumns(
+        {"country": within, "key": folded(F.col("name"))})
 
 
 def match_submitted_actors(submissions: DataFrame, actors: DataFrame) -> DataFrame:
     """Submitted actors that denote a harmonized actor under another id.
 
-    A match needs the same parent and type and the same accent-folded name, and
-    a different id.  ``match`` tells whether names are equal exactly or only
-    after folding.  Rows are blocked on (parent, type, folded name), so the join
-    never compares unrelated places.
+    A match needs the same country, type and name apart from case and accents, and a
+    different id.  ``match`` tells whether names are equal exactly, ``same_parent`` whether
+    both lie under the same actor, and ``n_candidates`` how many actors a submission
+    matches: over 1, the name alone does not settle it.
     """
-    s = submissions.where(F.col("name").isNotNull()).select(
-        F.col("batch_id"), F.col("id").alias("submitted_id"), F.col("name").alias("submitted_name"),
-        "is_part_of", "type", accent_folded(F.col("name")).alias("key")).distinct()
-    a = actors.where(F.col("name").isNotNull()).select(
-        F.col("id").alias("actor_id"), F.col("name").alias("actor_name"), "is_part_of", "type",
-        accent_folded(F.col("name")).alias("key")).distinct()
-    j = s.join(a, ["is_part_of", "type", "key"]).where(F.col("submitted_id") != F.col("actor_id"))
-    return j.select("batch_id", "submitted_id", "submitted_name", "actor_id", "actor_name",
-                    "is_part_of", "type",
-                    F.when(F.col("submitted_name") == F.col("actor_name"), F.lit("exact_name"))
-                    .otherwise(F.lit("folded_name")).alias("match"))
+    s = _places(submissions).select(
+        "batch_id", F.col("id").alias("submitted_id"), F.col("name").alias("submitted_name"),
+        "is_part_of", "type", "country", "key").dropDuplicates(
+            ["batch_id", "submitted_id", "submitted_name", "is_part_of", "type"])
+    a = _places(actors).select(F.col("id").alias("actor_id"), F.col("name").alias("actor_name"),
+                               F.col("is_part_of").alias("_parent"), "type", "country", "key")
+    j = s.join(a, ["country", "type", "key"]).where(F.col("submitted_id") != F.col("actor_id"))
+    found = j.select("batch_id", "submitted_id", "submitted_name", "actor_id", "actor_name",
+                     "is_part_of", "type",
+                     F.when(F.col("submitted_name") == F.col("actor_name"), F.lit("exact_name"))
+                     .otherwise(F.lit("folded_name")).alias("match"),
+                     F.col("is_part_of").eqNullSafe(F.col("_parent")).alias("same_parent"))
+    each = Window.partitionBy("batch_id", "submitted_id", "submitted_name", "is_part_of")
+    return found.withColumn("n_candidates", F.count(F.lit(1)).over(each))
 
 
 # ---------------------------------------------------------------------------

@@ -170,8 +170,8 @@ FROM actor_submissions"""
 def latest_cte(table: str, name: str, tie: str) -> str:
     """Latest version per id of a fact table (identical rows once).
 
-    ``tie`` settles conflicting copies with the same time and batch: a non-NULL
-    value first, then the smallest value, then the other columns ascending.
+    ``tie`` settles conflicting copies with the same time and batch: the smallest
+    row, column by column, with NULL last.
     """
     return f"""{name} AS (
   SELECT * EXCLUDE (rn) FROM (
@@ -181,18 +181,14 @@ def latest_cte(table: str, name: str, tie: str) -> str:
   WHERE rn = 1)"""
 
 
-def _nulls_first(*cols: str) -> str:
-    return ", ".join(f"{c} ASC NULLS FIRST" for c in cols)
+def _nulls_last(*cols: str) -> str:
+    return ", ".join(f"{c} ASC NULLS LAST" for c in cols)
 
 
-EMISSION_TIE = "emissions ASC NULLS LAST, " + _nulls_first(
-    "actor_id", "year", "sector", "gas_id", "units", "datasource_id")
-TOTAL_TIE = "emissions ASC NULLS LAST, " + _nulls_first("actor_id", "year", "units",
-                                                         "datasource_id")
-INDICATOR_TIE = "value ASC NULLS LAST, " + _nulls_first("indicator", "year", "actor_id",
-                                                        "datasource_id")
-TARGET_TIE = _nulls_first("actor_id", "target_type", "target_value", "baseline_year",
-                          "target_year")
+EMISSION_TIE = _nulls_last("actor_id", "year", "sector", "gas_id", "emissions", "units", "datasource_id")
+TOTAL_TIE = _nulls_last("actor_id", "year", "emissions", "units", "datasource_id")
+INDICATOR_TIE = _nulls_last("indicator", "year", "actor_id", "value", "datasource_id")
+TARGET_TIE = _nulls_last("actor_id", "target_type", "target_value", "baseline_year", "target_year")
 
 
 RESOLVED_CTE = f"""{latest_cte('emission_facts', 'ef_latest', EMISSION_TIE)},

@@ -81,13 +81,12 @@ def append_emissions(stream: DataFrame, refs: dict[str, DataFrame], store: str,
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = normalize_nulls(batch.select(*EMISSION_COLUMNS)).distinct().cache()
         flagged = _flag_invalid(rows, refs).cache()
-        invalid = flagged.where("_bad").drop("_bad")
-        valid = flagged.where(~F.col("_bad")).drop("_bad")
+        valid = flagged.where(F.size("_found") == 0)
         first = keep_first(valid, ["id"], _first_valid_order())
         _write_epoch(first.select(*EMISSION_COLUMNS), f"{store}/emissions", epoch)
-        found = emission_violations(invalid, refs)
-        _write_epoch(invalid.join(found.drop("table"), ["id", "batch_id"]),
-                     f"{store}/quarantine", epoch)
+        # Each row carries its own violations, so rows that share an id stay apart.
+        invalid = flagged.withColumn("_v", F.explode("_found")).select(*EMISSION_COLUMNS, "_v.*")
+        _write_epoch(invalid, f"{store}/quarantine", epoch)
         flagged.unpersist()
         rows.unpersist()
 
@@ -95,16 +94,18 @@ def append_emissions(stream: DataFrame, refs: dict[str, DataFrame], store: str,
 
 
 def _flag_invalid(rows: DataFrame, refs: dict[str, DataFrame]) -> DataFrame:
-    """Rows with ``_bad`` set when a required field is NULL or a reference is unknown."""
-    cond = F.lit(False)
-    for c in REQUIRED_COLUMNS["emission_facts"]:
-        cond = cond | F.col(c).isNull()
+    """Rows with ``_found``: their violations as (rule, column, value), empty for valid rows."""
+    entry = lambda rule, c, value: F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column"),
+                                            value.cast("string").alias("value"))
+    found = [F.when(F.col(c).isNull(), entry("required", c, F.lit(None)))
+             for c in REQUIRED_COLUMNS["emission_facts"]]
     flagged = rows
     for col in ("actor_id", "datasource_id", "sector", "gas_id"):
-        known = refs[col].select(F.col("id").alias(f"_k_{col}"), F.lit(True).alias(f"_ok_{col}"))
+        known = refs[col].select(F.col("id").alias(f"_k_{col}"), F.lit(True).alias(f"_ok_{col}")).distinct()
         flagged = flagged.join(known, flagged[col] == known[f"_k_{col}"], "left")
-        cond = cond | (F.col(col).isNotNull() & F.col(f"_ok_{col}").isNull())
-    return flagged.select(*EMISSION_COLUMNS, cond.alias("_bad"))
+        found.append(F.when(F.col(col).isNotNull() & F.col(f"_ok_{col}").isNull(),
+                            entry("foreign_key", col, F.col(col))))
+    return flagged.select(*EMISSION_COLUMNS, F.array_compact(F.array(*found)).alias("_found"))
 
 
 def stored_emissions(spark: SparkSession, store: str) -> DataFrame:
