@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ghgledger.functions.columns import normalize_nulls
-from ghgledger.operators.dedupe import descending_time, keep_first, nulls_last
+from ghgledger.operators.dedupe import keep_first, nulls_last
 from ghgledger.operators.violations import (
     VIOLATION_COLUMNS,
     missing_reference_violations,
@@ -150,10 +150,6 @@ def stored_cities(spark: SparkSession, store: str) -> DataFrame:
 INDICATOR_KEY = ["actor_id", "year", "indicator", "datasource_id"]
 
 
-def _latest_order() -> list:
-    return [descending_time(F.col("submitted_at")), -F.col("batch_id"), F.desc_nulls_last("id")]
-
-
 def latest_indicators_stream(stream: DataFrame, store: str, checkpoint: str) -> None:
     """Keep the newest value per (actor, year, indicator, source); late older rows lose."""
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -202,12 +198,12 @@ def _version_deltas(key, batches, state):
 
     def key(v):
         # Smallest key wins: newest time, largest batch; then, for copies sent
-        # together, a value, the smallest value, then the other fields ascending
-        # with missing first (the same rule as the batch resolution).
-        def text(x):
-            return (x is not None, x or "")
-        return (-v[0], -v[1], v[2] is None, v[2] or 0.0, text(v[6]),
-                (v[4] is not None, v[4] or 0), text(v[7]), text(v[8]), text(v[5]), text(v[3]))
+        # together, the smallest row column by column, with missing last (the same
+        # rule as the batch resolution).
+        def last(x, empty=""):
+            return (x is None, empty if x is None else x)
+        return (-v[0], -v[1], last(v[6]), last(v[4], 0), last(v[7]), last(v[8]), last(v[2], 0.0),
+                last(v[5]), last(v[3]))
 
     def value(x):
         return None if pd.isna(x) else x
