@@ -40,6 +40,26 @@ def kaya_factors(totals: DataFrame, wide: DataFrame) -> DataFrame:
         safe_ratio("emissions", "energy").alias("emissions_per_energy"))
 
 
+def kaya_change_drivers(factors: DataFrame) -> DataFrame:
+    """Each change in an actor's emissions, split into the effects of the four factors.
+
+    Compares a year with the actor's previous one for which all factors are positive.  A
+    factor's effect is the logarithmic mean of both emissions times the factor's log
+    change, so the four effects add up to the whole change without a remainder.
+    """
+    names = ["population", "gdp_per_capita", "energy_per_gdp", "emissions_per_energy"]
+    usable = factors.where(" AND ".join(f"{c} > 0" for c in ["emissions", *names]))
+    w = Window.partitionBy("actor_id").orderBy("year")
+    pairs = usable.select("*", F.lag(F.struct("year", "emissions", *names)).over(w).alias("prev")).where(
+        F.col("prev").isNotNull())
+    change = F.col("emissions") - F.col("prev.emissions")
+    mean = F.when(change == 0, F.col("emissions")).otherwise(change / F.log1p(change / F.col("prev.emissions")))
+    effects = {"population": "population_effect", "gdp_per_capita": "wealth_effect",
+               "energy_per_gdp": "energy_effect", "emissions_per_energy": "carbon_effect"}
+    return pairs.select("actor_id", "year", F.col("prev.year").alias("prev_year"), change.alias("change"),
+                        *[(mean * F.log(F.col(c) / F.col(f"prev.{c}"))).alias(name) for c, name in effects.items()])
+
+
 def emission_trend(totals: DataFrame) -> DataFrame:
     """Change from each actor's previous reported year."""
     w = Window.partitionBy("actor_id").orderBy("year")
@@ -208,6 +228,11 @@ def kaya_factors_job(spark, root) -> DataFrame:
     return kaya_factors(totals, _wide(t))
 
 
+def kaya_change_drivers_job(spark, root) -> DataFrame:
+    """Changes in emissions explained by population, wealth, energy and carbon intensity."""
+    return kaya_change_drivers(kaya_factors_job(spark, root))
+
+
 def emission_trend_job(spark, root) -> DataFrame:
     """Change in each actor's reported emissions since its previous reported year."""
     _, totals = _inputs(spark, root)
