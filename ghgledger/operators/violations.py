@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VIOLATION_COLUMNS = ("table", "id", "batch_id", "rule", "column", "value")
@@ -49,10 +49,34 @@ def missing_reference_violations(df: DataFrame, table: str, column: str, targets
     return _rows(bad, table, rule, column, F.col(column))
 
 
-def type_violations(df: DataFrame, table: str, column: str, parsed) -> DataFrame:
-    """Non-NULL text for which ``parsed`` (a parse expression) gives NULL."""
-    bad = df.where(F.col(column).isNotNull() & parsed.isNull())
-    return _rows(bad, table, "type", column, F.col(column))
+def flag_rows(df: DataFrame, required: Sequence[str] = (), allowed: dict[str, Sequence[str]] | None = None,
+              parsed: dict[str, Column] | None = None,
+              references: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Add ``_found`` to every row: its own violations as (rule, column, value).
+
+    All rules are checked in one pass.  ``references`` maps a column to the ``id`` values
+    it may hold; each costs one lookup join, which keeps every row once.
+    """
+    entry = lambda rule, c, value: F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column"),
+                                            value.cast("string").alias("value"))
+    found = [F.when(F.col(c).isNull(), entry("required", c, F.lit(None))) for c in required]
+    for c, values in (allowed or {}).items():
+        found.append(F.when(~F.col(c).isin(*values), entry("enum", c, F.col(c))))
+    for c, number in (parsed or {}).items():
+        found.append(F.when(F.col(c).isNotNull() & number.isNull(), entry("type", c, F.col(c))))
+    flagged = df
+    for c, ids in (references or {}).items():
+        known = ids.select(F.col("id").alias(f"_k_{c}"), F.lit(True).alias(f"_ok_{c}")).distinct()
+        flagged = flagged.join(known, F.col(c) == F.col(f"_k_{c}"), "left")
+        found.append(F.when(F.col(c).isNotNull() & F.col(f"_ok_{c}").isNull(), entry("foreign_key", c, F.col(c))))
+    none = F.array().cast("array<struct<rule:string,column:string,value:string>>")
+    return flagged.select(*df.columns, (F.array_compact(F.array(*found)) if found else none).alias("_found"))
+
+
+def listed_violations(flagged: DataFrame, table: str) -> DataFrame:
+    """The violations found by :func:`flag_rows`, one row each."""
+    each = flagged.select("id", F.col("batch_id").cast("bigint").alias("batch_id"), F.explode("_found").alias("_v"))
+    return each.select(F.lit(table).alias("table"), "id", "batch_id", "_v.*")
 
 
 def union_violations(spark, parts: Sequence[DataFrame]) -> DataFrame:

@@ -116,6 +116,21 @@ def known_parent_ids(countries: DataFrame, subdivisions: DataFrame) -> DataFrame
     return countries.select("id").union(subdivisions.select("id")).distinct()
 
 
+def choose_locations(locations: DataFrame, known_ids: DataFrame, keys: list[str]) -> DataFrame:
+    """Of the location rows with a code and a known parent, the first in file order per ``keys``."""
+    keyed = location_keys(locations).where(F.col("id").isNotNull())
+    kept = keyed.join(known_ids.select(F.col("id").alias("is_part_of")), "is_part_of", "left_semi")
+    return keep_first(kept.select("id", "file_part", "line_no", "name_ascii", "is_part_of"),
+                      keys, [F.col("line_no")])
+
+
+def city_actors(chosen: DataFrame, extra: list[str]) -> DataFrame:
+    """Chosen location rows as city actors, with ``extra`` columns carried along."""
+    return chosen.select("id", F.col("name_ascii").alias("name"), "is_part_of",
+                         F.lit("city").alias("type"), null_text().alias("sovereign_code"),
+                         F.lit(LOCATION_SOURCE).alias("datasource_id"), *extra)
+
+
 def harmonize_cities(locations: DataFrame, known_ids: DataFrame, per_file: bool = False) -> DataFrame:
     """One city actor per location whose parent is a known actor.
 
@@ -123,16 +138,8 @@ def harmonize_cities(locations: DataFrame, known_ids: DataFrame, per_file: bool
     subdivision to the country.  Among kept rows the smallest file position wins,
     across all parts by default or within each part when ``per_file``.
     """
-    keyed = location_keys(locations).where(F.col("id").isNotNull())
-    kept = keyed.join(known_ids.select(F.col("id").alias("is_part_of")), "is_part_of", "left_semi")
-    keys = ["id", "file_part"] if per_file else ["id"]
-    first = keep_first(kept.select("id", "file_part", "line_no", "name_ascii", "is_part_of"),
-                       keys, [F.col("line_no")])
-    out = first.select("id", F.col("name_ascii").alias("name"), "is_part_of",
-                       F.lit("city").alias("type"), null_text().alias("sovereign_code"),
-                       F.lit(LOCATION_SOURCE).alias("datasource_id"),
-                       *(["file_part"] if per_file else []))
-    return out
+    extra = ["file_part"] if per_file else []
+    return city_actors(choose_locations(locations, known_ids, ["id", *extra]), extra)
 
 
 def restrict_to_countries(locations: DataFrame, countries: DataFrame) -> DataFrame:
@@ -251,8 +258,12 @@ def actor_violations(actors: DataFrame, cycle_ids: DataFrame) -> DataFrame:
 
 
 def provenance_rows(sources: DataFrame, ids: list[str]) -> DataFrame:
-    """Rows of the source registry for the given source ids."""
-    return sources.where(F.col("id").isin(*ids))
+    """Rows of the source registry for the given source ids; a missing one is an error."""
+    rows = sources.where(F.col("id").isin(*ids))
+    missing = set(ids) - {r.id for r in rows.select("id").collect()}
+    if missing:
+        raise ValueError(f"no provenance row for {sorted(missing)}")
+    return rows
 
 
 def _export(spark: SparkSession, name: str, actors: DataFrame, sources: DataFrame,
@@ -346,23 +357,54 @@ def require_fields_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def location_rejects_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every location row the city harmonization drops, with the reason."""
+    """Write every location row the city harmonization drops, with the reason, beside the cities."""
+    from ghgledger.session import cut_lineage, work_dir
+
     t = Tables(spark, root)
-    known = known_parent_ids(countries_of(t), subdivisions_of(t))
-    return location_rejects(t.location_codes, known)
+    known = cut_lineage(known_parent_ids(countries_of(t), subdivisions_of(t)))
+    out = work_dir(spark, "location-rejects")
+    harmonize_cities(t.location_codes, known).write.parquet(f"{out}/actor")
+    location_rejects(t.location_codes, known).write.parquet(f"{out}/rejects")
+    return spark.read.parquet(f"{out}/rejects")
+
+
+def _validate_and_export(spark: SparkSession, actors: DataFrame, sources: DataFrame) -> None:
+    from ghgledger.operators.hierarchy import cycle_members
+
+    cycles = cycle_members(actors.select("id"), actors.select("id", "is_part_of"))
+    _export(spark, "actors", actors, sources, [COUNTRY_SOURCE, SUBDIVISION_SOURCE, LOCATION_SOURCE],
+            violations=actor_violations(actors, cycles))
 
 
 def harmonize_all_actors_job(spark: SparkSession, root: str) -> DataFrame:
     """The whole hierarchy; validated, written only when clean, violations reported."""
-    from ghgledger.operators.hierarchy import cycle_members
     from ghgledger.session import cut_lineage
 
     t = Tables(spark, root)
     actors = cut_lineage(all_actors_of(t))
-    cycles = cycle_members(actors.select("id"), actors.select("id", "is_part_of"))
-    _export(spark, "actors", actors, t.data_sources,
-            [COUNTRY_SOURCE, SUBDIVISION_SOURCE, LOCATION_SOURCE],
-            violations=actor_violations(actors, cycles))
+    _validate_and_export(spark, actors, t.data_sources)
+    return actors
+
+
+def harmonize_published_lists(spark: SparkSession, countries: str, status: str, subdivisions: str,
+                              locations: list[str], sources: DataFrame) -> DataFrame:
+    """The whole hierarchy from the published files, validated and exported like the tables' one.
+
+    ``countries``, ``status`` and ``subdivisions`` are headered CSV files, ``locations`` the
+    headerless Latin-1 files in their order.  A line's place in its file decides between
+    repeated codes, a lower location file before a higher one.  ``sources`` holds the
+    provenance row of each list.
+    """
+    from ghgledger.session import cut_lineage
+    from ghgledger.sources.files import read_code_list, read_location_parts
+
+    listed = harmonize_countries(read_code_list(spark, countries), read_code_list(spark, status))
+    parts = harmonize_subdivisions(read_code_list(spark, subdivisions, line_numbers=True))
+    places = read_location_parts(spark, locations).withColumn(
+        "line_no", F.shiftleft(F.col("file_part").cast("long"), 40) + F.col("line_in_part"))
+    cities = harmonize_cities(places, known_parent_ids(listed, parts))
+    actors = cut_lineage(root_actor(spark).unionByName(listed).unionByName(parts).unionByName(cities))
+    _validate_and_export(spark, actors, sources)
     return actors
 
 

@@ -109,3 +109,17 @@ FACT_TABLES = ("emission_facts", "total_facts", "target_facts", "indicator_value
 # Load order of the submitted tables (actors first, pledges last).
 LOAD_ORDER = ("actor_submissions", "emission_facts", "total_facts", "indicator_values",
               "target_facts")
+
+# Layout of the submitted tables; numbers of pledges arrive as text.
+SUBMITTED_SCHEMAS = {
+    "actor_submissions": "id string, name string, is_part_of string, type string, sovereign_code string, "
+                         "datasource_id string, batch_id bigint",
+    "emission_facts": "id string, actor_id string, year int, sector string, gas_id string, emissions double, "
+                      "units string, datasource_id string, batch_id bigint, submitted_at timestamp",
+    "total_facts": "id string, actor_id string, year int, emissions double, units string, datasource_id string, "
+                   "batch_id bigint, submitted_at timestamp",
+    "indicator_values": "id string, indicator string, year int, actor_id string, value double, "
+                        "datasource_id string, batch_id bigint, submitted_at timestamp",
+    "target_facts": "id string, actor_id string, target_type string, target_value string, baseline_year string, "
+                    "target_year string, url string, datasource_id string, batch_id bigint, submitted_at timestamp",
+}

@@ -95,9 +95,15 @@ def read_table_csv(spark: SparkSession, path: str, schema: T.StructType,
     return conform(read_csv_strings(spark, path, keep_empty), schema)
 
 
-def read_code_list(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered code list as text; ``NA`` stays a code, blanks become NULL."""
-    return read_csv_strings(spark, path)
+def read_code_list(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:
+    """Read a headered code list as text; ``NA`` stays a code, blanks become NULL.
+
+    A ``#`` before the first column name is dropped.  ``line_numbers`` adds ``line_no``,
+    the place of each row in the file.
+    """
+    rows = read_csv_strings(spark, path)
+    columns = [c.removeprefix("#") for c in rows.columns]
+    return (number_lines(rows, "line_no") if line_numbers else rows).toDF(*columns, *["line_no"] * line_numbers)
 
 
 def scan_sources(spark: SparkSession, root: str, source_names: Sequence[str], table: str,
@@ -113,7 +119,9 @@ def scan_sources(spark: SparkSession, root: str, source_names: Sequence[str], ta
         path = f"{root.rstrip('/')}/{name}/{table}.csv"
         try:
             part = read_table_csv(spark, path, schema)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             continue
         part = part.withColumns({"source": F.lit(name), "rank": F.lit(rank)})
         out = part if out is None else out.unionByName(part)

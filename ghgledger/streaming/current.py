@@ -1,0 +1,74 @@
+"""Stored tables that streams keep up to date, one row per key.
+
+A table is split into parts by a hash of its key.  An update reads and rewrites only the
+parts its rows fall into, in a new folder, and then records which folder holds each part.
+Readers go by the newest record, so an update that stopped midway is never seen and a
+repeated one changes nothing.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_RECORD = "epoch bigint, part int, run string"
+
+
+@dataclass
+class CurrentTable:
+    """A table under ``path`` with one row per ``keys``; ``parts`` should keep a part within one task."""
+
+    path: str
+    keys: Sequence[str]
+    parts: int = 32
+
+    def create(self, spark: SparkSession) -> None:
+        """Make the table readable before its first update."""
+        spark.createDataFrame([], _RECORD).write.mode("append").parquet(f"{self.path}/versions")
+
+    def _folders(self, spark: SparkSession, before: int | None = None) -> dict[int, str]:
+        """The folder of each part, as of the updates before an epoch."""
+        records = spark.read.schema(_RECORD).parquet(f"{self.path}/versions")
+        if before is not None:
+            records = records.where(F.col("epoch") < before)
+        newest = records.groupBy("part").agg(F.max(F.struct("epoch", "run")).alias("v"))
+        return {r.part: f"{self.path}/rows/run={r.v.run}/part={r.part}" for r in newest.collect()}
+
+    def _rows(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        return spark.read.option("basePath", f"{self.path}/rows").parquet(*folders).drop("run")
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The current rows; ``schema`` is used while there are none."""
+        folders = self._folders(spark)
+        if not folders:
+            return spark.createDataFrame([], schema)
+        return self._rows(spark, list(folders.values())).drop("part")
+
+    def upsert(self, rows: DataFrame, epoch: int, choose: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        """Merge rows into the table: of each key, the row that ``choose`` prefers stays.
+
+        Returns the whole content of the parts touched, with ``part``, or None without rows.
+        """
+        spark = rows.sparkSession
+        rows = choose(rows).withColumn("part", F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int")).persist()
+        touched = [r.part for r in rows.select("part").distinct().collect()]
+        if not touched:
+            rows.unpersist()
+            return None
+        before = self._folders(spark, epoch)
+        old = [before[p] for p in touched if p in before]
+        merged = rows.unionByName(self._rows(spark, old)) if old else rows
+        run = f"r{uuid.uuid4().hex}"
+        folder = f"{self.path}/rows/run={run}"
+        # The part follows from the key, so choosing by key within each part keeps it.
+        chosen = choose(merged.drop("part")).withColumn(
+            "part", F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int"))
+        chosen.repartition("part").write.partitionBy("part").parquet(folder)
+        spark.createDataFrame([(epoch, p, run) for p in touched], _RECORD).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/versions")
+        rows.unpersist()
+        return self._rows(spark, [f"{folder}/part={p}" for p in touched])

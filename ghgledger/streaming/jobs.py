@@ -1,16 +1,14 @@
 """Incremental jobs over delivery streams.
 
-Every job reads a stream of rows (for example new Parquet files landing in a
-folder), processes each micro-batch with ``foreachBatch`` and writes that
-batch's output under ``epoch=<n>`` with overwrite semantics.  Spark's streaming
-checkpoint records which input belongs to which epoch, so after a crash the
-same epoch is replayed with the same rows and simply replaces its own output:
-nothing is lost or written twice.
-
-The stored result is the resolution of all epochs' outputs (first valid version
-per id, latest value per key, current version per id).  Those resolutions are
-order-independent (a min or max over an explicit order), so the result does
-not depend on how the stream was split into micro-batches or on late rows.
+Every job reads a stream of rows (for example new Parquet files landing in a folder)
+and processes each micro-batch with ``foreachBatch``.  Results with one row per key are
+upserted into a :class:`~ghgledger.streaming.current.CurrentTable`; reports are written
+under ``epoch=<n>``.  Spark's streaming checkpoint records which input belongs to which
+epoch, so after a crash the same epoch is replayed with the same rows and has the same
+effect: nothing is lost or written twice.
+
+Which row of a key stays is a min or max over an explicit order, so the result depends
+neither on how the stream was split into micro-batches nor on late rows.
 """
 
 from __future__ import annotations
@@ -22,16 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ghgledger.functions.columns import normalize_nulls
-from ghgledger.operators.dedupe import keep_first, nulls_last
-from ghgledger.operators.violations import (
-    VIOLATION_COLUMNS,
-    missing_reference_violations,
-    required_violations,
-)
-from ghgledger.schemas import REQUIRED_COLUMNS
+from ghgledger.operators.dedupe import keep_first, latest_version, nulls_last
+from ghgledger.operators.sizing import bounded_broadcast
+from ghgledger.operators.violations import VIOLATION_COLUMNS, VIOLATION_SCHEMA, flag_rows, listed_violations
+from ghgledger.plans.actors import all_actors_of, choose_locations, city_actors
+from ghgledger.schemas import ACTOR_COLUMNS, REQUIRED_COLUMNS
+from ghgledger.session import cut_lineage
+from ghgledger.streaming.current import CurrentTable
 
 EMISSION_COLUMNS = ["id", "actor_id", "year", "sector", "gas_id", "emissions", "units",
                     "datasource_id", "batch_id", "submitted_at"]
+EMISSION_SCHEMA = ("id string, actor_id string, year int, sector string, gas_id string, emissions double, "
+                   "units string, datasource_id string, batch_id bigint, submitted_at timestamp")
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -49,240 +49,143 @@ def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
 
 
 def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All epochs' rows; none before the first epoch."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------------------
 # Emission rows: validation, first valid version per id, quarantine.
 
-def emission_violations(rows: DataFrame, refs: dict[str, DataFrame]) -> DataFrame:
-    """Required-field and reference violations of emission rows (after null tokens)."""
-    parts = [required_violations(rows, "emission_facts", REQUIRED_COLUMNS["emission_facts"])]
-    for col, key in (("actor_id", "actor_id"), ("datasource_id", "datasource_id"),
-                     ("sector", "sector"), ("gas_id", "gas_id")):
-        parts.append(missing_reference_violations(rows, "emission_facts", col, refs[key]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*VIOLATION_COLUMNS)
+def _emissions(store: str) -> CurrentTable:
+    return CurrentTable(f"{store}/emissions", ["id"])
 
 
-def _first_valid_order() -> list:
-    return [F.col("submitted_at"), F.col("batch_id"), nulls_last(F.col("emissions")),
-            F.col("emissions")]
+def _first_valid(rows: DataFrame) -> DataFrame:
+    return keep_first(rows.select(*EMISSION_COLUMNS), ["id"], [
+        F.col("submitted_at"), F.col("batch_id"), nulls_last(F.col("emissions")), F.col("emissions")])
 
 
 def append_emissions(stream: DataFrame, refs: dict[str, DataFrame], store: str,
                      checkpoint: str) -> None:
-    """Append valid emission rows, quarantining invalid rows with their violations."""
+    """Store the first valid version of each id; quarantine invalid rows with their violations."""
+    table = _emissions(store)
+    table.create(stream.sparkSession)
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = normalize_nulls(batch.select(*EMISSION_COLUMNS)).distinct().cache()
-        flagged = _flag_invalid(rows, refs).cache()
-        valid = flagged.where(F.size("_found") == 0)
-        first = keep_first(valid, ["id"], _first_valid_order())
-        _write_epoch(first.select(*EMISSION_COLUMNS), f"{store}/emissions", epoch)
+        rows = normalize_nulls(batch.select(*EMISSION_COLUMNS)).distinct()
+        flagged = flag_rows(rows, REQUIRED_COLUMNS["emission_facts"], references=refs).persist()
+        table.upsert(flagged.where(F.size("_found") == 0), epoch, _first_valid)
         # Each row carries its own violations, so rows that share an id stay apart.
         invalid = flagged.withColumn("_v", F.explode("_found")).select(*EMISSION_COLUMNS, "_v.*")
         _write_epoch(invalid, f"{store}/quarantine", epoch)
         flagged.unpersist()
-        rows.unpersist()
 
     run_stream(stream, handle, checkpoint)
 
 
-def _flag_invalid(rows: DataFrame, refs: dict[str, DataFrame]) -> DataFrame:
-    """Rows with ``_found``: their violations as (rule, column, value), empty for valid rows."""
-    entry = lambda rule, c, value: F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column"),
-                                            value.cast("string").alias("value"))
-    found = [F.when(F.col(c).isNull(), entry("required", c, F.lit(None)))
-             for c in REQUIRED_COLUMNS["emission_facts"]]
-    flagged = rows
-    for col in ("actor_id", "datasource_id", "sector", "gas_id"):
-        known = refs[col].select(F.col("id").alias(f"_k_{col}"), F.lit(True).alias(f"_ok_{col}")).distinct()
-        flagged = flagged.join(known, flagged[col] == known[f"_k_{col}"], "left")
-        found.append(F.when(F.col(col).isNotNull() & F.col(f"_ok_{col}").isNull(),
-                            entry("foreign_key", col, F.col(col))))
-    return flagged.select(*EMISSION_COLUMNS, F.array_compact(F.array(*found)).alias("_found"))
-
-
 def stored_emissions(spark: SparkSession, store: str) -> DataFrame:
-    """The stored table: per id, its first valid version over all epochs."""
-    log = _read_log(spark, f"{store}/emissions",
-                    "id string, actor_id string, year int, sector string, gas_id string, "
-                    "emissions double, units string, datasource_id string, batch_id bigint, "
-                    "submitted_at timestamp")
-    return keep_first(log.select(*EMISSION_COLUMNS), ["id"], _first_valid_order()).select(
-        *EMISSION_COLUMNS)
+    """The stored table: one row per id, its first valid version."""
+    return _emissions(store).read(spark, EMISSION_SCHEMA).select(*EMISSION_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
 # Cities from a stream of location rows.
 
+def _cities(store: str) -> CurrentTable:
+    return CurrentTable(f"{store}/actor", ["id"])
+
+
 def harmonize_cities_stream(stream: DataFrame, known_ids: DataFrame, store: str,
                             checkpoint: str) -> None:
-    """Keep, per city id, the kept location row with the smallest file position."""
-    from ghgledger.plans.actors import harmonize_cities
+    """Upsert city actors; of each id the kept location row with the smallest file position stays."""
+    table = _cities(store)
+    table.create(stream.sparkSession)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _write_epoch(harmonize_cities(batch, known_ids).join(
-            batch.select(F.concat("country", "location").alias("id"), "line_no"), "id")
-            .groupBy(*[c for c in ("id", "name", "is_part_of", "type", "sovereign_code",
-                                   "datasource_id")]).agg(F.min("line_no").alias("line_no")),
-            f"{store}/cities", epoch)
+        chosen = choose_locations(batch, known_ids, ["id"])
+        rows = city_actors(chosen, ["line_no"])
+        table.upsert(rows, epoch, lambda r: keep_first(r, ["id"], [F.col("line_no")]))
 
     run_stream(stream, handle, checkpoint)
 
 
 def stored_cities(spark: SparkSession, store: str) -> DataFrame:
-    log = _read_log(spark, f"{store}/cities",
-                    "id string, name string, is_part_of string, type string, "
-                    "sovereign_code string, datasource_id string, line_no bigint")
-    return keep_first(log.drop("epoch") if "epoch" in log.columns else log, ["id"],
-                      [F.col("line_no")]).drop("line_no")
+    return _cities(store).read(spark, ", ".join(f"{c} string" for c in ACTOR_COLUMNS)).select(*ACTOR_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
 # Latest indicator values.
 
 INDICATOR_KEY = ["actor_id", "year", "indicator", "datasource_id"]
+INDICATOR_SCHEMA = ("actor_id string, year int, indicator string, datasource_id string, id string, "
+                    "value double, submitted_at timestamp, batch_id bigint")
 
 
-def latest_indicators_stream(stream: DataFrame, store: str, checkpoint: str) -> None:
-    """Keep the newest value per (actor, year, indicator, source); late older rows lose."""
-    def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.where(F.col("value").isNotNull()).select(
-            *INDICATOR_KEY, "id", "value", "submitted_at", "batch_id")
-        _write_epoch(_latest(rows), f"{store}/indicators", epoch)
-
-    run_stream(stream, handle, checkpoint)
+def _indicators(store: str) -> CurrentTable:
+    return CurrentTable(f"{store}/indicators", INDICATOR_KEY)
 
 
 def _latest(rows: DataFrame) -> DataFrame:
-    # Newest submission, then largest batch, then largest id.
-    packed = F.struct(F.col("submitted_at"), F.col("batch_id"), F.col("id"), F.col("value"))
-    g = rows.groupBy(*INDICATOR_KEY).agg(F.max(packed).alias("_l"))
-    return g.select(*INDICATOR_KEY, F.col("_l.id").alias("id"), F.col("_l.value").alias("value"),
-                    F.col("_l.submitted_at").alias("submitted_at"),
-                    F.col("_l.batch_id").alias("batch_id"))
+    """Per key the newest submission, then the largest batch, then the largest id."""
+    newest = F.max(F.struct("submitted_at", "batch_id", "id", "value")).alias("_l")
+    return rows.groupBy(*INDICATOR_KEY).agg(newest).select(*INDICATOR_KEY, "_l.*")
+
+
+def latest_indicators_stream(stream: DataFrame, store: str, checkpoint: str) -> None:
+    """Upsert the newest value per (actor, year, indicator, source); late older rows lose."""
+    table = _indicators(store)
+    table.create(stream.sparkSession)
+    run_stream(stream, lambda batch, epoch: table.upsert(batch.where(F.col("value").isNotNull()), epoch, _latest),
+               checkpoint)
 
 
 def stored_indicators(spark: SparkSession, store: str) -> DataFrame:
-    log = _read_log(spark, f"{store}/indicators",
-                    "actor_id string, year int, indicator string, datasource_id string, id string, "
-                    "value double, submitted_at timestamp, batch_id bigint")
-    return _latest(log).select(*INDICATOR_KEY, "id", "value", "submitted_at")
+    return _indicators(store).read(spark, INDICATOR_SCHEMA).select(*INDICATOR_KEY, "id", "value", "submitted_at")
 
 
 # ---------------------------------------------------------------------------
 # Sums per source, year and unit over current versions.
 
-VERSION_STATE = ("submitted_us long, batch_id long, emissions double, datasource_id string, "
-                 "year int, units string, actor_id string, sector string, gas_id string")
-TOTAL_DELTA = "datasource_id string, year int, units string, emissions double, n_ids long"
-
+SUM_KEY = ["datasource_id", "year", "units"]
+SUM_SCHEMA = "datasource_id string, year int, units string, emissions double, n_ids long"
 
-def _version_deltas(key, batches, state):
-    """Per id: keep its current version in state and emit what changed in the sums.
 
-    A newer version withdraws the previous one (negative emissions, -1 id) and
-    adds itself; a row older than the stored version changes nothing.  Versions
-    without emissions contribute nothing.
-    """
-    import pandas as pd
-
-    current = state.get if state.exists else None
-    best = current
-
-    def key(v):
-        # Smallest key wins: newest time, largest batch; then, for copies sent
-        # together, the smallest row column by column, with missing last (the same
-        # rule as the batch resolution).
-        def last(x, empty=""):
-            return (x is None, empty if x is None else x)
-        return (-v[0], -v[1], last(v[6]), last(v[4], 0), last(v[7]), last(v[8]), last(v[2], 0.0),
-                last(v[5]), last(v[3]))
-
-    def value(x):
-        return None if pd.isna(x) else x
-
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        micros = pdf["submitted_at"].astype("int64") // 1000
-        cols = zip(micros, pdf["batch_id"], pdf["emissions"], pdf["datasource_id"], pdf["year"],
-                   pdf["units"], pdf["actor_id"], pdf["sector"], pdf["gas_id"])
-        for us, batch, em, src, year, units, actor, sector, gas in cols:
-            cand = (int(us), int(batch), None if pd.isna(em) else float(em), value(src),
-                    None if pd.isna(year) else int(year), value(units), value(actor),
-                    value(sector), value(gas))
-            if best is None or key(cand) < key(best):
-                best = cand
-    if best is None or best == current:
-        return
-    rows = []
-    if current is not None and current[2] is not None:
-        rows.append((current[3], current[4], current[5], -current[2], -1))
-    if best[2] is not None:
-        rows.append((best[3], best[4], best[5], best[2], 1))
-    state.update(best)
-    if rows:
-        yield pd.DataFrame(rows, columns=["datasource_id", "year", "units", "emissions", "n_ids"])
+def _versions(store: str) -> CurrentTable:
+    return CurrentTable(f"{store}/versions", ["id"])
 
 
 def source_year_totals_stream(stream: DataFrame, store: str, checkpoint: str) -> None:
     """Maintain sums per (source, year, unit) as corrections replace earlier versions.
 
-    Each id's current version lives in Spark's state store (one small record
-    per id); each micro-batch appends only the changes to the sums, which are
-    combined per group before they are written.
+    The current version of every id is kept in one table.  An update sums the parts it
+    rewrote anew, so a correction withdraws the earlier figure without rounding errors
+    piling up; the sums of all other parts stay.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    deltas = stream.select("id", "submitted_at", "batch_id", "emissions", "datasource_id", "year",
-                           "units", "actor_id", "sector", "gas_id").groupBy("id").applyInPandasWithState(
-        _version_deltas, TOTAL_DELTA, VERSION_STATE, "append", GroupStateTimeout.NoTimeout)
+    versions, sums = _versions(store), f"{store}/sums"
+    versions.create(stream.sparkSession)
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        summed = batch.groupBy("datasource_id", "year", "units").agg(
-            F.sum("emissions").alias("emissions"), F.sum("n_ids").alias("n_ids"))
-        _write_epoch(summed, f"{store}/deltas", epoch)
-
-    run_stream(deltas, handle, checkpoint)
-
-
-def maintained_totals(spark: SparkSession, store: str) -> DataFrame:
-    """The maintained sums: all change records combined per group."""
-    log = _read_log(spark, f"{store}/deltas", TOTAL_DELTA)
-    g = log.groupBy("datasource_id", "year", "units").agg(
-        F.sum("emissions").alias("emissions"), F.sum("n_ids").alias("n_ids"))
-    return g.where(F.col("n_ids") > 0).select("datasource_id", "year", "units", "emissions",
-                                               F.col("n_ids").cast("bigint"))
-
-
-def version_stream(stream: DataFrame, store: str, checkpoint: str) -> None:
-    """Record the newest version of each id seen in every micro-batch."""
-    def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select("id", "datasource_id", "year", "units", "emissions", "batch_id",
-                            "submitted_at")
-        packed = F.struct("submitted_at", "batch_id", "emissions", "datasource_id", "year", "units")
-        cur = rows.groupBy("id").agg(F.max(packed).alias("v"))
-        _write_epoch(cur.select("id", "v.*"), f"{store}/versions", epoch)
+        parts = versions.upsert(batch.select(*EMISSION_COLUMNS), epoch, latest_version)
+        if parts is not None:
+            touched = parts.groupBy("part", *SUM_KEY).agg(F.sum("emissions").alias("emissions"),
+                                                          F.count("emissions").alias("n_ids"))
+            _write_epoch(touched, sums, epoch)
 
     run_stream(stream, handle, checkpoint)
 
 
-def source_year_totals(spark: SparkSession, store: str) -> DataFrame:
-    """Sums recomputed from the version log (the batch view of the maintained sums)."""
-    log = _read_log(spark, f"{store}/versions",
-                    "id string, submitted_at timestamp, batch_id bigint, emissions double, "
-                    "datasource_id string, year int, units string")
-    packed = F.struct("submitted_at", "batch_id", "emissions", "datasource_id", "year", "units")
-    cur = log.groupBy("id").agg(F.max(packed).alias("v")).select("id", "v.*")
-    return cur.where(F.col("emissions").isNotNull()).groupBy("datasource_id", "year", "units").agg(
-        F.sum("emissions").alias("emissions"), F.count(F.lit(1)).alias("n_ids"))
+def maintained_totals(spark: SparkSession, store: str) -> DataFrame:
+    """The maintained sums: those of every part's newest update, combined."""
+    log = _read_log(spark, f"{store}/sums", f"part int, epoch int, {SUM_SCHEMA}")
+    newest = log.groupBy("part").agg(F.max("epoch").alias("epoch"))
+    total = log.join(F.broadcast(newest), ["part", "epoch"]).groupBy(*SUM_KEY).agg(
+        F.sum("emissions").alias("emissions"), F.sum("n_ids").cast("bigint").alias("n_ids"))
+    return total.where("n_ids > 0")
 
 
 # ---------------------------------------------------------------------------
@@ -292,25 +195,20 @@ def violation_stream(stream: DataFrame, refs: dict[str, DataFrame], store: str,
                      checkpoint: str) -> None:
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = normalize_nulls(batch.select(*EMISSION_COLUMNS))
-        _write_epoch(emission_violations(rows, refs).distinct(), f"{store}/violations", epoch)
+        flagged = flag_rows(rows, REQUIRED_COLUMNS["emission_facts"], references=refs)
+        _write_epoch(listed_violations(flagged, "emission_facts").distinct(), f"{store}/violations", epoch)
 
     run_stream(stream, handle, checkpoint)
 
 
 def violation_counts(spark: SparkSession, store: str) -> DataFrame:
-    log = _read_log(spark, f"{store}/violations",
-                    "table string, id string, batch_id bigint, rule string, column string, "
-                    "value string")
+    log = _read_log(spark, f"{store}/violations", VIOLATION_SCHEMA)
     return log.select(*VIOLATION_COLUMNS).distinct().groupBy("batch_id", "rule", "column").agg(
         F.count(F.lit(1)).alias("n_violations"), F.count_distinct("id").alias("n_ids"))
 
 
 def emission_refs(t) -> dict[str, DataFrame]:
     """Reference id sets for emission rows: actors, sources, sectors, gases."""
-    from ghgledger.operators.sizing import bounded_broadcast
-    from ghgledger.plans.actors import all_actors_of
-    from ghgledger.session import cut_lineage
-
     return {
         "actor_id": cut_lineage(all_actors_of(t).select("id").distinct()),
         "datasource_id": bounded_broadcast(t.data_sources.select("id").distinct()),

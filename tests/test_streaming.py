@@ -3,12 +3,14 @@ import os
 from pyspark.sql import functions as F
 
 from ghgledger.streaming.jobs import (
+    append_emissions,
+    harmonize_cities_stream,
     latest_indicators_stream,
     maintained_totals,
-    source_year_totals,
     source_year_totals_stream,
+    stored_cities,
+    stored_emissions,
     stored_indicators,
-    version_stream,
 )
 
 IND = ("id string, indicator string, year int, actor_id string, value double, "
@@ -65,12 +67,40 @@ def test_corrections_replace_earlier_contributions(spark, scratch):
         ("e2", "NA", 2000, "1.B", "CO2", None, "t", "s", 3, dt.datetime(2024, 3, 1)),
         ("e1", "NA", 2000, "1.A", "CO2", 10.0, "t", "s", 1, dt.datetime(2024, 1, 1)),
     ], schema)
-    store = run_split(spark, df, os.path.join(scratch, "log"), ["submitted_at", "batch_id"], 3,
-                      version_stream)
-    got = [tuple(r) for r in source_year_totals(spark, store).collect()]
-    assert got == [("s", 2000, "t", 12.0, 1)]
+    got = [("s", 2000, "t", 12.0, 1)]
     # Late arrival: the newest versions come first, older copies after.
     for k, order in enumerate([["submitted_at", "batch_id"], [F.desc("submitted_at")]]):
         store = run_split(spark, df, os.path.join(scratch, f"state{k}"), order, 3,
                           source_year_totals_stream)
         assert [tuple(r) for r in maintained_totals(spark, store).collect()] == got
+
+
+def test_first_location_row_wins_in_any_arrival_order(spark, scratch):
+    known = spark.createDataFrame([("NA",)], "id string")
+    df = spark.createDataFrame([
+        ("NA", "WDH", "Unknown parent", "ZZ", 1, 3), ("NA", "WDH", "Windhoek", None, 1, 7), ("NA", "WDH", "Later", None, 1, 9),
+    ], "country string, location string, name_ascii string, subdivision string, file_part int, line_no long")
+    for k, order in enumerate((["line_no"], [F.desc("line_no")])):
+        store = run_split(spark, df, os.path.join(scratch, str(k)), order, 3,
+                          lambda s, st, ck: harmonize_cities_stream(s, known, st, ck))
+        assert [(r.id, r.name) for r in stored_cities(spark, store).collect()] == [("NAWDH", "Windhoek")]
+
+
+def test_invalid_rows_keep_their_own_violations(spark, scratch):
+    import datetime as dt
+    schema = ("id string, actor_id string, year int, sector string, gas_id string, "
+              "emissions double, units string, datasource_id string, batch_id long, submitted_at timestamp")
+    day = lambda d: dt.datetime(2024, 1, d)
+    df = spark.createDataFrame([
+        ("e1", "XX", 2000, "1.A", "CO2", 1.0, "t", "s", 1, day(1)),
+        ("e1", "NA", 2000, "9.Z", "CO2", 2.0, "t", "s", 1, day(2)),
+        ("e1", "NA", 2000, "1.A", "CO2", 3.0, "t", "s", 2, day(3)),
+        ("e1", "NA", 2000, "1.A", "CO2", 4.0, "t", "s", 3, day(4)),
+        (None, "NA", 2000, "1.A", "CO2", 5.0, "t", "s", 3, day(5)),
+    ], schema)
+    ids = lambda *v: spark.createDataFrame([(x,) for x in v], "id string")
+    refs = {"actor_id": ids("NA"), "datasource_id": ids("s"), "sector": ids("1.A"), "gas_id": ids("CO2")}
+    store = run_split(spark, df, scratch, ["submitted_at"], 2, lambda s, st, ck: append_emissions(s, refs, st, ck))
+    assert [r.emissions for r in stored_emissions(spark, store).collect()] == [3.0]
+    found = {(r.emissions, r.rule, r.column) for r in spark.read.parquet(f"{store}/quarantine").collect()}
+    assert found == {(1.0, "foreign_key", "actor_id"), (2.0, "foreign_key", "sector"), (5.0, "required", "id")}
