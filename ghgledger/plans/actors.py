@@ -95,8 +95,8 @@ def harmonize_subdivisions(subdivisions: DataFrame) -> DataFrame:
                         F.lit(SUBDIVISION_SOURCE).alias("datasource_id"))
 
 
-def location_keys(locations: DataFrame) -> DataFrame:
-    """Every location row with its derived city id and parent id.
+def location_keys(locations: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every location row with its derived city id and parent id, and ``extra`` columns.
 
     ``id`` is country + location (NULL when the location code is blank);
     ``is_part_of`` is ``country-subdivision`` when a subdivision is given, else
@@ -104,7 +104,7 @@ def location_keys(locations: DataFrame) -> DataFrame:
     """
     loc, sub, country = F.col("location"), F.col("subdivision"), F.col("country")
     return locations.select(
-        "line_no", "file_part", "name_ascii",
+        "line_no", "file_part", "name_ascii", *extra,
         F.when(_present(loc), F.concat(country, loc)).alias("id"),
         F.when(_present(sub), F.concat(country, F.lit("-"), sub)).otherwise(country)
         .alias("is_part_of"),
@@ -116,11 +116,12 @@ def known_parent_ids(countries: DataFrame, subdivisions: DataFrame) -> DataFrame
     return countries.select("id").union(subdivisions.select("id")).distinct()
 
 
-def choose_locations(locations: DataFrame, known_ids: DataFrame, keys: list[str]) -> DataFrame:
+def choose_locations(locations: DataFrame, known_ids: DataFrame, keys: list[str],
+                     extra: tuple[str, ...] = ()) -> DataFrame:
     """Of the location rows with a code and a known parent, the first in file order per ``keys``."""
-    keyed = location_keys(locations).where(F.col("id").isNotNull())
+    keyed = location_keys(locations, extra).where(F.col("id").isNotNull())
     kept = keyed.join(known_ids.select(F.col("id").alias("is_part_of")), "is_part_of", "left_semi")
-    return keep_first(kept.select("id", "file_part", "line_no", "name_ascii", "is_part_of"),
+    return keep_first(kept.select("id", "file_part", "line_no", "name_ascii", "is_part_of", *extra),
                       keys, [F.col("line_no")])
 
 

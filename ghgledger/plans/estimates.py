@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ghgledger.operators.nearest import nearest_sites
+from ghgledger.session import cut_lineage
 from ghgledger.sources.tables import Tables
 
 # Base-2 logarithm of the buckets of a distinct-count sketch: the relative standard
@@ -154,6 +156,33 @@ def impute_missing_sectors(co2e: DataFrame, catalog: DataFrame, actors: DataFram
                        F.col("basis_rows").cast("bigint").alias("basis_rows"))
 
 
+def position_minutes(coordinates: Column) -> Column:
+    """Coordinates written as 'ddmmN dddmmE' as a struct of ``lat`` and ``lon`` in minutes of arc.
+
+    South and west are negative.  NULL for any other form and for values out of range.
+    """
+    part = lambda k: F.regexp_extract(coordinates, r"^([0-9]{2})([0-9]{2})([NS]) ([0-9]{3})([0-9]{2})([EW])\z", k)
+    number = lambda k: F.try_to_number(part(k), F.lit("999")).cast("int")
+    lat, lon = number(1) * 60 + number(2), number(4) * 60 + number(5)
+    valid = (number(2) < 60) & (number(5) < 60) & (lat <= 90 * 60) & (lon <= 180 * 60)
+    return F.when(valid, F.struct(F.when(part(3) == "S", -lat).otherwise(lat).alias("lat"),
+                                  F.when(part(6) == "W", -lon).otherwise(lon).alias("lon")))
+
+
+def nearest_reporting_city(cities: DataFrame, reporters: DataFrame) -> DataFrame:
+    """For each city that reports no emissions, the nearest one that does and its distance.
+
+    ``cities`` has ``id`` and ``coordinates``; ``reporters`` has the ``actor_id`` of everyone
+    who reports.  Cities without usable coordinates take no part.
+    """
+    placed = cities.select("id", position_minutes(F.col("coordinates")).alias("p")).where("p IS NOT NULL")
+    reports = reporters.select(F.col("actor_id").alias("id")).distinct().withColumn("reports", F.lit(True))
+    placed = cut_lineage(placed.select("id", "p.*").join(reports, "id", "left"))
+    silent = placed.where("reports IS NULL")
+    return (silent.join(nearest_sites(silent, placed.where("reports")), ["lat", "lon"])
+            .select("id", "nearest_id", "distance_km"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the raw tables.
 
@@ -195,3 +224,12 @@ def impute_missing_sectors_job(spark: SparkSession, root: str) -> DataFrame:
     catalog, _ = sector_catalog(t.emission_categories)
     return impute_missing_sectors(_co2e(t), catalog, all_actors_of(t))
 
+
+def nearest_reporting_city_job(spark: SparkSession, root: str) -> DataFrame:
+    """The nearest city with emission figures for each city without, as a basis for estimates."""
+    from ghgledger.plans.actors import choose_locations, countries_of, known_parent_ids, subdivisions_of
+    from ghgledger.plans.facts import resolved_emissions
+    t = Tables(spark, root)
+    known = known_parent_ids(countries_of(t), subdivisions_of(t))
+    cities = choose_locations(t.location_codes, known, ["id"], ("coordinates",))
+    return nearest_reporting_city(cities, resolved_emissions(t.emission_facts))
