@@ -32,17 +32,30 @@ FEATURES = ("length", "transitions", "distinct", "digits", "upper", "dictionary"
             "assigned")
 
 
+def _running(sizes: Column) -> Column:
+    """0 and the running sums of an array, block by block, as each step copies its block."""
+    last = lambda sums: F.get(sums, F.size(sums) - 1)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(sizes) / 256).cast("int")), lambda b: F.slice(sizes, b * 256 + 1, 256))
+    within = lambda block, start: F.aggregate(block, F.array(start), lambda sums, n: F.array_append(sums, last(sums) + n))
+    return F.aggregate(blocks, F.array(F.lit(0)),
+                       lambda sums, block: F.concat(F.slice(sums, F.lit(1), F.size(sums) - 1), within(block, last(sums))))
+
+
 def candidates(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The distinct candidates of each document: id, ``candidate``, ``start`` of the first one, ``count``, context."""
+    """Every place of a candidate: id, ``_row`` (one for each document), ``candidate``, ``start``, ``before``, ``after``."""
     found = documents.select(F.col(id), F.col(text).alias("_text")).where(F.col("_text").rlike(CANDIDATE))
-    each = found.withColumn("_found", F.regexp_extract_all("_text", F.lit(CANDIDATE), F.lit(0)))
-    each = each.withColumn("candidate", F.explode(F.array_distinct("_found")))
-    start = F.instr(F.col("_text"), F.col("candidate"))
-    return each.select(
-        id, "candidate", (start - 1).alias("start"),
-        F.size(F.filter("_found", lambda x: x == F.col("candidate"))).alias("count"),
-        F.substring("_text", F.greatest(start - 24, F.lit(1)), F.least(start - 1, F.lit(24))).alias("before"),
-        F.substring("_text", start + F.length("candidate"), F.lit(8)).alias("after"))
+    # The texts between the candidates give their places and neighbours in one pass.
+    found = found.select(id, F.monotonically_increasing_id().alias("_row"),
+                         F.regexp_extract_all("_text", F.lit(CANDIDATE), F.lit(0)).alias("_found"),
+                         F.split("_text", CANDIDATE, -1).alias("_between"))
+    sizes = F.transform("_found", lambda x, k: F.length(x) + F.length(F.get("_between", k)))
+    found = found.withColumn("_ends", _running(sizes))
+    last = lambda x: F.substring(x, -24, 24)
+    place = lambda x, k: F.struct(
+        x.alias("candidate"), (F.get("_ends", k + 1) - F.length(x)).alias("start"),
+        last(F.concat_ws("", last(F.get("_between", k - 1)), F.get("_found", k - 1), last(F.get("_between", k)))).alias("before"),
+        F.substring(F.concat_ws("", F.substring(F.get("_between", k + 1), 1, 8), F.get("_found", k + 1)), 1, 8).alias("after"))
+    return found.select(id, "_row", F.explode(F.transform("_found", place)).alias("_place")).select(id, "_row", "_place.*")
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -113,13 +126,15 @@ def scan_secrets(documents: DataFrame, model: RandomForestClassificationModel, i
                  text: str = "text") -> DataFrame:
     """All findings: id, ``candidate``, ``start`` (code points), ``count``, ``score`` and ``is_secret``.
 
-    A string that a document repeats is one finding, judged at its first place.  Null and
-    empty texts have none.
+    A string that a document repeats is one finding.  Each of its places is judged with the
+    words beside it, and the highest score counts.  Null and empty texts have none.
     """
     model = model.copy().setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_probability")
     judged = model.transform(_vectors(candidates(documents, id, text)))
-    score = vector_to_array("_probability")[1]
-    return judged.select(id, "candidate", "start", "count", score.alias("score"), (score >= 0.5).alias("is_secret"))
+    judged = judged.select(id, "_row", "candidate", "start", vector_to_array("_probability")[1].alias("score"))
+    strings = judged.groupBy("_row", id, "candidate").agg(
+        F.min("start").alias("start"), F.count("*").cast("int").alias("count"), F.max("score").alias("score"))
+    return strings.select(id, "candidate", "start", "count", "score", (F.col("score") >= 0.5).alias("is_secret"))
 
 
 def remove_secrets(documents: DataFrame, model: RandomForestClassificationModel, id: str = "doc_id",

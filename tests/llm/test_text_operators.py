@@ -211,6 +211,21 @@ def test_secrets_are_found_and_masked(spark, documents):
     assert masked.where(F.col("text").contains("password=[SECRET]")).count() == 1
 
 
+def test_secrets_are_judged_at_every_place(spark):
+    # Made-up keys; the first stands in a longer string too.
+    key, other = "9f8e7d6c5b4a39281706f5e4d3c2b1a098765432", "0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"
+    text = f"é😀 see commit {key} and the " + "quiet river " * 30 + f'here the token = "{key}" of it'
+    many = " ".join(f"see commit {other[k % 20:]}{k:04}" for k in range(600))
+    docs = table(spark, [text, f"see commit {key} and the", f"x/{key}/y {key} and", many])
+    found = secret_scan.scan_secrets(docs, jobs.secret_filter(spark)).collect()
+    assert [(x.start, x["count"], x.is_secret) for x in found if x.doc_id == 0] == [(text.index(key), 2, True)]
+    assert [x.is_secret for x in found if x.doc_id == 1] == [False]
+    assert [x.start for x in found if x.doc_id == 2 and x.candidate == key] == [45]
+    assert len(found) == 604 and all(many.index(x.candidate) == x.start for x in found if x.doc_id == 3)
+    masked = {x.doc_id: x.text for x in secret_scan.remove_secrets(docs, jobs.secret_filter(spark)).collect()}
+    assert key not in masked[0] and key in masked[1]
+
+
 def test_pipeline_stages(spark, data_dir):
     result = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert result.count() > 0 and result.where("not lossless or n_tokens != size(ids)").count() == 0
