@@ -1,13 +1,16 @@
 """Secrets in text: candidates by pattern, false positives removed by a random forest.
 
 Everything runs as built-in expressions and Spark's own machine learning, inside the JVM.
-A candidate is a run of 16 or more key characters that holds a digit.  The forest judges
-its length, changes between kinds of characters, the share of it that dictionary words
-cover, whether it stands in a path, and the words beside it.
+Candidates are runs of 16 or more key characters, and every value that follows a
+credential word and a colon or equals sign, whatever its length and characters.  The
+forest judges a candidate's length, changes between kinds of characters, how much it looks
+like words, whether it stands in a path or for a value, and the words beside it.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,7 +19,16 @@ from pyspark.sql import functions as F
 
 from ghgledger.session import cut_lineage
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
+_WORDS = (r"(?i:passw(?:or)?d|passwd|passphrase|passcode|pwd|secret|token|bearer|credentials?|auth|"
+          r"(?:api|access|private|secret)[ _-]?key)")
+#: What stands before an assigned value: a credential word, a colon or equals sign and spaces.
+_ASSIGNED = _WORDS + r"[\"'`\]]{0,2}\s{0,4}(?:=>|:=|[:=]{1,2})\s{0,8}"
+#: A value in quotes ends with them, any other at a space, a further URL parameter or closing signs.
+_QUOTED = "|".join(rf"(?<={_ASSIGNED}{q})(?:\\.|[^{q}\\\n])++(?={q})" for q in "\"'`")
+_PLAIN = (rf"(?<={_ASSIGNED}[\"'`]?)(?!(?<=[:=])[=>:])(?![\"'`])"
+          r"(?:(?![.,;)\]}>\"'`]{1,3}(?:\s|$)|&\w{1,40}=|</)\S)++")
+_VALUE = rf"(?<=[:=>][\s\"'`]{{0,9}})(?:{_QUOTED}|{_PLAIN})"
+CANDIDATE = rf"{_VALUE}|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16,}}+={{0,2}}"
 #: Words that make up file names, slugs and identifiers.
 DICTIONARY = ("archive article asset build cache chapter class client config content data date default demo "
               "download draft edition example export figure file final format general html icon image import index "
@@ -25,11 +37,20 @@ DICTIONARY = ("archive article asset build cache chapter class client config con
               "project public record release report request response result sample schedule script section series "
               "server service session size source static story style summary system table template test text theme "
               "thumb title tool topic type update upload user version video view volume week world year").split()
-CREDENTIAL_WORDS = r"(?i)(passw(or)?d|passwd|pwd|secret|token|bearer|credentials?|auth|api[ _-]?key|access[ _-]?key|private[ _-]?key)\W{0,6}$"
+#: Parts of words of several languages, for long words that no list holds.
+SYLLABLES = ("ter na tion al ge schwin dig keit ment ver ant wort lich re pre con in for ma ble un der stand ing "
+             "ung heit sprech rou des villes ci men te mos os per so li da").split()
+CREDENTIAL_WORDS = _WORDS + r"\W{0,12}$"
+#: Values that name, describe or fetch a secret instead of being one.
+PLACEHOLDERS = (r"(?i)^(none|null|nil|undefined|true|false|yes|no|str|string|text|int|integer|bool|boolean|bytes|any|"
+                r"optional|required|empty|unknown|missing|invalid|expired|hidden|redacted|n/a|input|the|an?|it|is|your|my|"
+                r"his|her|our|their|you|we|he|she|they|i|to|in|of|for|and|or|not|do|see|this|that|there|what|how)\W*$|"
+                r"^(?<sign>[\W_])\k<sign>*$|^<[^<>]*>?$|^[$%]?\{.*|^[$%]\(.*|^\[.*\]$|^\$[a-z_]+$|^x+$|^[a-z_]+(\.[a-z_]+)*[(\[]([\"'].*)?$|"
+                r"^(os|process|env|self|this|config|settings|args|request|options)\.[\w.]+$")
 HARMLESS_WORDS = (r"(?i)(sha-?[0-9]*|md5|checksum|digest|hash|commit|revision|uuid|guid|isbn|doi|order|invoice|ticket|"
                   r"tracking|card|phone|tel|fax|serial|article|version)\W{0,6}$")
 FEATURES = ("length", "transitions", "distinct", "digits", "upper", "dictionary", "path", "credential", "harmless",
-            "assigned")
+            "assigned", "given", "password", "placeholder", "ends", "letters", "vowels", "clusters")
 
 
 def _running(sizes: Column) -> Column:
@@ -75,6 +96,12 @@ def with_features(found: DataFrame) -> DataFrame:
         "path": flag(path), "credential": flag(F.col("before").rlike(CREDENTIAL_WORDS)),
         "harmless": flag(F.col("before").rlike(HARMLESS_WORDS)),
         "assigned": flag(F.col("before").rlike(r"[=:]\s*[\"']?$")),
+        "given": flag(F.col("before").rlike(_ASSIGNED + "[\"'`]?$")),
+        "password": flag(F.col("before").rlike(r"(?i)(passw(or)?d|passphrase|passcode|pwd)\W{0,12}$")),
+        "placeholder": flag(c.rlike(PLACEHOLDERS)),
+        "ends": flag(F.col("after").rlike("^([\"'`,;)}&<]|\\s*\n|$)")),
+        "letters": flag(c.rlike("^[A-Z]?[a-z]+$|^[A-Z]+$")), "vowels": share("(?i)[aeiouy]"),
+        "clusters": F.length(F.regexp_replace(c, "(?i)[^bcdfghjklmnpqrstvwxz]|(?<![bcdfghjklmnpqrstvwxz])[bcdfghjklmnpqrstvwxz]{1,3}(?![bcdfghjklmnpqrstvwxz])", "")) / size,
     }
     return found.withColumns({f"f_{name}": value for name, value in values.items()})
 
@@ -93,6 +120,13 @@ def labelled_findings(spark: SparkSession, per_form: int = 200) -> DataFrame:
     digits = lambda n, salt: F.substring(F.regexp_replace(F.conv(hex_(15, salt), 16, 10), "^", "4"), 1, n)
     word = lambda salt: F.element_at(F.array(*map(F.lit, DICTIONARY)), (F.pmod(F.xxhash64(F.lit(salt), "id"), F.lit(len(DICTIONARY))) + 1).cast("int"))
     slug = lambda mark: F.concat_ws(mark, word("a"), word("b"), word("c"), F.pmod("id", F.lit(40)) + 1985)
+    letters = lambda n, salt: F.translate(mixed(n, salt), "0123456789", "qWzXkVjRpG")
+    part = lambda salt: F.element_at(F.array(*map(F.lit, SYLLABLES)), (F.pmod(F.xxhash64(F.lit(salt), "id"), F.lit(len(SYLLABLES))) + 1).cast("int"))
+    long_word = lambda n, salt: F.concat(*(part(f"{salt}{k}") for k in range(n)))
+    pick = lambda values, salt: F.element_at(F.array(*map(F.lit, values)), (F.pmod(F.xxhash64(F.lit(salt), "id"), F.lit(len(values))) + 1).cast("int"))
+    phrase = lambda mark, salt: F.concat_ws(mark, *(long_word(2, f"{salt}{k}") for k in "abcd"))
+    described = ("none null true false string required your the input you it not is hidden **** <password> ${TOKEN} "
+                 "{{token}} os.environ['KEY'] process.env.KEY getenv('KEY') xxxxxxxx $PASSWORD").split()
     prose, stop = "and so it was with the ", " and the"
     forms = [
         (1, F.concat(F.lit("AKIA"), upper(16, "k")), prose, stop), (1, F.concat(F.lit("AKIA"), upper(16, "l")), "key: ", "\n"),
@@ -100,6 +134,19 @@ def labelled_findings(spark: SparkSession, per_form: int = 200) -> DataFrame:
         (1, hex_(40, "t"), 'here the token = "', '" of it'), (1, mixed(32, "m"), "api_key: '", "' and"),
         (1, mixed(40, "s"), "secret = ", "\n"), (1, mixed(24, "b"), "Authorization: Bearer ", stop), (1, hex_(32, "q"), "PASSWORD: ", stop),
         (1, mixed(40, "u"), prose, stop),
+        (1, F.concat(long_word(2, "A"), pick("1 7 12 42 99 123 2024".split(), "B"), word("C")), "password=", stop),
+        (1, F.concat(long_word(2, "D"), pick("1 7 12 42 99 123".split(), "E"), pick("! & # $ !? %".split(), "F"), hex_(3, "G")), "password: ", stop),
+        (1, F.concat(mixed(6, "H"), pick("! & # $ @ %".split(), "I"), mixed(4, "J")), 'the secret = "', '" of it'),
+        (1, mixed(9, "K"), "my token: ", "\n"), (1, long_word(3, "L"), "password=", "\n"), (1, long_word(3, "M"), "Password: ", stop),
+        (1, phrase("-", "N"), "secret = '", "' and"), (1, phrase(" ", "O"), 'passphrase: "', '"\n'), (1, phrase("-", "P"), "pwd=", stop),
+        (1, letters(26, "Q"), "api_key='", "' and"), (1, letters(32, "R"), "token: ", stop), (1, letters(36, "S"), prose, stop),
+        (1, F.lower(letters(28, "T")), "api_key = ", "\n"),
+        (0, pick(described, "U"), "password: ", stop), (0, pick(described, "V"), "token = ", "\n"), (0, pick(described, "W"), 'secret: "', '",'),
+        (0, long_word(2, "X"), "there is a secret: ", stop), (0, long_word(3, "Y"), "by this token: ", stop),
+        (0, long_word(7, "Z"), prose, stop), (0, F.initcap(long_word(5, "aj")), prose, stop), (0, F.initcap(long_word(6, "ak")), ". ", stop),
+        (0, F.upper(long_word(6, "al")), prose, stop), (0, long_word(5, "am"), "\n", ". And"), (0, phrase("-", "aa"), prose, stop), (0, phrase("/", "ab"), prose, stop),
+        (0, F.concat_ws("_", word("ac"), word("ad"), word("ae")), prose, " = 1"), (0, F.concat_ws("/", word("af"), word("ag"), word("ah")), "example.org/", ".html on"),
+        (0, F.repeat(pick("- _ / + -+".split(), "ai"), F.pmod("id", F.lit(40)).cast("int") + 16), "\n", "\n"),
         (0, hex_(40, "c"), "see commit ", stop), (0, hex_(64, "h"), "sha256: ", "\n"), (0, hex_(32, "5"), "md5 = ", " file"),
         (0, digits(16, "d"), prose, stop), (0, digits(16, "e"), "card ", stop), (0, digits(18, "o"), "order = ", stop),
         (0, slug("-"), prose, stop), (0, slug("_"), "name = ", "\n"), (0, slug("-"), "example.org/", ".html on"),
@@ -141,8 +188,9 @@ def remove_secrets(documents: DataFrame, model: RandomForestClassificationModel,
                    text: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """The documents with every secret replaced by ``mask``.
 
-    Only documents that hold candidates are joined with the findings; all others pass
-    through where they are.
+    A secret is masked wherever it stands in its document: long ones within other strings
+    too, short ones only by themselves, and plain words only as a value, as they also have
+    other uses.  Documents without candidates pass through where they are.
     """
     found = scan_secrets(documents, model, id, text).where("is_secret")
     found = cut_lineage(found.groupBy(F.col(id).alias("_id")).agg(F.collect_set("candidate").alias("_secrets")))
@@ -150,6 +198,16 @@ def remove_secrets(documents: DataFrame, model: RandomForestClassificationModel,
     # Longer secrets go first, as one may hold another.
     longest = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
     cleaned = F.aggregate(F.coalesce(longest, F.array().cast("array<string>")), F.col(text),
-                          lambda done, secret: F.replace(done, secret, F.lit(mask)))
+                          lambda done, secret: _masked(done, secret, mask))
     touched = documents.where(held).join(found, F.col(id).eqNullSafe(F.col("_id")), "left")
     return documents.where(~held).unionByName(touched.withColumn(text, cleaned).select(documents.columns))
+
+
+def _masked(text: Column, secret: Column, mask: str) -> Column:
+    """The text with one secret replaced."""
+    literal = F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    alone = lambda before: F.regexp_replace(text, F.concat(F.lit(before), literal, F.lit(r"(?![\p{L}\p{N}])")),
+                                            F.lit(re.sub(r"([\\$])", r"\\\1", mask)))
+    return (F.when(F.length(secret) >= 16, F.replace(text, secret, F.lit(mask)))
+            .when(secret.rlike(r"^\p{L}*$|^.{1,3}$"), alone(rf"(?<={_ASSIGNED}[\"'`]?)"))
+            .otherwise(alone(r"(?<![\p{L}\p{N}])")))

@@ -226,6 +226,21 @@ def test_secrets_are_judged_at_every_place(spark):
     assert key not in masked[0] and key in masked[1]
 
 
+def test_assigned_values_are_secrets_whatever_their_form(spark):
+    # Made-up credentials.
+    secrets = {"password=hunter2pass": "hunter2pass", "password: Tr0ub4dor&3xyz!": "Tr0ub4dor&3xyz!",
+               "secret = 'correct-horse-battery-staple'": "correct-horse-battery-staple",
+               "api_key='qWeRtYuIoPaSdFgHjKlZxCvBnM'": "qWeRtYuIoPaSdFgHjKlZxCvBnM",
+               '{"db_password": "two w\\"rds 7"}': 'two w\\"rds 7', "my_long_service_api_token=Zk3$x\\Ey9": "Zk3$x\\Ey9",
+               "the password: sunshine": "sunshine"}
+    harmless = ["password: required", "token = None", "a state-of-the-art internationalization", "-" * 40,
+                "password=${DB_PASSWORD}", "There is a secret: she never came back"]
+    texts = [f"{t} and the sunshine" for t in secrets] + harmless
+    got = {x.doc_id: x.text for x in secret_scan.remove_secrets(table(spark, texts), jobs.secret_filter(spark)).collect()}
+    assert [got[k] for k in range(len(texts))] == [
+        f"{t.replace(s, '[SECRET]')} and the sunshine" for t, s in secrets.items()] + harmless
+
+
 def test_pipeline_stages(spark, data_dir):
     result = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert result.count() > 0 and result.where("not lossless or n_tokens != size(ids)").count() == 0
