@@ -3,8 +3,10 @@
 Only whole documents carry labels.  A document is toxic if at least one of its
 sentences is, so the probability of a document is 1 - prod(1 - p(sentence)).
 Sentence probabilities are logistic in hashed words and word beginnings; their
-weights are fitted so that the documents' probabilities match the labels.  The
-fitted weights then score every sentence, which also locates the offending ones.
+weights are fitted so that the documents' probabilities match the labels.  A sentence
+without evidence adds nothing, however many there are; toxicity that no word explains is
+one term for each document.  The fitted weights then score every sentence, which also
+locates the offending ones.
 """
 
 from __future__ import annotations
@@ -27,10 +29,16 @@ RESULT = "struct<score:double,sentences:array<struct<start:int,end:int,score:dou
 
 @dataclass
 class ToxicityModel:
-    """Weights by hashed feature and the bias of a sentence."""
+    """Weights by hashed feature, the bias of a sentence and the background of a document, both as log odds."""
 
     weights: np.ndarray
     bias: float
+    background: float
+
+
+def _evidence(z: np.ndarray, bias: float) -> np.ndarray:
+    """What sentences of log odds ``z`` add to the negative log probability that their document is clean."""
+    return np.maximum(np.logaddexp(0, z) - np.logaddexp(0, bias), 0)
 
 
 def _features(words: Words) -> np.ndarray:
@@ -66,7 +74,7 @@ def fit_toxicity(texts: list[str | None] | pa.Array, toxic: np.ndarray, sample_w
     weights = np.zeros(1 << FEATURE_BITS)
     share = toxic.mean() if len(toxic) else 0.0
     if share in (0.0, 1.0):
-        return ToxicityModel(weights, 5.0 if share else -20.0)
+        return ToxicityModel(weights, *((5.0, 5.0) if share else (-20.0, -20.0)))
     pairs, document = [], []
     seen = np.zeros((2, 1 << FEATURE_BITS))
     row = count = 0
@@ -92,21 +100,23 @@ def fit_toxicity(texts: list[str | None] | pa.Array, toxic: np.ndarray, sample_w
 
     scale = np.ones(len(toxic)) if sample_weight is None else np.asarray(sample_weight, float)
     scale = scale / scale.sum()
-    theta, bias = np.zeros(len(used)), np.log(share / max(1.0, count / len(toxic)))
+    theta, bias, background = np.zeros(len(used)), np.log(share / max(1.0, count / len(toxic))), np.log(share)
+    filled = np.bincount(document, minlength=len(toxic)) > 0
     moments = np.zeros((2, len(used) + 1))
     for step in range(1, steps + 1):
         z = bias + np.bincount(sentence, theta[feature], count)
-        clean = np.exp(-np.bincount(document, np.logaddexp(0, z), len(toxic)))
+        clean = np.exp(-np.bincount(document, _evidence(z, bias), len(toxic)) - filled * np.logaddexp(0, background))
         pull = np.where(toxic == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0) * scale
+        # Sentences below the bias keep their slope, so that their words can still gain weight.
         slope = pull[document] / (1 + np.exp(-z))
         gradient = np.append(np.bincount(feature, slope[sentence], len(used)) + penalty * theta,
-                             slope.sum())
+                             pull[filled].sum() / (1 + np.exp(-background)))
         moments[0] = 0.9 * moments[0] + 0.1 * gradient
         moments[1] = 0.99 * moments[1] + 0.01 * gradient**2
         change = rate * (moments[0] / (1 - 0.9**step)) / (np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-7)
-        theta, bias = theta - change[:-1], bias - change[-1]
+        theta, background = theta - change[:-1], background - change[-1]
     weights[used] = theta
-    return ToxicityModel(weights, float(bias))
+    return ToxicityModel(weights, float(bias), float(background))
 
 
 def _score(model: ToxicityModel, texts: pa.Array, threshold: float) -> tuple[np.ndarray, list[list[dict]]]:
@@ -122,7 +132,10 @@ def _score(model: ToxicityModel, texts: pa.Array, threshold: float) -> tuple[np.
     pairs, at = np.unique(of[row_at] * (1 << FEATURE_BITS) + ids[row_at, column_at], return_index=True)
     z = model.bias + np.bincount(pairs >> FEATURE_BITS, value[row_at, column_at][at], len(first))
     row = words.row[first]
-    score = 1 - np.exp(-np.bincount(row, np.logaddexp(0, z), len(texts)))
+    filled = np.bincount(row, minlength=len(texts)) > 0
+    # Sentences that are more likely clean do not add up, or any long text would become toxic.
+    evidence = np.where(z >= 0, _evidence(z, model.bias), 0)
+    score = 1 - np.exp(-np.bincount(row, evidence, len(texts)) - filled * np.logaddexp(0, model.background))
     found: list[list[dict]] = [[] for _ in range(len(texts))]
     last = np.append(first[1:], len(words)) - 1
     for k in np.flatnonzero(z >= np.log(threshold / (1 - threshold))):

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -175,6 +176,14 @@ def test_main_text_of_pages(spark):
     assert got == ["", "", "", "plain, text", want, want.replace("Five", "Five, " * 40 + "end")]
 
 
+def test_toxicity_of_long_clean_texts():
+    texts = [prose(k, 30) + (". you zorgish" if k % 4 == 0 else "") for k in range(400)]  # made-up insult
+    model = toxicity.fit_toxicity(texts, np.arange(400) % 4 == 0)
+    plain = "The river is quiet and the old stone bridge stands. " * 80_000
+    score, found = toxicity._score(model, pa.array([plain, plain + "you zorgish", None], pa.large_string()), 0.5)
+    assert score[0] < 0.1 and score[1] > 0.5 and score[2] == 0 and [len(f) for f in found] == [0, 1, 0]
+
+
 def test_toxicity_on_held_out_documents(spark):
     r = random.Random(8)
     rows = []
