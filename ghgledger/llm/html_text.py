@@ -3,11 +3,13 @@
 Every block of text gives points for its length and commas, less the share of it that is
 links, to the elements around it: all to the nearest, fewer to those further out.  The
 element with the most points holds the article; siblings that score well belong to it.
+Forms and elements named like page furniture are left out, unless they hold the page itself.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -18,8 +20,10 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
                    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section "
                    "summary table tbody td tfoot th thead tr ul".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-DROPPED = frozenset("aside button canvas dialog footer form head iframe menu nav noscript object script select style "
+DROPPED = frozenset("aside button canvas dialog footer head iframe menu nav noscript object script select style "
                     "svg template textarea title".split())
+#: All that a head may hold; anything else ends it.
+METADATA = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in a class, an id or a role that mark what is not part of an article.
 UNRELATED = frozenset("ad ads adverts advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
@@ -30,14 +34,23 @@ UNRELATED = frozenset("ad ads adverts advert advertisement banner breadcrumb bre
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}}
 LIMITS = frozenset("ul ol dl table body html".split())
+WHOLE = frozenset("html body article main".split())
 LEVELS = 5
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "points")
+    __slots__ = ("tag", "parent", "dropped", "doubtful", "points", "size", "titled")
 
-    def __init__(self, tag: str, parent: _Element | None, dropped: bool):
-        self.tag, self.parent, self.dropped, self.points = tag, parent, dropped, 0.0
+    def __init__(self, tag: str, parent: _Element | None, dropped: bool, doubtful: bool = False):
+        self.tag, self.parent, self.dropped, self.doubtful = tag, parent, dropped, doubtful
+        self.points, self.size, self.titled = 0.0, 0, False
+
+    def around(self) -> Iterator[_Element]:
+        """The element and all that hold it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 class _Page(HTMLParser):
@@ -61,6 +74,8 @@ class _Page(HTMLParser):
             self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.at.tag == "head" and tag not in METADATA:
+            self.end_element({"head"}, frozenset())
         if tag in BLOCKS:
             self.end_block()
             self.end_element({"p"}, BLOCKS - {"p"})
@@ -71,12 +86,16 @@ class _Page(HTMLParser):
         if tag in VOID:
             return
         self.links += tag == "a"
-        self.at = _Element(tag, self.at, self.at.dropped or self.unrelated(tag, attrs))
+        dropped = tag in DROPPED or any(k == "hidden" for k, _ in attrs) and tag not in WHOLE
+        marked = not dropped and self.unrelated(tag, attrs)
+        # A block may turn out to hold the whole page; parts of a line can't.
+        doubtful = marked and tag in BLOCKS and tag != "header"
+        self.at = _Element(tag, self.at, self.at.dropped or dropped or marked and not doubtful, doubtful)
 
     def unrelated(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in DROPPED:
+        if tag == "form":
             return True
-        if tag in ("html", "body", "article", "main"):
+        if tag in WHOLE:
             return False
         names = re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
         if tag == "header" or "header" in names:
@@ -85,7 +104,7 @@ class _Page(HTMLParser):
             while around.parent and around.tag != "article":
                 around = around.parent
             return around.tag != "article"
-        return any(k == "hidden" for k, _ in attrs) or not UNRELATED.isdisjoint(names)
+        return not UNRELATED.isdisjoint(names)
 
     def end_element(self, tags: set[str], limits: frozenset[str]) -> None:
         """Close the nearest open element of ``tags`` unless one of ``limits`` stands before it."""
@@ -105,20 +124,41 @@ class _Page(HTMLParser):
             self.end_element({tag}, frozenset() if tag in BLOCKS else BLOCKS)
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and data.strip():
+            self.end_element({"head"}, frozenset())
         if not self.at.dropped:
             self.text.append(data)
             if self.links:
                 self.linked += len(data)
 
 
+def _without_furniture(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """The blocks outside doubtful elements that do not hold the page itself.
+
+    One holds the page if it has most of the text.  A long list of comments has that too, but
+    then the title and a fair part of the text stand outside.
+    """
+    total, titled = 0, False
+    for element, text, linked in blocks:
+        title = False
+        for e in element.around():
+            title = title or e.tag in ("h1", "main")
+            e.size += len(text) - linked
+            e.titled = e.titled or title
+        total, titled = total + len(text) - linked, titled or title
+    furniture = lambda e: e.doubtful and (2 * e.size <= total or titled and not e.titled and 10 * (total - e.size) >= e.size)
+    return [b for b in blocks if not any(map(furniture, b[0].around()))]
+
+
 def main_text(html: str) -> str:
     """The article of a page, one line for each block; empty if there is none."""
     page = _Page()
     page.feed(html)
     page.close()
     page.end_block()
+    blocks = _without_furniture(page.blocks)
     best = None
-    for element, text, linked in page.blocks:
+    for element, text, linked in blocks:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * max(0.0, 1 - linked / len(text))
         around = element.parent if element.tag in HEADINGS or element.tag == "p" else element
         for level in range(1, LEVELS + 1):
@@ -136,7 +176,7 @@ def main_text(html: str) -> str:
         if around.tag == "article":
             best = around
         around = around.parent
-    return "\n".join(text for element, text, linked in page.blocks if _belongs(element, best, linked <= len(text) / 4))
+    return "\n".join(text for element, text, linked in blocks if _belongs(element, best, linked <= len(text) / 4))
 
 
 def _belongs(element: _Element, best: _Element, few_links: bool) -> bool:

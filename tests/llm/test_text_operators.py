@@ -176,6 +176,20 @@ def test_main_text_of_pages(spark):
     assert got == ["", "", "", "plain, text", want, want.replace("Five", "Five, " * 40 + "end")]
 
 
+def test_main_text_of_pages_inside_marked_elements():
+    # Made-up pages.
+    article = "<h1>Title</h1><p>One, two, three, and a river.</p><p>Four, five, and the old stone bridge.</p>"
+    want = "Title\nOne, two, three, and a river.\nFour, five, and the old stone bridge."
+    comments = '<div class="comments-area">' + "<article><p>First, I think, not at all.</p></article>" * 5 + "</div>"
+    for page in (f"<body><form action=x><div>{article}</div><input></form></body>",
+                 f"<html><head><title>t</title><meta charset=utf-8><body><div>{article}</div>",
+                 f"<head><title>t</title><div>{article}</div>",
+                 f'<body><div class="has-sidebar">{article}<div class="sidebar">Buy</div></div><p class="share">x</p></body>',
+                 f'<body><div id="no-comments">{article}</div></body>',
+                 f"<body><div>{article}</div>{comments}</body>"):
+        assert html_text.main_text(page) == want
+
+
 def test_toxicity_of_long_clean_texts():
     texts = [prose(k, 30) + (". you zorgish" if k % 4 == 0 else "") for k in range(400)]  # made-up insult
     model = toxicity.fit_toxicity(texts, np.arange(400) % 4 == 0)
