@@ -4,12 +4,14 @@ Texts are cut into pieces (see :func:`split`), found by the classes of their cha
 The pieces that a task has not met yet are encoded together: they are put into padded
 matrices by length, where each round merges the leftmost pair of lowest rank of
 every row.  Pairs are looked up in a hash table of all pairs that form a token.  Rows
-that have no pair left go out, and the columns close up as they empty.
+that have no pair left go out, and the columns close up as they empty.  Pieces are told
+apart by a hash, so every result is decoded again and compared with the text.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import sys
 import unicodedata
@@ -28,6 +30,8 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 SPACES = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 _NONE = np.int32(2**31 - 1)
+#: Longer pieces are encoded alone, see :func:`_encode_long`.
+_LONG = 2048
 #: Pieces a task remembers; beyond this it starts anew.
 _REMEMBERED = 300_000
 
@@ -144,7 +148,9 @@ def encode_pieces(vocabulary: Vocabulary, single: np.ndarray, pieces: list[bytes
     out: list[np.ndarray] = [single[:0]] * len(pieces)
     sizes = np.array([len(p) for p in pieces])
     bucket = np.ceil(np.log2(np.maximum(sizes, 2))).astype(int)
-    for b in np.unique(bucket):
+    for k in np.flatnonzero(sizes > _LONG):
+        out[k], bucket[k] = _encode_long(vocabulary, single[np.frombuffer(pieces[k], np.uint8)]), 0
+    for b in np.unique(bucket[bucket > 0]):
         rows = np.flatnonzero(bucket == b)
         # Long pieces go a few at a time, so a matrix stays small.
         step = max(1, (1 << 18) >> int(b))
@@ -198,6 +204,49 @@ def _encode_matrix(vocabulary: Vocabulary, single: np.ndarray, pieces: list[byte
         ids = closed
 
 
+def _encode_long(vocabulary: Vocabulary, ids: np.ndarray) -> np.ndarray:
+    """Merge a single long row.
+
+    A round merges the pairs of lowest rank from the left up to the first merge that opens a
+    pair of a still lower rank: the same steps as one by one, in far fewer rounds.
+    """
+    while True:
+        # Neighbours stand side by side; the last place has no partner.
+        n = len(ids)
+        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        ids = np.append(ids, np.int32(-1))
+        rank = np.append(vocabulary.merge(ids[:-1], ids[1:]), _NONE)
+        left = n
+        while 2 * left > n:
+            best = rank.min()
+            if best == _NONE:
+                return ids[ids >= 0]
+            at = np.flatnonzero(rank == best)
+            # In a run such as aaaa every second pair overlaps the one before it.
+            chained = np.append(False, after[at[:-1]] == at[1:])
+            place = np.arange(len(at))
+            at = at[(place - np.maximum.accumulate(np.where(chained, 0, place))) % 2 == 0]
+            gone = after[at]
+            follows, ahead = after[gone], before[at]
+            merged = np.full(len(at), best, np.int32)
+            # What each merge sees: merges on its left are done, those on its right are not.
+            previous = np.where(ahead >= 0, ids[ahead], -1)
+            previous[1:][ahead[1:] == gone[:-1]] = best
+            to_left = np.where(previous >= 0, vocabulary.merge(previous, merged), _NONE)
+            lower = np.flatnonzero(np.minimum(to_left, vocabulary.merge(merged, ids[follows])) < best)
+            if len(lower):
+                at, gone, follows = (x[: lower[0] + 1] for x in (at, gone, follows))
+            ids[at], ids[gone], rank[gone] = best, -2, _NONE
+            after[at] = follows
+            before[follows[follows < n]] = at[follows < n]
+            rank[at] = vocabulary.merge(ids[at], ids[follows])
+            ahead = before[at]
+            at, ahead = at[ahead >= 0], ahead[ahead >= 0]
+            rank[ahead] = vocabulary.merge(ids[ahead], ids[at])
+            left -= len(gone)
+        ids = ids[ids >= 0]
+
+
 class _Encoder:
     """Encodes slices of a text column and remembers the pieces it has met."""
 
@@ -205,6 +254,8 @@ class _Encoder:
         self.vocabulary = vocabulary
         self.whole = {t: i for i, t in enumerate(vocabulary.tokens)}
         self.single = np.array([self.whole[bytes([b])] for b in range(256)], np.int32)
+        self.letters = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
+        self.spelled = np.concatenate([[0], np.cumsum([len(t) for t in vocabulary.tokens])])
         self.forget()
 
     def forget(self) -> None:
@@ -212,11 +263,7 @@ class _Encoder:
         self.store, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
-        found = [self.whole.get(p, -1) for p in pieces]
-        ids = [self.single[:0] if i < 0 else np.array([i], np.int32) for i in found]
-        hard = [k for k, i in enumerate(found) if i < 0]
-        for k, i in zip(hard, encode_pieces(self.vocabulary, self.single, [pieces[k] for k in hard])):
-            ids[k] = i
+        ids = self.encode(pieces)
         self.store = np.concatenate([self.store, *ids])
         codes = np.arange(len(ids)) + len(self.starts) - 1
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(i) for i in ids])])
@@ -224,8 +271,21 @@ class _Encoder:
         at = np.searchsorted(self.hashes, hashes[by_hash])
         self.hashes, self.order = np.insert(self.hashes, at, hashes[by_hash]), np.insert(self.order, at, codes[by_hash])
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, joined, and the number of ids of each text."""
+    def encode(self, pieces: list[bytes]) -> list[np.ndarray]:
+        """The ids of each piece; one that is itself a token stays whole."""
+        found = [self.whole.get(p, -1) for p in pieces]
+        ids = [self.single[:0] if i < 0 else np.array([i], np.int32) for i in found]
+        hard = [k for k, i in enumerate(found) if i < 0]
+        for k, i in zip(hard, encode_pieces(self.vocabulary, self.single, [pieces[k] for k in hard])):
+            ids[k] = i
+        return ids
+
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that joined ids stand for."""
+        return _gather(self.letters, self.spelled, ids.astype(np.int64))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all texts, joined, the number of ids of each text, and the bytes they decode to."""
         offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
         raw = texts.buffers()[2].to_pybytes()[offsets[0]: offsets[-1]] if offsets[-1] > offsets[0] else b""
         data = np.frombuffer(raw, np.uint8)
@@ -247,8 +307,33 @@ class _Encoder:
             at = np.searchsorted(self.hashes, hashes)
         codes = self.order[at][codes] if len(hashes) else codes
         counts = np.concatenate([[0], np.cumsum(self.starts[codes + 1] - self.starts[codes])])
-        edges = counts[np.searchsorted(starts, offsets - offsets[0])]
-        return _gather(self.store, self.starts, codes), np.diff(edges)
+        edges = np.searchsorted(starts, offsets - offsets[0])
+        ids = _gather(self.store, self.starts, codes)
+        decoded = self.decode(ids)
+        sizes = np.append(0, np.cumsum(np.diff(self.spelled)[ids]))[counts]
+        if not (np.array_equal(sizes, np.append(starts, len(data))) and np.array_equal(decoded, data)):
+            # Two pieces share a hash: tell the pieces of these texts apart by their bytes.
+            pieces = [raw[i:j] for i, j in zip(starts.tolist(), ends.tolist())]
+            known = dict.fromkeys(pieces)
+            known = dict(zip(known, self.encode(list(known))))
+            found = [known[p] for p in pieces]
+            ids, counts = np.concatenate(found), np.append(0, np.cumsum([len(i) for i in found]))
+            decoded = self.decode(ids)
+        return ids, np.diff(counts[edges]), decoded
+
+
+def _encoded(texts: pa.Array, vocabulary: Vocabulary, digests: list[str] | None = None) -> pa.ListArray:
+    """The ids of each text; adds the SHA-256 of what they decode to to ``digests``."""
+    encoder = _Encoder(vocabulary)
+    ids, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for part in slices(texts, 1 << 20):
+        found, sizes, decoded = encoder(part.fill_null(""))
+        ids.append(found)
+        counts.append(sizes)
+        if digests is not None:
+            ends = np.cumsum(np.append(0, np.diff(encoder.spelled)[found]))[np.append(0, np.cumsum(sizes))].tolist()
+            digests += [hashlib.sha256(decoded[i:j]).hexdigest() for i, j in zip(ends, ends[1:])]
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
 
 
 def bpe_encode(text: Column, vocabulary: Vocabulary) -> Column:
@@ -256,15 +341,22 @@ def bpe_encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     Each piece of the text is encoded on its own; one that is itself a token stays whole.
     """
+    return F.arrow_udf(lambda texts: _encoded(texts, vocabulary), "array<int>")(text)
+
+
+def bpe_round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """A struct of the ``ids`` of :func:`bpe_encode` and ``decoded_sha256``, the digest of the bytes they decode to.
+
+    Both come from one encoding, and the decoded text is never kept.
+    """
 
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        encoder = _Encoder(vocabulary)
-        parts = [encoder(part.fill_null("")) for part in slices(texts, 1 << 20)] or [(np.zeros(0, np.int32), np.zeros(0, int))]
-        ids, counts = (np.concatenate(x) for x in zip(*parts))
-        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids, pa.int32()))
+    @F.arrow_udf("struct<ids:array<int>,decoded_sha256:string>")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        digests: list[str] = []
+        ids = _encoded(texts, vocabulary, digests)
+        return pa.StructArray.from_arrays([ids, pa.array(digests, pa.string())], names=["ids", "decoded_sha256"])
 
-    return encoded(text)
+    return round_trip(text)
 
 
 def _gather(data: np.ndarray, starts: np.ndarray, codes: np.ndarray) -> np.ndarray:

@@ -9,7 +9,6 @@ Forms and elements named like page furniture are left out, unless they hold the
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -39,38 +38,45 @@ LEVELS = 5
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "dropped", "doubtful", "points", "size", "titled")
+    """An open tag.  ``holder`` is the nearest block around it, itself included; ``depth`` counts the tags around it."""
+
+    __slots__ = ("tag", "parent", "depth", "holder", "dropped", "doubtful", "points", "size", "filled", "titled", "out", "region")
 
     def __init__(self, tag: str, parent: _Element | None, dropped: bool, doubtful: bool = False):
         self.tag, self.parent, self.dropped, self.doubtful = tag, parent, dropped, doubtful
-        self.points, self.size, self.titled = 0.0, 0, False
-
-    def around(self) -> Iterator[_Element]:
-        """The element and all that hold it, from the inside out."""
-        element = self
-        while element:
-            yield element
-            element = element.parent
+        self.depth = parent.depth + 1 if parent else 0
+        self.holder: _Element = parent.holder if parent and tag not in BLOCKS else self
+        self.points, self.size, self.filled, self.titled, self.out = 0.0, 0, False, False, False
+        self.region: _Element | None = None
 
 
 class _Page(HTMLParser):
-    """Collects the blocks of a page as (element, text, characters in links)."""
+    """Collects the elements of a page, and its blocks as (element, text, characters in links)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.at = self.root = _Element("", None, False)
+        self.elements = [self.root]
+        #: The open elements of each tag, the innermost last.
+        self.open: dict[str, list[_Element]] = {}
         self.blocks: list[tuple[_Element, str, int]] = []
         self.text: list[str] = []
         self.linked = self.links = 0
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """Where the comment at ``i`` ends; one that is never closed takes the rest of the page."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Where a section such as ``<![if x]>`` ends: at its first ``>``, as in browsers."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def end_block(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
-                holder = self.at
-                while holder.tag not in BLOCKS and holder.parent:
-                    holder = holder.parent
-                self.blocks.append((holder, text, self.linked))
+                self.blocks.append((self.at.holder, text, self.linked))
             self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -91,6 +97,8 @@ class _Page(HTMLParser):
         # A block may turn out to hold the whole page; parts of a line can't.
         doubtful = marked and tag in BLOCKS and tag != "header"
         self.at = _Element(tag, self.at, self.at.dropped or dropped or marked and not doubtful, doubtful)
+        self.elements.append(self.at)
+        self.open.setdefault(tag, []).append(self.at)
 
     def unrelated(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag == "form":
@@ -100,21 +108,17 @@ class _Page(HTMLParser):
         names = re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower())
         if tag == "header" or "header" in names:
             # The header of an article has its title, that of a page does not.
-            around = self.at
-            while around.parent and around.tag != "article":
-                around = around.parent
-            return around.tag != "article"
+            return not self.open.get("article")
         return not UNRELATED.isdisjoint(names)
 
     def end_element(self, tags: set[str], limits: frozenset[str]) -> None:
         """Close the nearest open element of ``tags`` unless one of ``limits`` stands before it."""
-        found = self.at
-        while found.parent and found.tag not in tags:
-            if found.tag in limits:
-                return
-            found = found.parent
-        while found.parent and self.at is not found.parent:
+        nearest = max((self.open[t][-1] for t in tags if self.open.get(t)), key=lambda e: e.depth, default=None)
+        if nearest is None or any(self.open[t][-1].depth > nearest.depth for t in limits if self.open.get(t)):
+            return
+        while self.at is not nearest.parent:
             self.links -= self.at.tag == "a"
+            self.open[self.at.tag].pop()
             self.at = self.at.parent
 
     def handle_endtag(self, tag: str) -> None:
@@ -132,31 +136,37 @@ class _Page(HTMLParser):
                 self.linked += len(data)
 
 
-def _without_furniture(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+def _without_furniture(page: _Page) -> list[tuple[_Element, str, int]]:
     """The blocks outside doubtful elements that do not hold the page itself.
 
     One holds the page if it has most of the text.  A long list of comments has that too, but
     then the title and a fair part of the text stand outside.
     """
-    total, titled = 0, False
-    for element, text, linked in blocks:
-        title = False
-        for e in element.around():
-            title = title or e.tag in ("h1", "main")
-            e.size += len(text) - linked
-            e.titled = e.titled or title
-        total, titled = total + len(text) - linked, titled or title
-    furniture = lambda e: e.doubtful and (2 * e.size <= total or titled and not e.titled and 10 * (total - e.size) >= e.size)
-    return [b for b in blocks if not any(map(furniture, b[0].around()))]
+    for element, text, linked in page.blocks:
+        element.size += len(text) - linked
+        element.filled = True
+    for e in reversed(page.elements):
+        e.titled = e.titled or e.filled and e.tag in ("h1", "main")
+        if e.parent:
+            e.parent.size += e.size
+            e.parent.filled = e.parent.filled or e.filled
+            e.parent.titled = e.parent.titled or e.titled
+    total, titled = page.root.size, page.root.titled
+    for e in page.elements:
+        e.out = (e.parent is not None and e.parent.out or e.doubtful and (
+            2 * e.size <= total or titled and not e.titled and 10 * (total - e.size) >= e.size))
+    return [b for b in page.blocks if not b[0].out]
 
 
 def main_text(html: str) -> str:
     """The article of a page, one line for each block; empty if there is none."""
     page = _Page()
-    page.feed(html)
+    # A tag that the page breaks off in is none.
+    broken = re.compile("<[A-Za-z/!?]").search(html, html.rfind(">") + 1)
+    page.feed(html[: broken.start()] if broken else html)
     page.close()
     page.end_block()
-    blocks = _without_furniture(page.blocks)
+    blocks = _without_furniture(page)
     best = None
     for element, text, linked in blocks:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * max(0.0, 1 - linked / len(text))
@@ -176,19 +186,18 @@ def main_text(html: str) -> str:
         if around.tag == "article":
             best = around
         around = around.parent
-    return "\n".join(text for element, text, linked in blocks if _belongs(element, best, linked <= len(text) / 4))
-
-
-def _belongs(element: _Element, best: _Element, few_links: bool) -> bool:
-    """Whether a block lies in the best element or in a sibling that is part of the article."""
-    while element:
-        if element is best:
-            return True
-        if element.parent is best.parent:
-            plain = element.tag == "p" or element.tag in HEADINGS
-            return few_links and (plain or element.points >= max(3.0, best.points / 5))
-        element = element.parent
-    return False
+    # Each element belongs to the best one or to one of its siblings, or to neither.
+    for e in page.elements:
+        e.region = e if e is best or e.parent is best.parent else e.parent and e.parent.region
+    return "\n".join(text for element, text, linked in blocks if _belongs(element.region, best, linked <= len(text) / 4))
+
+
+def _belongs(region: _Element | None, best: _Element, few_links: bool) -> bool:
+    """Whether a block of ``region`` is in the best element or in a sibling that is part of the article."""
+    if region is None or region is best:
+        return region is best
+    plain = region.tag == "p" or region.tag in HEADINGS
+    return few_links and (plain or region.points >= max(3.0, best.points / 5))
 
 
 def html_text(html: Column) -> Column:

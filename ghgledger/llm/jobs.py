@@ -58,12 +58,11 @@ def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_bpe_job(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document, decode the ids again and return digests of both."""
-    vocabulary = byte_bpe.read_vocabulary(spark)
-    ids = read_table(spark, root, "documents").select("doc_id", byte_bpe.bpe_encode(F.col("text"), vocabulary).alias("ids"))
-    decoded = ids.select("doc_id", "ids", byte_bpe.bpe_decode(F.col("ids"), vocabulary).alias("decoded"))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = byte_bpe.bpe_round_trip(F.col("text"), byte_bpe.read_vocabulary(spark))
+    coded = read_table(spark, root, "documents").select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        "decoded_sha256")
 
 
 def embedding_links_job(spark: SparkSession, root: str) -> DataFrame:

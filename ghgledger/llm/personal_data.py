@@ -51,6 +51,12 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def _byte(digits: str) -> bool:
+    """Whether a number of any length, leading zeros included, is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or "0") <= 255
+
+
 def _mod97(iban: str) -> bool:
     moved = iban[4:] + iban[:4]
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
@@ -76,7 +82,7 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> Iterator[tuple[int,
             if at >= ip:
                 found = _IP.match(text, at)
                 ip = found.end() if found else _DIGITS.match(text, at).end()
-                if found and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.groups()):
+                if found and all(_byte(p) for p in found.groups()):
                     yield at, 1, ip
         elif anchor == "@":
             start = at

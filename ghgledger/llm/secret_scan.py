@@ -9,8 +9,6 @@ like words, whether it stands in a path or for a value, and the words beside it.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -27,7 +25,7 @@ _ASSIGNED = _WORDS + r"[\"'`\]]{0,2}\s{0,4}(?:=>|:=|[:=]{1,2})\s{0,8}"
 _QUOTED = "|".join(rf"(?<={_ASSIGNED}{q})(?:\\.|[^{q}\\\n])++(?={q})" for q in "\"'`")
 _PLAIN = (rf"(?<={_ASSIGNED}[\"'`]?)(?!(?<=[:=])[=>:])(?![\"'`])"
           r"(?:(?![.,;)\]}>\"'`]{1,3}(?:\s|$)|&\w{1,40}=|</)\S)++")
-_VALUE = rf"(?<=[:=>][\s\"'`]{{0,9}})(?:{_QUOTED}|{_PLAIN})"
+_VALUE = rf"(?<=[:=>\s\"'`])(?<=[:=>][\s\"'`]{{0,9}})(?:{_QUOTED}|{_PLAIN})"
 CANDIDATE = rf"{_VALUE}|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{16,}}+={{0,2}}"
 #: Words that make up file names, slugs and identifiers.
 DICTIONARY = ("archive article asset build cache chapter class client config content data date default demo "
@@ -40,12 +38,14 @@ DICTIONARY = ("archive article asset build cache chapter class client config con
 #: Parts of words of several languages, for long words that no list holds.
 SYLLABLES = ("ter na tion al ge schwin dig keit ment ver ant wort lich re pre con in for ma ble un der stand ing "
              "ung heit sprech rou des villes ci men te mos os per so li da").split()
+#: The borders between strings that stand alone.
+ALONE = r"(?<=[\s\"'`,;()<>])|(?=[\s\"'`,;()<>]|[.:!?](?:\s|$))"
 CREDENTIAL_WORDS = _WORDS + r"\W{0,12}$"
 #: Values that name, describe or fetch a secret instead of being one.
 PLACEHOLDERS = (r"(?i)^(none|null|nil|undefined|true|false|yes|no|str|string|text|int|integer|bool|boolean|bytes|any|"
                 r"optional|required|empty|unknown|missing|invalid|expired|hidden|redacted|n/a|input|the|an?|it|is|your|my|"
                 r"his|her|our|their|you|we|he|she|they|i|to|in|of|for|and|or|not|do|see|this|that|there|what|how)\W*$|"
-                r"^(?<sign>[\W_])\k<sign>*$|^<[^<>]*>?$|^[$%]?\{.*|^[$%]\(.*|^\[.*\]$|^\$[a-z_]+$|^x+$|^[a-z_]+(\.[a-z_]+)*[(\[]([\"'].*)?$|"
+                r"^(?<sign>[\W_])\k<sign>*$|^<[^<>]*>?$|^[$%]?\{.*|^[$%]\(.*|^\[.*\]$|^\$[a-z_]+$|^x+$|^[a-z_][a-z_.]*+[(\[]([\"'].*)?$|"
                 r"^(os|process|env|self|this|config|settings|args|request|options)\.[\w.]+$")
 HARMLESS_WORDS = (r"(?i)(sha-?[0-9]*|md5|checksum|digest|hash|commit|revision|uuid|guid|isbn|doi|order|invoice|ticket|"
                   r"tracking|card|phone|tel|fax|serial|article|version)\W{0,6}$")
@@ -188,26 +188,25 @@ def remove_secrets(documents: DataFrame, model: RandomForestClassificationModel,
                    text: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """The documents with every secret replaced by ``mask``.
 
-    A secret is masked wherever it stands in its document: long ones within other strings
-    too, short ones only by themselves, and plain words only as a value, as they also have
-    other uses.  Documents without candidates pass through where they are.
+    A secret is masked at each place where it is a candidate, and wherever else it stands
+    alone between spaces, quotes, brackets or commas.  Plain words are masked only as a value,
+    as they also have other uses.  Null and empty texts and repeated rows pass unchanged.
     """
     found = scan_secrets(documents, model, id, text).where("is_secret")
-    found = cut_lineage(found.groupBy(F.col(id).alias("_id")).agg(F.collect_set("candidate").alias("_secrets")))
-    held = F.coalesce(F.col(text).rlike(CANDIDATE), F.lit(False))
-    # Longer secrets go first, as one may hold another.
-    longest = F.array_sort("_secrets", lambda a, b: F.length(b) - F.length(a))
-    cleaned = F.aggregate(F.coalesce(longest, F.array().cast("array<string>")), F.col(text),
-                          lambda done, secret: _masked(done, secret, mask))
-    touched = documents.where(held).join(found, F.col(id).eqNullSafe(F.col("_id")), "left")
-    return documents.where(~held).unionByName(touched.withColumn(text, cleaned).select(documents.columns))
-
-
-def _masked(text: Column, secret: Column, mask: str) -> Column:
-    """The text with one secret replaced."""
-    literal = F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-    alone = lambda before: F.regexp_replace(text, F.concat(F.lit(before), literal, F.lit(r"(?![\p{L}\p{N}])")),
-                                            F.lit(re.sub(r"([\\$])", r"\\\1", mask)))
-    return (F.when(F.length(secret) >= 16, F.replace(text, secret, F.lit(mask)))
-            .when(secret.rlike(r"^\p{L}*$|^.{1,3}$"), alone(rf"(?<={_ASSIGNED}[\"'`]?)"))
-            .otherwise(alone(r"(?<![\p{L}\p{N}])")))
+    found = cut_lineage(found.groupBy(F.col(id).alias("_id")).agg(F.sort_array(F.collect_set("candidate")).alias("_secrets")))
+    masked = lambda parts, secrets: F.transform(parts, lambda part: F.when(_holds(secrets, part), F.lit(mask)).otherwise(part))
+    values = masked(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), F.col("_secrets"))
+    once = F.array_join(F.flatten(F.zip_with(F.split(text, CANDIDATE, -1), values, lambda between, value: F.array(
+        between, F.coalesce(value, F.lit(""))))), "")
+    peculiar = F.filter("_secrets", lambda secret: ~secret.rlike(r"^\p{L}*$|^.{1,3}$"))
+    touched = (documents.join(found, F.col(id).eqNullSafe(F.col("_id")), "left")
+               .withColumn("_again", F.when(F.size("_secrets") > 0, peculiar)))
+    cleaned = F.array_join(masked(F.split(once, ALONE, -1), F.col("_again")), "")
+    return touched.withColumn(text, F.when(F.col("_secrets").isNull(), F.col(text)).otherwise(cleaned)).select(documents.columns)
+
+
+def _holds(ordered: Column, value: Column) -> Column:
+    """Whether a sorted array holds a value, by halving steps."""
+    steps = F.array(*(F.lit(1 << k) for k in range(24, -1, -1)))
+    at = F.aggregate(steps, F.lit(-1), lambda at, step: F.when(F.get(ordered, at + step) <= value, at + step).otherwise(at))
+    return F.coalesce(F.get(ordered, at) == value, F.lit(False))

@@ -134,8 +134,12 @@ def _score(model: ToxicityModel, texts: pa.Array, threshold: float) -> tuple[np.
     row = words.row[first]
     filled = np.bincount(row, minlength=len(texts)) > 0
     # Sentences that are more likely clean do not add up, or any long text would become toxic.
-    evidence = np.where(z >= 0, _evidence(z, model.bias), 0)
-    score = 1 - np.exp(-np.bincount(row, evidence, len(texts)) - filled * np.logaddexp(0, model.background))
+    # Half the evidence of the strongest of them ranks texts; alone it stays below 0.5.
+    evidence = _evidence(z, model.bias)
+    strongest = np.zeros(len(texts))
+    np.maximum.at(strongest, row[z < 0], evidence[z < 0])
+    total = np.bincount(row[z >= 0], evidence[z >= 0], len(texts)) + strongest / 2
+    score = 1 - np.exp(-total - filled * np.logaddexp(0, model.background))
     found: list[list[dict]] = [[] for _ in range(len(texts))]
     last = np.append(first[1:], len(words)) - 1
     for k in np.flatnonzero(z >= np.log(threshold / (1 - threshold))):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -269,12 +270,67 @@ def test_pipeline_stages(spark, data_dir):
     assert result.count() > 0 and result.where("not lossless or n_tokens != size(ids)").count() == 0
 
 
+def worst(operator):
+    """Texts of about 1 MB in the form that costs an operator most; made up for the tests."""
+    r = random.Random(12)
+    letters = "".join(r.choices("etaoinshrdlu", k=1_000_000))
+    nested = "<div>" * 100_000 + "text, text" + "</i>" * 100_000
+    return {"pieces": [letters, "a" * 1_000_000, "ab" * 500_000],
+            "pages": [nested, "<!--" * 250_000, "<br" * 300_000, "<![x" * 250_000 + ">", "</a " * 250_000],
+            "numbers": ["1.2.3." + "0" * 5000 + "1", "1" * 1_000_000, "1.2.3.4." * 125_000, "a" * 1_000_000 + "@", "+1 " * 300_000],
+            "secrets": ["token=a." + "ab." * 330_000, 'password="' + "a b " * 250_000 + '"',
+                        " ".join(f"token=abc{i}xyz abc{i}xyz." for i in range(30_000))]}[operator]
+
+
+def test_long_pieces_are_encoded_in_time(spark):
+    v = byte_bpe.read_vocabulary(spark)
+    for text in worst("pieces"):
+        start = time.monotonic()
+        ids = byte_bpe._encoded(pa.array([text]), v).to_pylist()[0]
+        assert b"".join(v.tokens[i] for i in ids) == text.encode() and time.monotonic() - start < 60
+    r = random.Random(13)
+    own = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks={t: i for i, t in enumerate(v.tokens)}, special_tokens={})
+    for letters in ("a", "ab", "aab", "etaoin", "é", "-="):
+        text = "".join(r.choices(letters, k=4000)) + letters * 2000
+        assert byte_bpe._encoded(pa.array([text]), v).to_pylist() == [own.encode_ordinary(text)]
+
+
+def test_pieces_with_equal_hashes_stay_apart(spark):
+    # Polynomial hashes modulo a power of two are equal for this word and its complement.
+    bits = [0]
+    for _ in range(10):
+        bits += [1 - b for b in bits]
+    word, other = ("".join(pair[b] for b in bits) for pair in ("ab", "ba"))
+    v = byte_bpe.read_vocabulary(spark)
+    got = table(spark, [f"{word} {other}", f"{other} x {word}"]).select("text", byte_bpe.bpe_round_trip(F.col("text"), v).alias("r"))
+    same = got.select("r.*", F.sha2(F.col("text").cast("binary"), 256).alias("want")).where("want = decoded_sha256")
+    assert same.count() == 2
+
+
+def test_pages_and_numbers_of_any_form_are_read_in_time():
+    start = time.monotonic()
+    for page in worst("pages"):
+        html_text.main_text(page)
+    anchors = personal_data._automaton()
+    found = [len(list(personal_data.find_spans(text, anchors))) for text in worst("numbers")]
+    assert found[0] == 1 and time.monotonic() - start < 60
+    assert html_text.main_text("<p>One, two</p><![x y]><p>three</p>") == "One, two\nthree"
+
+
+def test_secrets_of_any_length_and_number_are_masked(spark):
+    masked = secret_scan.remove_secrets(table(spark, worst("secrets")), jobs.secret_filter(spark)).orderBy("doc_id").collect()
+    assert [len(masked[0].text), len(masked[1].text)] == [len("token=[SECRET]."), len('password="[SECRET]"')]
+    assert "xyz" not in masked[2].text and masked[2].text.count("[SECRET]") == 60_000
+
+
 def test_operators_accept_empty_tables(spark, documents):
     none = documents.where("false")
     vocabulary = byte_bpe.read_vocabulary(spark)
     assert simhash.keep_one_per_group(none).count() == 0
     assert mixing.mix_sources(none)[1].count() == 0
     assert none.select(byte_bpe.bpe_encode(F.col("text"), vocabulary)).count() == 0
+    assert none.select(byte_bpe.bpe_round_trip(F.col("text"), vocabulary)).collect() == []
+    assert none.select(html_text.html_text(F.col("text")), personal_data.personal_data(F.col("text"))).collect() == []
     assert quality_rules.apply_rules(none, quality_rules.order_rules(none)).count() == 0
     assert secret_scan.remove_secrets(none, jobs.secret_filter(spark)).count() == 0
     labels = none.select("doc_id", F.lit(1).alias("quality"), F.lit(1).alias("toxic"))
