@@ -40,10 +40,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts; ``lossless`` says whether the ids decode to the same bytes."""
-    vocabulary = byte_bpe.read_vocabulary(spark)
-    encoded = docs.withColumn("ids", byte_bpe.bpe_encode(F.col("text"), vocabulary))
-    same = byte_bpe.bpe_decode(F.col("ids"), vocabulary) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("lossless"))
+    coded = docs.select("doc_id", "lang", "source", "text",
+                        byte_bpe.bpe_round_trip(F.col("text"), byte_bpe.read_vocabulary(spark)).alias("coded"))
+    same = F.col("coded.decoded_sha256") == F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return coded.select("doc_id", "lang", "source", "coded.ids", F.size("coded.ids").alias("n_tokens"), same.alias("lossless"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
