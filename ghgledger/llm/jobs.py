@@ -14,14 +14,18 @@ from ghgledger.llm import (
     byte_bpe,
     embeddings,
     html_text,
+    language_model,
+    lexical_search,
     mixing,
     personal_data,
     quality_rules,
     resampling,
     secret_scan,
     simhash,
+    spelling,
     toxicity,
 )
+from ghgledger.session import cut_lineage
 from ghgledger.sources.tables import read_table
 
 
@@ -111,3 +115,24 @@ def secret_filter(spark: SparkSession) -> RandomForestClassificationModel:
 def secret_scan_job(spark: SparkSession, root: str) -> DataFrame:
     """All strings in documents that look like secrets, with the forest's verdict."""
     return secret_scan.scan_secrets(read_table(spark, root, "documents"), secret_filter(spark))
+
+
+def spelling_job(spark: SparkSession, root: str) -> DataFrame:
+    """Group the spelling variants of all long words of the documents, planted misspellings included."""
+    words = spelling.count_words(read_table(spark, root, "documents"), noise=True)
+    return spelling.spelling_forms(cut_lineage(words))
+
+
+def language_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document by a language model that learns from four fifths of them."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    training = documents.where(~held)
+    counts = cut_lineage(language_model.count_tokens(training))
+    model = language_model.fit(training, counts)
+    return language_model.score_texts(documents.withColumn("held_out", held), model, counts)
+
+
+def lexical_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for the text of each benchmark item."""
+    return lexical_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
