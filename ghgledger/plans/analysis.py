@@ -30,8 +30,13 @@ def intensity(totals: DataFrame, wide: DataFrame) -> DataFrame:
         "actor_id", "year", "emissions", "gdp", safe_ratio("emissions", "gdp").alias("intensity"))
 
 
-def kaya_factors(totals: DataFrame, wide: DataFrame) -> DataFrame:
-    """Emissions split into population x GDP/person x energy/GDP x emissions/energy."""
+def kaya_factors(totals: DataFrame, wide: DataFrame, max_age: int = 0) -> DataFrame:
+    """Emissions split into population x GDP/person x energy/GDP x emissions/energy.
+
+    With ``max_age`` above 0, indicators up to that many years older than the total stand in for missing ones.
+    """
+    if max_age:
+        wide = latest_known(wide, max_age)
     joined = totals.select("actor_id", "year", "emissions").join(wide, ["actor_id", "year"], "left")
     return joined.select(
         "actor_id", "year", "emissions", "population",
@@ -40,6 +45,28 @@ def kaya_factors(totals: DataFrame, wide: DataFrame) -> DataFrame:
         safe_ratio("emissions", "energy").alias("emissions_per_energy"))
 
 
+def latest_known(wide: DataFrame, max_age: int = 5) -> DataFrame:
+    """For every actor and year the latest indicators known by then, each at most ``max_age`` years old.
+
+    Adds the year that each value is from.  A value is handed on to the years it may serve and
+    the newest one stays, so the work spreads over actors and years however many values an actor has.
+    """
+    names = ["population", "gdp", "energy"]
+    served = wide.withColumn("_age", F.explode(F.sequence(F.lit(0), F.lit(max_age))))
+    newest = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("_from").alias("year"), F.col(c).alias("value")))).alias(c)
+    best = served.select("actor_id", F.col("year").alias("_from"), (F.col("year") + F.col("_age")).alias("year"), *names).groupBy(
+        "actor_id", "year").agg(*map(newest, names))
+    return best.select("actor_id", "year", *[x for c in names for x in (
+        F.col(f"{c}.value").alias(c), F.col(f"{c}.year").alias(f"{c}_year"))])
+
+
+def totals_with_latest_context(totals: DataFrame, wide: DataFrame, max_age: int = 5) -> DataFrame:
+    """Each reported total beside the latest population, GDP and energy use known for its year."""
+    known = totals.where(F.col("emissions").isNotNull()).select("actor_id", "year", "emissions")
+    joined = known.join(latest_known(wide, max_age), ["actor_id", "year"], "left")
+    return joined.withColumns({"per_capita": safe_ratio("emissions", "population"), "per_gdp": safe_ratio("emissions", "gdp")})
+
+
 def kaya_change_drivers(factors: DataFrame) -> DataFrame:
     """Each change in an actor's emissions, split into the effects of the four factors.
 
@@ -228,6 +255,12 @@ def kaya_factors_job(spark, root) -> DataFrame:
     return kaya_factors(totals, _wide(t))
 
 
+def totals_with_latest_context_job(spark, root) -> DataFrame:
+    """Reported totals beside the latest indicators of the five years up to them."""
+    t, totals = _inputs(spark, root)
+    return totals_with_latest_context(totals, _wide(t))
+
+
 def kaya_change_drivers_job(spark, root) -> DataFrame:
     """Changes in emissions explained by population, wealth, energy and carbon intensity."""
     return kaya_change_drivers(kaya_factors_job(spark, root))

@@ -4,6 +4,9 @@ Processed tables are headered UTF-8 CSV: a field is quoted only when it holds th
 separator or a quote, inner quotes are doubled, NULL is an empty field and lines
 end with CRLF.  Leading and trailing spaces are data and are kept.  Codes stay
 text: ``NA`` (Namibia) is never read as a missing value.
+
+A quoted field may hold line breaks, so files are read record by record, each file by one
+task.  Large tables are written as folders of many files, which are read in parallel.
 """
 
 from __future__ import annotations
@@ -37,6 +40,7 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "multiLine": "true",
 }
 
 
@@ -68,6 +72,42 @@ def read_csv_strings(spark: SparkSession, path: str, keep_empty: bool = False,
     return spark.read.options(**{**READ_OPTIONS, **extra, **options}).csv(path)
 
 
+def read_records(spark: SparkSession, path: str, fields: Sequence[str] | None = None,
+                 line_end: str | None = None) -> DataFrame:
+    """Every record of headered CSV files as text, with its place and what is wrong with it.
+
+    Adds ``file``, ``record`` (1-based place in its file), ``problem`` ('too few fields',
+    'too many fields', 'unreadable' or NULL) and ``original``, the text of a broken record, whose
+    fields are all NULL.  Empty fields are NULL.  ``fields`` names the columns; by default the
+    header does.  With ``line_end`` given, as in files from elsewhere, line breaks inside fields stay exactly
+    as they are; without it they are read as :func:`write_table_csv` writes them.
+    """
+    options = {**READ_OPTIONS, **({"lineSep": line_end} if line_end else {})}
+    fields = list(fields) if fields else spark.read.options(**options).csv(path).columns
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*fields, "original"]])
+    rows = spark.read.schema(schema).options(**options, columnNameOfCorruptRecord="original").csv(path)
+    rows = number_lines(rows.withColumn("file", F.col("_metadata.file_path")), "record")
+    # Separators inside quotes are text.
+    found = F.regexp_count(F.regexp_replace("original", '"[^"]*"', ""), F.lit(",")) + 1
+    problem = (F.when(F.col("original").isNull(), None).when(found < len(fields), "too few fields")
+               .when(found > len(fields), "too many fields").otherwise("unreadable"))
+    whole = F.col("original").isNull()
+    return rows.select("file", F.col("record").cast("bigint").alias("record"), problem.alias("problem"), "original",
+                       *[F.when(whole & (F.col(c) != ""), F.col(c)).alias(c) for c in fields])
+
+
+def set_broken_aside(records: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write :func:`read_records` as two tables, the whole records and the broken ones with place and reason.
+
+    They go to the new folders ``records`` and ``broken`` under ``folder``; returns both, read back.
+    """
+    records = cut_lineage(records)
+    records.where("problem IS NULL").drop("problem", "original").write.parquet(f"{folder}/records")
+    records.where("problem IS NOT NULL").select("file", "record", "problem", "original").write.parquet(f"{folder}/broken")
+    read = records.sparkSession.read
+    return read.parquet(f"{folder}/records"), read.parquet(f"{folder}/broken")
+
+
 def conform(df: DataFrame, schema: T.StructType, allow_unknown: bool = False) -> DataFrame:
     """Bind text columns by name to ``schema``: convert types, fill absent columns.
 
@@ -90,9 +130,16 @@ def conform(df: DataFrame, schema: T.StructType, allow_unknown: bool = False) ->
 
 
 def read_table_csv(spark: SparkSession, path: str, schema: T.StructType,
-                   keep_empty: bool = False) -> DataFrame:
-    """Read a processed table whose header may reorder or omit nullable columns."""
-    return conform(read_csv_strings(spark, path, keep_empty), schema)
+                   keep_empty: bool = False, broken_to: str | None = None) -> DataFrame:
+    """Read a processed table whose header may reorder or omit nullable columns.
+
+    With ``broken_to``, a folder for this read, records with too few or too many fields are
+    written there with file, place and reason; otherwise missing fields are NULL and extra ones dropped.
+    """
+    if broken_to is None:
+        return conform(read_csv_strings(spark, path, keep_empty), schema)
+    whole, _ = set_broken_aside(read_records(spark, path), broken_to)
+    return conform(whole.drop("file", "record"), schema)
 
 
 def read_code_list(spark: SparkSession, path: str, line_numbers: bool = False) -> DataFrame:

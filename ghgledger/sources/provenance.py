@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +11,16 @@ from ghgledger.session import work_dir
 from ghgledger.sources.tables import read_table
 
 
+SOURCE_PARTS = "publisher string, dataset string, name string, published string, version string, url string"
+
+
+def source_records(parts: DataFrame) -> DataFrame:
+    """One ``data_sources`` row with id ``publisher:dataset`` for each row of :data:`SOURCE_PARTS`."""
+    return parts.select(
+        F.concat_ws(":", "publisher", "dataset").alias("id"), "name", "publisher",
+        F.to_timestamp_ntz("published", F.lit("yyyy-MM-dd")).alias("published_date"), "version", "url")
+
+
 def source_record(spark: SparkSession, publisher: str, dataset: str, name: str,
                   published: str | None = None, version: str | None = None,
                   url: str | None = None) -> DataFrame:
@@ -22,22 +31,14 @@ def source_record(spark: SparkSession, publisher: str, dataset: str, name: str,
     """
     if published is not None and date.fromisoformat(published).isoformat() != published:
         raise ValueError(f"not a date of the form yyyy-mm-dd: {published}")
-    row = spark.range(1).select(
-        F.format_string("%s:%s", F.lit(publisher), F.lit(dataset)).alias("id"),
-        F.lit(name).alias("name"), F.lit(publisher).alias("publisher"),
-        F.to_timestamp_ntz(F.lit(published), F.lit("yyyy-MM-dd")).alias("published_date"),
-        F.lit(version).cast("string").alias("version"), F.lit(url).cast("string").alias("url"))
-    return row
+    return source_records(spark.createDataFrame([(publisher, dataset, name, published, version, url)], SOURCE_PARTS))
 
 
 def source_record_job(spark: SparkSession, root: str) -> DataFrame:
-    """Make the provenance row of every listed source from its parts, and write them.
-
-    The list of sources is short: there is one for each published dataset, not for each delivery.
-    """
+    """Make the provenance row of every listed source from its parts, and write them."""
     listed = read_table(spark, root, "data_sources").where(F.col("id").rlike("(?s)^[^:]+:.+"))
-    listed = listed.withColumn("day", F.date_format("published_date", "yyyy-MM-dd")).collect()
-    rows = [source_record(spark, *r.id.split(":", 1), r.name, r.day, r.version, r.url) for r in listed]
+    parts = F.split("id", ":", 2)
     out = f"{work_dir(spark, 'sources')}/data_sources"
-    reduce(DataFrame.unionByName, rows).write.parquet(out)
+    source_records(listed.select(parts[0].alias("publisher"), parts[1].alias("dataset"), "name",
+                                 F.date_format("published_date", "yyyy-MM-dd").alias("published"), "version", "url")).write.parquet(out)
     return spark.read.parquet(out)

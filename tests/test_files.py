@@ -65,6 +65,24 @@ def test_location_parts_latin1_and_line_numbers(spark, scratch):
                    (2, 1, "QQQ", "Zürich", None, None)]
 
 
+def test_records_hold_line_breaks_and_broken_ones_are_set_aside(spark, scratch):
+    # A deliberately damaged file, made up for the test.
+    path = os.path.join(scratch, "e.csv")
+    with open(path, "wb") as f:
+        f.write(b'id,name,type\r\n"1","a\r\nb, ""c""","x"\r\n"2","d\re"\r\n"3","f\ng","x","y, z"\r\n"4",,"NA"\r\n'
+                b'"5","\r","null"\r\n6,"h, i\nj"\r\n')
+    rows = files.read_records(spark, path, line_end="\r\n")
+    got = {r.record: (r.problem, r.id, r.name, r.type) for r in rows.collect()}
+    assert got == {1: (None, "1", 'a\r\nb, "c"', "x"), 2: ("too few fields", None, None, None),
+                   3: ("too many fields", None, None, None), 4: (None, "4", None, "NA"), 5: (None, "5", "\r", "null"),
+                   6: ("too few fields", None, None, None)}
+    whole, broken = files.set_broken_aside(rows, os.path.join(scratch, "out"))
+    assert whole.count() == 3 and {r.original for r in broken.collect()} == {
+        '"2","d\re"', '"3","f\ng","x","y, z"', '6,"h, i\nj"'}
+    table = files.read_table_csv(spark, path, ACTOR, broken_to=os.path.join(scratch, "aside"))
+    assert sorted(r.id for r in table.collect()) == ["1", "4", "5"]
+
+
 def test_scan_sources_reads_listed_folders_only(spark, scratch):
     for folder in ("src_a", "src_b", "legacy_unlisted"):
         os.makedirs(os.path.join(scratch, folder))
@@ -83,8 +101,8 @@ def test_scan_sources_reads_listed_folders_only(spark, scratch):
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-TEXT = st.one_of(st.none(), st.sampled_from(["NA", "null", " x ", "a,b", 'say "hi"', "Açaí", ""]),
-                 st.text(alphabet='abcXYZ ,"éü-', min_size=1, max_size=8))
+TEXT = st.one_of(st.none(), st.sampled_from(["NA", "null", " x ", "a,b", 'say "hi"', "Açaí", "", "a\nb", "a\r\nb", "\r"]),
+                 st.text(alphabet='abcXYZ ,"éü-\n\r', min_size=1, max_size=8))
 
 
 @settings(max_examples=5, deadline=None)

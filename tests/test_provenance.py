@@ -1,7 +1,7 @@
 import datetime as dt
 
 from ghgledger.operators.audit import stamp_audit
-from ghgledger.sources.provenance import source_record
+from ghgledger.sources.provenance import source_record, source_record_job
 
 
 def test_source_record(spark):
@@ -12,6 +12,13 @@ def test_source_record(spark):
     assert source_record(spark, "p", "d", "n").collect()[0].published_date is None
 
 
+def test_no_listed_source_gives_an_empty_table(spark, scratch):
+    rows = spark.createDataFrame([("nocolon", "n", None, None, None, None)],
+                                 "id string, name string, publisher string, published_date timestamp_ntz, version string, url string")
+    rows.write.parquet(f"{scratch}/data_sources.parquet")
+    assert source_record_job(spark, scratch).count() == 0
+
+
 def test_stamp_audit_keeps_existing_times(spark):
     at = dt.datetime(2025, 1, 2, 3, 4, 5)
     old = dt.datetime(2020, 1, 1)
