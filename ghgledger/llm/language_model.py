@@ -174,7 +174,11 @@ def fit(documents: DataFrame, counts: DataFrame, text: str = "text") -> Language
 
     A first round over a sixteenth of the texts gives all tasks a common start.
     """
-    known = counts.orderBy(F.desc("n"), "word").limit(KNOWN).collect()
+    # The counts fall into few magnitudes; take the highest that hold no more than KNOWN words.
+    sizes = counts.groupBy(F.floor(8 * F.log2("n")).alias("size")).count().orderBy(F.desc("size")).collect()
+    reached = np.cumsum([r["count"] for r in sizes]) <= KNOWN
+    least = sizes[int(reached.sum()) - 1]["size"] if reached.any() else math.inf
+    known = sorted(counts.where(F.floor(8 * F.log2("n")) >= least).collect(), key=lambda r: (-r["n"], bytes(r["word"])))
     total = counts.agg(F.sum("n"), F.count("n")).first()
     own = {bytes(r["word"]): k for k, r in enumerate(known[: OWN - 1])}
     own.setdefault(END, OWN - 1)
@@ -253,7 +257,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, counts: DataFrame, t
             rare.append([w for w in words if w not in log_count] if len(logs) < len(words) else [])
             counted.append((len(words), len(logs), math.fsum(logs)))
             held += map(classes.__getitem__, words)
-            if len(held) > 500_000:
+            if len(held) > 2_000_000:
                 finish()
         finish()
         columns = list(zip(*rows)) or [()] * 4
