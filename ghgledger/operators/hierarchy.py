@@ -140,6 +140,22 @@ def shortest_pairs(edges: DataFrame) -> DataFrame:
             F.min("distance").alias("distance")))
 
 
+def descend(edges: DataFrame, root_id: str) -> DataFrame:
+    """Every ``id`` below ``root_id`` over ``edges`` (child, parent), with its smallest ``distance``.
+
+    Walks down from the root one link a round, so nothing outside its subtree is touched.
+    """
+    edges = cut_lineage(edges.select(F.col("child").alias("id"), "parent"))
+    latest = edges.where(F.col("parent") == root_id).where(F.col("id") != root_id).select("id", F.lit(1).alias("distance")).distinct()
+    every = latest = cut_lineage(latest)
+    while not latest.isEmpty():
+        above = latest.select(F.col("id").alias("parent"), (F.col("distance") + 1).alias("distance"))
+        further = edges.where(F.col("id") != root_id).join(above, "parent").select("id", "distance").distinct()
+        latest = cut_lineage(further.join(every, "id", "left_anti"))
+        every = cut_lineage(every.unionByName(latest))
+    return every
+
+
 def find_cycles(starts: DataFrame, edges: DataFrame, group: str) -> DataFrame:
     """``(group, id, cycle_length)`` of starts that lie on a cycle of their group's links.
 

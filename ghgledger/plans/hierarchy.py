@@ -10,6 +10,8 @@ from ghgledger.operators.hierarchy import (
     ancestor_closure,
     chains,
     climb,
+    descend,
+    edges_within,
     single_parent,
 )
 from ghgledger.operators.ordering import global_position
@@ -116,11 +118,10 @@ def busiest_location_country(locations: DataFrame) -> str:
     return top[0]["country"]
 
 
-def actors_within(closure: DataFrame, types: DataFrame, root_id: str,
-                  wanted_types: tuple[str, ...] | None = None) -> DataFrame:
+def actors_within(actors: DataFrame, root_id: str, wanted_types: tuple[str, ...] | None = None) -> DataFrame:
     """Every actor below ``root_id`` at any depth, with distance and type."""
-    below = (closure.where((F.col("ancestor_id") == root_id) & (F.col("distance") >= 1))
-             .select("id", F.col("distance").cast("int").alias("distance")))
+    below = descend(edges_within(actors, actors), root_id)
+    types = actor_types(actors.join(below, "id", "left_semi"))
     out = below.join(types, "id", "left").select("id", "type", "distance")
     if wanted_types is not None:
         out = out.where(F.col("type").isin(*wanted_types))
@@ -154,9 +155,7 @@ def actor_paths_job(spark: SparkSession, root: str) -> DataFrame:
 def actors_within_job(spark: SparkSession, root: str) -> DataFrame:
     """Actors below the country that holds the most location rows."""
     t = Tables(spark, root)
-    actors = _actors(spark, root)
-    closure, _ = actor_closure(actors)
-    return actors_within(closure, actor_types(actors), busiest_location_country(t.location_codes))
+    return actors_within(_actors(spark, root), busiest_location_country(t.location_codes))
 
 
 def city_counts_by_parent_job(spark: SparkSession, root: str) -> DataFrame:
