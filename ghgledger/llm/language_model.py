@@ -155,7 +155,8 @@ def _trained(documents: DataFrame, model: LanguageModel, text: str) -> np.ndarra
             if len(held) >= 64 * _BATCH:
                 train(parameters, np.array(held), share, end, random, squares)
                 seen, held = seen + len(held), []
-        if held:
+        # One pass over a small partition takes too few steps, so it is read several times.
+        for _ in range(1 if seen else 6) if held else ():
             train(parameters, np.array(held), share, end, random, squares)
         seen += len(held)
         if seen:
