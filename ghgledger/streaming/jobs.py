@@ -1,14 +1,14 @@
 """Incremental jobs over delivery streams.
 
 Every job reads a stream of rows (for example new Parquet files landing in a folder)
-and processes each micro-batch with ``foreachBatch``.  Results with one row per key are
-upserted into a :class:`~ghgledger.streaming.current.CurrentTable`; reports are written
-under ``epoch=<n>``.  Spark's streaming checkpoint records which input belongs to which
-epoch, so after a crash the same epoch is replayed with the same rows and has the same
-effect: nothing is lost or written twice.
-
-Which row of a key stays is a min or max over an explicit order, so the result depends
-neither on how the stream was split into micro-batches nor on late rows.
+and appends what each micro-batch adds to plain Parquet tables with ``foreachBatch``.
+Readers choose the row of each key in one aggregation.  The choice is a min or max over an
+explicit order, so the result depends neither on how the stream was split into
+micro-batches nor on late rows, and a micro-batch that is written twice after a crash
+changes nothing.
+
+Tables grow with every delivery.  While a stream is stopped, ``compact`` writes the chosen
+rows to a new store, where the stream goes on with the same checkpoint.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from ghgledger.operators.violations import VIOLATION_COLUMNS, VIOLATION_SCHEMA,
 from ghgledger.plans.actors import all_actors_of, choose_locations, city_actors
 from ghgledger.schemas import ACTOR_COLUMNS, REQUIRED_COLUMNS
 from ghgledger.session import cut_lineage
-from ghgledger.streaming.current import CurrentTable
 
 EMISSION_COLUMNS = ["id", "actor_id", "year", "sector", "gas_id", "emissions", "units",
                     "datasource_id", "batch_id", "submitted_at"]
@@ -44,14 +43,14 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
         raise query.exception()
 
 
-def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+def _append(rows: DataFrame, path: str) -> None:
+    rows.write.mode("append").parquet(path)
 
 
-def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All epochs' rows; none before the first epoch."""
+def _read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows appended so far; none before the first micro-batch."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -61,10 +60,6 @@ def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Emission rows: validation, first valid version per id, quarantine.
 
-def _emissions(store: str) -> CurrentTable:
-    return CurrentTable(f"{store}/emissions", ["id"])
-
-
 def _first_valid(rows: DataFrame) -> DataFrame:
     return keep_first(rows.select(*EMISSION_COLUMNS), ["id"], [
         F.col("submitted_at"), F.col("batch_id"), nulls_last(F.col("emissions")), F.col("emissions")])
@@ -73,49 +68,54 @@ def _first_valid(rows: DataFrame) -> DataFrame:
 def append_emissions(stream: DataFrame, refs: dict[str, DataFrame], store: str,
                      checkpoint: str) -> None:
     """Store the first valid version of each id; quarantine invalid rows with their violations."""
-    table = _emissions(store)
-    table.create(stream.sparkSession)
-
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = normalize_nulls(batch.select(*EMISSION_COLUMNS)).distinct()
         flagged = flag_rows(rows, REQUIRED_COLUMNS["emission_facts"], references=refs).persist()
-        table.upsert(flagged.where(F.size("_found") == 0), epoch, _first_valid)
+        _append(_first_valid(flagged.where(F.size("_found") == 0)), f"{store}/emissions")
         # Each row carries its own violations, so rows that share an id stay apart.
         invalid = flagged.withColumn("_v", F.explode("_found")).select(*EMISSION_COLUMNS, "_v.*")
-        _write_epoch(invalid, f"{store}/quarantine", epoch)
+        _append(invalid, f"{store}/quarantine")
         flagged.unpersist()
 
     run_stream(stream, handle, checkpoint)
 
 
 def stored_emissions(spark: SparkSession, store: str) -> DataFrame:
-    """The stored table: one row per id, its first valid version."""
-    return _emissions(store).read(spark, EMISSION_SCHEMA).select(*EMISSION_COLUMNS)
+    """One row per id: its first valid version."""
+    rows = _first_valid(_read_appended(spark, f"{store}/emissions", EMISSION_SCHEMA))
+    return rows.select(*EMISSION_COLUMNS)
+
+
+QUARANTINE_SCHEMA = f"{EMISSION_SCHEMA}, rule string, column string, value string"
+
+
+def quarantined_emissions(spark: SparkSession, store: str) -> DataFrame:
+    """Invalid rows, one for each of their violations."""
+    return _read_appended(spark, f"{store}/quarantine", QUARANTINE_SCHEMA).distinct()
 
 
 # ---------------------------------------------------------------------------
 # Cities from a stream of location rows.
 
-def _cities(store: str) -> CurrentTable:
-    return CurrentTable(f"{store}/actor", ["id"])
+CITY_SCHEMA = ", ".join(f"{c} string" for c in ACTOR_COLUMNS) + ", line_no bigint"
+
+
+def _first_line(rows: DataFrame) -> DataFrame:
+    return keep_first(rows, ["id"], [F.col("line_no")])
 
 
 def harmonize_cities_stream(stream: DataFrame, known_ids: DataFrame, store: str,
                             checkpoint: str) -> None:
-    """Upsert city actors; of each id the kept location row with the smallest file position stays."""
-    table = _cities(store)
-    table.create(stream.sparkSession)
-
+    """Append city actors; of each id the kept location row with the smallest file position counts."""
     def handle(batch: DataFrame, epoch: int) -> None:
         chosen = choose_locations(batch, known_ids, ["id"])
-        rows = city_actors(chosen, ["line_no"])
-        table.upsert(rows, epoch, lambda r: keep_first(r, ["id"], [F.col("line_no")]))
+        _append(_first_line(city_actors(chosen, ["line_no"])), f"{store}/actor")
 
     run_stream(stream, handle, checkpoint)
 
 
 def stored_cities(spark: SparkSession, store: str) -> DataFrame:
-    return _cities(store).read(spark, ", ".join(f"{c} string" for c in ACTOR_COLUMNS)).select(*ACTOR_COLUMNS)
+    return _first_line(_read_appended(spark, f"{store}/actor", CITY_SCHEMA)).select(*ACTOR_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -126,10 +126,6 @@ INDICATOR_SCHEMA = ("actor_id string, year int, indicator string, datasource_id
                     "value double, submitted_at timestamp, batch_id bigint")
 
 
-def _indicators(store: str) -> CurrentTable:
-    return CurrentTable(f"{store}/indicators", INDICATOR_KEY)
-
-
 def _latest(rows: DataFrame) -> DataFrame:
     """Per key the newest submission, then the largest batch, then the largest id."""
     newest = F.max(F.struct("submitted_at", "batch_id", "id", "value")).alias("_l")
@@ -137,55 +133,53 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 
 def latest_indicators_stream(stream: DataFrame, store: str, checkpoint: str) -> None:
-    """Upsert the newest value per (actor, year, indicator, source); late older rows lose."""
-    table = _indicators(store)
-    table.create(stream.sparkSession)
-    run_stream(stream, lambda batch, epoch: table.upsert(batch.where(F.col("value").isNotNull()), epoch, _latest),
-               checkpoint)
+    """Append values; the newest per (actor, year, indicator, source) counts, late older rows lose."""
+    run_stream(stream, lambda batch, epoch: _append(_latest(batch.where(F.col("value").isNotNull())),
+                                                    f"{store}/indicators"), checkpoint)
 
 
 def stored_indicators(spark: SparkSession, store: str) -> DataFrame:
-    return _indicators(store).read(spark, INDICATOR_SCHEMA).select(*INDICATOR_KEY, "id", "value", "submitted_at")
+    rows = _latest(_read_appended(spark, f"{store}/indicators", INDICATOR_SCHEMA))
+    return rows.select(*INDICATOR_KEY, "id", "value", "submitted_at")
 
 
 # ---------------------------------------------------------------------------
 # Sums per source, year and unit over current versions.
 
 SUM_KEY = ["datasource_id", "year", "units"]
-SUM_SCHEMA = "datasource_id string, year int, units string, emissions double, n_ids long"
 
 
-def _versions(store: str) -> CurrentTable:
-    return CurrentTable(f"{store}/versions", ["id"])
+def source_year_totals_stream(stream: DataFrame, store: str, checkpoint: str) -> None:
+    """Append the newest version of each id, from which the sums are taken."""
+    run_stream(stream, lambda batch, epoch: _append(latest_version(batch.select(*EMISSION_COLUMNS)),
+                                                    f"{store}/versions"), checkpoint)
 
 
-def source_year_totals_stream(stream: DataFrame, store: str, checkpoint: str) -> None:
-    """Maintain sums per (source, year, unit) as corrections replace earlier versions.
+def maintained_totals(spark: SparkSession, store: str) -> DataFrame:
+    """Sums per (source, year, unit); a correction withdraws the version it replaces."""
+    current = latest_version(_read_appended(spark, f"{store}/versions", EMISSION_SCHEMA))
+    return current.where(F.col("emissions").isNotNull()).groupBy(*SUM_KEY).agg(
+        F.sum("emissions").alias("emissions"), F.count("emissions").alias("n_ids"))
 
-    The current version of every id is kept in one table.  An update sums the parts it
-    rewrote anew, so a correction withdraws the earlier figure without rounding errors
-    piling up; the sums of all other parts stay.
-    """
-    versions, sums = _versions(store), f"{store}/sums"
-    versions.create(stream.sparkSession)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        parts = versions.upsert(batch.select(*EMISSION_COLUMNS), epoch, latest_version)
-        if parts is not None:
-            touched = parts.groupBy("part", *SUM_KEY).agg(F.sum("emissions").alias("emissions"),
-                                                          F.count("emissions").alias("n_ids"))
-            _write_epoch(touched, sums, epoch)
+# ---------------------------------------------------------------------------
+# Smaller stores.
 
-    run_stream(stream, handle, checkpoint)
+#: Each table of a store: its columns and the choice of the rows that count.
+_TABLES = {
+    "emissions": (EMISSION_SCHEMA, _first_valid),
+    "quarantine": (QUARANTINE_SCHEMA, DataFrame.distinct),
+    "actor": (CITY_SCHEMA, _first_line),
+    "indicators": (INDICATOR_SCHEMA, _latest),
+    "versions": (EMISSION_SCHEMA, latest_version),
+    "violations": (VIOLATION_SCHEMA, DataFrame.distinct),
+}
 
 
-def maintained_totals(spark: SparkSession, store: str) -> DataFrame:
-    """The maintained sums: those of every part's newest update, combined."""
-    log = _read_log(spark, f"{store}/sums", f"part int, epoch int, {SUM_SCHEMA}")
-    newest = log.groupBy("part").agg(F.max("epoch").alias("epoch"))
-    total = log.join(F.broadcast(newest), ["part", "epoch"]).groupBy(*SUM_KEY).agg(
-        F.sum("emissions").alias("emissions"), F.sum("n_ids").cast("bigint").alias("n_ids"))
-    return total.where("n_ids > 0")
+def compact(spark: SparkSession, store: str, new_store: str, table: str) -> None:
+    """Write the rows of a table that count to a new store; the old one stays as it is."""
+    schema, choose = _TABLES[table]
+    choose(_read_appended(spark, f"{store}/{table}", schema)).write.parquet(f"{new_store}/{table}")
 
 
 # ---------------------------------------------------------------------------
@@ -196,14 +190,14 @@ def violation_stream(stream: DataFrame, refs: dict[str, DataFrame], store: str,
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = normalize_nulls(batch.select(*EMISSION_COLUMNS))
         flagged = flag_rows(rows, REQUIRED_COLUMNS["emission_facts"], references=refs)
-        _write_epoch(listed_violations(flagged, "emission_facts").distinct(), f"{store}/violations", epoch)
+        _append(listed_violations(flagged, "emission_facts").distinct(), f"{store}/violations")
 
     run_stream(stream, handle, checkpoint)
 
 
 def violation_counts(spark: SparkSession, store: str) -> DataFrame:
-    log = _read_log(spark, f"{store}/violations", VIOLATION_SCHEMA)
-    return log.select(*VIOLATION_COLUMNS).distinct().groupBy("batch_id", "rule", "column").agg(
+    found = _read_appended(spark, f"{store}/violations", VIOLATION_SCHEMA)
+    return found.select(*VIOLATION_COLUMNS).distinct().groupBy("batch_id", "rule", "column").agg(
         F.count(F.lit(1)).alias("n_violations"), F.count_distinct("id").alias("n_ids"))
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import functions as F
 
 from ghgledger.streaming.jobs import (
     append_emissions,
+    compact,
     harmonize_cities_stream,
     latest_indicators_stream,
     maintained_totals,
+    quarantined_emissions,
     source_year_totals_stream,
     stored_cities,
     stored_emissions,
@@ -55,6 +57,21 @@ def test_latest_indicator_independent_of_split_and_arrival(spark, scratch):
     assert got == {("gdp", 2000): ("i2", 2.0), ("population", 2000): ("i6", 8.0)}
 
 
+def test_rows_written_twice_and_compacted_stores_change_nothing(spark, scratch):
+    df = rows(spark)
+    store = run_split(spark, df, os.path.join(scratch, "twice"), ["id"], 2, latest_indicators_stream)
+    once = sorted(tuple(r) for r in stored_indicators(spark, store).collect())
+    # A lost checkpoint makes the stream write all its rows again.
+    landing = os.path.join(scratch, "twice", "landing")
+    again = spark.readStream.schema(df.schema).parquet(landing)
+    latest_indicators_stream(again, store, os.path.join(scratch, "twice", "new checkpoint"))
+    assert sorted(tuple(r) for r in stored_indicators(spark, store).collect()) == once
+    smaller = os.path.join(scratch, "smaller")
+    compact(spark, store, smaller, "indicators")
+    assert spark.read.parquet(f"{smaller}/indicators").count() == len(once)
+    assert sorted(tuple(r) for r in stored_indicators(spark, smaller).collect()) == once
+
+
 def test_corrections_replace_earlier_contributions(spark, scratch):
     import datetime as dt
     schema = ("id string, actor_id string, year int, sector string, gas_id string, "
@@ -102,5 +119,5 @@ def test_invalid_rows_keep_their_own_violations(spark, scratch):
     refs = {"actor_id": ids("NA"), "datasource_id": ids("s"), "sector": ids("1.A"), "gas_id": ids("CO2")}
     store = run_split(spark, df, scratch, ["submitted_at"], 2, lambda s, st, ck: append_emissions(s, refs, st, ck))
     assert [r.emissions for r in stored_emissions(spark, store).collect()] == [3.0]
-    found = {(r.emissions, r.rule, r.column) for r in spark.read.parquet(f"{store}/quarantine").collect()}
+    found = {(r.emissions, r.rule, r.column) for r in quarantined_emissions(spark, store).collect()}
     assert found == {(1.0, "foreign_key", "actor_id"), (2.0, "foreign_key", "sector"), (5.0, "required", "id")}
