@@ -9,6 +9,7 @@ referenced ids; nothing is collected to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,11 +52,13 @@ def missing_reference_violations(df: DataFrame, table: str, column: str, targets
 
 def flag_rows(df: DataFrame, required: Sequence[str] = (), allowed: dict[str, Sequence[str]] | None = None,
               parsed: dict[str, Column] | None = None,
-              references: dict[str, DataFrame] | None = None) -> DataFrame:
+              references: dict[str, DataFrame] | None = None,
+              unknown: dict[str, DataFrame] | None = None) -> DataFrame:
     """Add ``_found`` to every row: its own violations as (rule, column, value).
 
     All rules are checked in one pass.  ``references`` maps a column to the ``id`` values
-    it may hold; each costs one lookup join, which keeps every row once.
+    it may hold, ``unknown`` to those it holds although they don't exist (see
+    :func:`unknown_references`); each costs one lookup join, which keeps every row once.
     """
     entry = lambda rule, c, value: F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column"),
                                             value.cast("string").alias("value"))
@@ -65,14 +68,24 @@ def flag_rows(df: DataFrame, required: Sequence[str] = (), allowed: dict[str, Se
     for c, number in (parsed or {}).items():
         found.append(F.when(F.col(c).isNotNull() & number.isNull(), entry("type", c, F.col(c))))
     flagged = df
-    for c, ids in (references or {}).items():
-        known = ids.select(F.col("id").alias(f"_k_{c}"), F.lit(True).alias(f"_ok_{c}")).distinct()
-        flagged = flagged.join(known, F.col(c) == F.col(f"_k_{c}"), "left")
-        found.append(F.when(F.col(c).isNotNull() & F.col(f"_ok_{c}").isNull(), entry("foreign_key", c, F.col(c))))
+    for c, ids in [*(references or {}).items(), *(unknown or {}).items()]:
+        listed = ids.select(F.col("id").alias(f"_k_{c}"), F.lit(True).alias(f"_ok_{c}")).distinct()
+        flagged = flagged.join(listed, F.col(c) == F.col(f"_k_{c}"), "left")
+        wrong = F.col(f"_ok_{c}").isNotNull() if c in (unknown or {}) else F.col(f"_ok_{c}").isNull()
+        found.append(F.when(F.col(c).isNotNull() & wrong, entry("foreign_key", c, F.col(c))))
     none = F.array().cast("array<struct<rule:string,column:string,value:string>>")
     return flagged.select(*df.columns, (F.array_compact(F.array(*found)) if found else none).alias("_found"))
 
 
+def unknown_references(tables: Sequence[DataFrame], column: str, ids: DataFrame) -> DataFrame:
+    """Distinct values of ``column`` in any of ``tables`` that are no ``id`` of ``ids``.
+
+    Only distinct values are shuffled, so a key that most rows name costs no more than a rare one.
+    """
+    used = [df.select(F.col(column).alias("id")).where(F.col("id").isNotNull()).distinct() for df in tables]
+    return reduce(DataFrame.unionByName, used).distinct().join(ids.select("id"), "id", "left_anti")
+
+
 def listed_violations(flagged: DataFrame, table: str) -> DataFrame:
     """The violations found by :func:`flag_rows`, one row each."""
     each = flagged.select("id", F.col("batch_id").cast("bigint").alias("batch_id"), F.explode("_found").alias("_v"))
