@@ -46,20 +46,28 @@ def resolve_ids(df: DataFrame, value: str | None = None) -> DataFrame:
     return out.where(F.col(value).isNotNull()) if value else out
 
 
-def _ranked_choice(rows: DataFrame, keys: Sequence[str], sources: DataFrame,
-                   ranking: Sequence[str], use_published: bool,
-                   count_name: str | None = None) -> DataFrame:
-    """One row per ``keys``: best source rank, [newest publication,] smallest source
-    id, latest submission, smallest id."""
+def source_order(rows: DataFrame, sources: DataFrame | None, ranking: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """The order in which rows are preferred: best source rank, [newest publication, smallest source
+    id,] latest submission, smallest id.  Returns the rows with what the order needs.
+
+    Publications count if ``sources`` are given.
+    """
     order = [source_rank(F.col("datasource_id"), ranking)]
-    if use_published:
+    if sources is not None:
         pub = bounded_broadcast(sources.select(F.col("id").alias("datasource_id"),
                                                F.col("published_date").alias("_published")))
         rows = rows.join(pub, "datasource_id", "left")
         stamp = F.col("_published").cast("timestamp")
         order += [nulls_last(stamp), descending_time(stamp),
                   nulls_last(F.col("datasource_id")), F.col("datasource_id")]
-    order += [descending_time(F.col("submitted_at")), F.col("id")]
+    return rows, order + [descending_time(F.col("submitted_at")), F.col("id")]
+
+
+def _ranked_choice(rows: DataFrame, keys: Sequence[str], sources: DataFrame,
+                   ranking: Sequence[str], use_published: bool,
+                   count_name: str | None = None) -> DataFrame:
+    """The preferred row (see :func:`source_order`) per ``keys``."""
+    rows, order = source_order(rows, sources if use_published else None, ranking)
     extra = [F.count(F.lit(1)).alias(count_name)] if count_name else []
     out = keep_first(rows, keys, order, extra)
     return out.drop("_published") if use_published else out

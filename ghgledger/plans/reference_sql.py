@@ -218,6 +218,32 @@ totals AS (
     WHERE t.emissions IS NOT NULL AND t.units = 'tCO2e')
   WHERE rn = 1)"""
 
+REPORTED_TOTAL_HISTORY = f"""WITH rows AS (SELECT DISTINCT * FROM total_facts),
+named AS (SELECT DISTINCT actor_id, year, id FROM rows),
+moments AS (SELECT DISTINCT n.actor_id, n.year, r.submitted_at AS moment FROM named n JOIN rows r ON r.id = n.id),
+known AS (
+  SELECT m.actor_id AS a, m.year AS y, m.moment, r.*, row_number() OVER (PARTITION BY m.actor_id, m.year, m.moment, r.id
+      ORDER BY r.submitted_at DESC, r.batch_id DESC, {", ".join(f"r.{c} ASC NULLS LAST" for c in (
+          "actor_id", "year", "emissions", "units", "datasource_id"))}) AS version
+  FROM moments m JOIN named n ON n.actor_id = m.actor_id AND n.year = m.year
+  JOIN rows r ON r.id = n.id AND r.submitted_at <= m.moment),
+ranked AS (
+  SELECT k.*, row_number() OVER (PARTITION BY a, y, moment
+      ORDER BY {SOURCE_RANK.format(col='k.datasource_id')}, d.published_date DESC NULLS LAST,
+               k.datasource_id ASC NULLS LAST, k.submitted_at DESC, k.id) AS place
+  FROM known k LEFT JOIN data_sources d ON d.id = k.datasource_id
+  WHERE k.version = 1 AND k.actor_id = a AND k.year = y AND k.emissions IS NOT NULL AND k.units = 'tCO2e'),
+states AS (
+  SELECT m.actor_id, m.year, m.moment, r.id IS NOT NULL AS found, r.emissions, r.datasource_id,
+    lag(struct_pack(f := r.id IS NOT NULL, e := r.emissions, d := r.datasource_id)) OVER w AS previous
+  FROM moments m LEFT JOIN ranked r ON r.a = m.actor_id AND r.y = m.year AND r.moment = m.moment AND r.place = 1
+  WINDOW w AS (PARTITION BY m.actor_id, m.year ORDER BY m.moment)),
+changes AS (
+  SELECT *, lead(moment) OVER (PARTITION BY actor_id, year ORDER BY moment) AS valid_to FROM states
+  WHERE previous IS NULL OR previous.f <> found OR previous.e IS DISTINCT FROM emissions
+    OR previous.d IS DISTINCT FROM datasource_id)
+SELECT actor_id, year, moment AS valid_from, valid_to, emissions, datasource_id FROM changes WHERE found"""
+
 CATALOG_CTE = r"""cat_rows AS (
   SELECT code AS id, description AS name,
     CASE WHEN code = '0' THEN NULL
@@ -435,6 +461,7 @@ BY_QUERY = {
     "target_progress": TARGET_PROGRESS,
     "baseline_coverage": BASELINE_COVERAGE,
     "late_corrections": LATE_CORRECTIONS,
+    "reported_total_history": REPORTED_TOTAL_HISTORY,
 }
 
 
