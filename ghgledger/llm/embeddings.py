@@ -5,24 +5,30 @@ each is at home with its nearest pivot.  If x (home p) and y (home q) lie within
 r, the triangle inequality gives angle(y, p) <= angle(y, q) + 2 r, so sending copies of y
 to all pivots within that range brings every linked pair together in one cell, and the
 cells are compared independently.  Clustered vectors need few copies.  Vectors without
-any structure need copies in most cells, as no metric bound can tell them apart; the
-blocks keep tasks small then, but the work approaches that of comparing everything.
+any structure need copies in most cells, as no metric bound can tell them apart.  They get
+few, large cells, so that what is shuffled grows with the vectors; the comparisons alone
+approach those of everything with everything.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ghgledger.llm.links import DEGREE, EDGE, block_links, blocks, components
+from ghgledger.llm.links import DEGREE, EDGE, TILE_ROWS, block_links, blocks, components
 from ghgledger.session import cut_lineage
 
 #: Covers rounding of the cosines on which cells are chosen.
 SLACK = 1e-6
+#: Cells that a vector may reach on average.
+MAX_REACHED = 10
+#: A block holds three times as many bytes of vectors at most.
+BLOCK_BYTES = 40 * 2**20
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -69,6 +75,29 @@ def cells(embedding: Column, pivots: np.ndarray, min_cosine: float) -> Column:
     return near(embedding)
 
 
+def useful_pivots(pivots: np.ndarray, others: np.ndarray, min_cosine: float) -> np.ndarray:
+    """As many of the pivots as leave ``others`` within reach of few cells on average."""
+    reach = 2 * math.acos(min_cosine) + SLACK
+    angle = np.arccos(np.clip(others @ pivots.T, -1, 1))
+    n = len(pivots)
+    while n > 1 and len(others) and (angle[:, :n] <= angle[:, :n].min(1, keepdims=True) + reach).sum(1).mean() > MAX_REACHED:
+        n = (n + 1) // 2
+    return pivots[:n]
+
+
+def _alike(min_cosine: float) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Which unit vectors reach the cosine: ruled out in single precision, decided in double."""
+    def alike(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        rounding = (x.shape[1] + 4) * 2.0**-22
+        near = x.astype(np.float32) @ y.astype(np.float32).T >= min_cosine - rounding
+        rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+        if len(rows):
+            near[np.ix_(rows, columns)] = x[rows] @ y[columns].T >= min_cosine
+        return near
+
+    return alike
+
+
 def embedding_links(vectors: DataFrame, id: str = "vec_id", embedding: str = "embedding",
                     min_cosine: float = 0.95, cell_rows: int = 4096) -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` and ``kept``.
@@ -77,7 +106,7 @@ def embedding_links(vectors: DataFrame, id: str = "vec_id", embedding: str = "em
     precision; ``component_id`` is the smallest id reachable over links and ``kept`` marks
     the row that carries it.  Vectors that are null, zero or hold null or non-finite
     components, and rows without an id, link with nothing; so do vectors of different
-    lengths.  Equal vectors are compared once.  The number of pivots, one for each
+    lengths.  Equal vectors are compared once.  The number of pivots, at most one for each
     ``cell_rows`` distinct vectors, sets the size of a cell and not the result.
     """
     rows = vectors.select(F.col(id), F.col(embedding).alias("_vector"))
@@ -87,12 +116,16 @@ def embedding_links(vectors: DataFrame, id: str = "vec_id", embedding: str = "em
     edges, degrees = None, None
     for length, n in distinct.groupBy(F.size("_vector")).count().collect():
         own = distinct.where(F.size("_vector") == length)
-        chosen = own.orderBy(F.xxhash64(F.lit("pivot"), "id")).limit(math.ceil(n / cell_rows)).select("_vector")
-        pivots = _matrix(pa.array([r[0] for r in chosen.collect()], pa.list_(pa.float64())))
+        most = math.ceil(n / cell_rows)
+        chosen = own.orderBy(F.xxhash64(F.lit("pivot"), "id")).limit(2 * most).select("_vector")
+        sample = _matrix(pa.array([r[0] for r in chosen.collect()], pa.list_(pa.float64())))
+        pivots = useful_pivots(sample[:most], sample[most:], min_cosine)
+        # One cell may hold most vectors; it still makes some dozens of blocks.
+        block_rows = max(TILE_ROWS, min(math.ceil(n / 8), BLOCK_BYTES // (8 * length)))
         placed = own.select("id", "n", "_vector", F.posexplode(cells(F.col("_vector"), pivots, min_cosine)).alias("_k", "cell"))
         placed = placed.withColumn("home", F.col("_k") == 0).drop("_k")
-        found = cut_lineage(block_links(blocks(placed, ["cell"]), ["cell"], "_vector", "n", _matrix,
-                                        lambda x, y: x @ y.T >= min_cosine))
+        found = cut_lineage(block_links(blocks(placed, ["cell"], block_rows), ["cell"], "_vector", "n", _matrix,
+                                        _alike(min_cosine)))
         edges = found if edges is None else edges.unionByName(found)
     if edges is None:
         return rows.select(id, F.lit(0).cast("long").alias("n_links"), F.col(id).cast("long").alias("component_id"),

@@ -19,6 +19,8 @@ from ghgledger.session import cut_lineage
 
 EDGES = "kind int, a long, b long"
 EDGE, DEGREE = 0, 1
+#: Rows of a block that are compared at once, with twice as many others.
+TILE_ROWS = 2048
 _SCHEMA = pa.schema([("kind", pa.int32()), ("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -90,7 +92,7 @@ def _forest(similar: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[n
 def block_links(dealt: DataFrame, cell: list[str], value: str, copies: str | None,
                 values: Callable[[pa.ChunkedArray], np.ndarray],
                 similar: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """Compare the blocks made by :func:`blocks`.
+    """Compare the blocks made by :func:`blocks`, each tile by tile, so that memory is bound by a block's rows.
 
     Returns rows of ``kind``: EDGE links id ``a`` to the smaller id ``b``; DEGREE adds ``b``
     linked rows to ``a`` (only with ``copies``, the column that says how many equal rows
@@ -99,30 +101,44 @@ def block_links(dealt: DataFrame, cell: list[str], value: str, copies: str | Non
     keys = [*cell, "home_block", "other_block"]
     names = [*keys, "id", "home", "as_home", value, *([copies] if copies else [])]
 
+    def linked(tile: pa.Table, others: pa.Table, near: np.ndarray) -> pa.RecordBatch | None:
+        if not near.any():
+            return None
+        left, right = tile["id"].to_numpy(), others["id"].to_numpy()
+        near = near & (left[:, None] != right[None, :])
+        rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
+        if not len(rows):
+            return None
+        near, left, right = near[np.ix_(rows, columns)], left[rows], right[columns]
+        a, b = _forest(near, left, right)
+        out = [(np.full(len(a), EDGE, np.int32), a, b)]
+        if copies:
+            # Two home rows meet twice, once in either order; a pair with a guest meets once.
+            guest = ~others["home"].to_numpy()[columns]
+            near = near.astype(np.float64)
+            for who, links in ((left, near @ others[copies].to_numpy()[columns]),
+                               (right[guest], tile[copies].to_numpy()[rows] @ near[:, guest])):
+                some = links > 0
+                out.append((np.full(some.sum(), DEGREE, np.int32), who[some], links[some].astype(np.int64)))
+        return pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*out)], schema=_SCHEMA)
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(batches, keys):
             ids = group["id"].to_numpy()
-            first = group["as_home"].to_numpy()
-            if not first.any() or len(ids) < 3 and len(np.unique(ids)) < 2:
-                continue
-            home = group["home"].to_numpy()
-            data = values(group[value])
-            left, right = ids[first], ids[~first]
-            near = similar(data[first], data[~first]) & (left[:, None] != right[None, :])
-            if not near.any():
+            n_first = int(group["as_home"].to_numpy().sum())
+            if not n_first or len(ids) < 3 and len(np.unique(ids)) < 2:
                 continue
-            a, b = _forest(near, left, right)
-            out = [(np.full(len(a), EDGE, np.int32), a, b)]
-            if copies:
-                n = group[copies].to_numpy()
-                # Two home rows meet twice, once in either order; a pair with a guest meets once.
-                guest = ~home[~first]
-                for who, links in ((left, near @ n[~first]), (right[guest], n[first] @ near[:, guest])):
-                    some = links > 0
-                    out.append((np.full(some.sum(), DEGREE, np.int32), who[some], links[some]))
-            yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*out)], schema=_SCHEMA)
-
-    spread = dealt.select(*names).repartition(*keys).sortWithinPartitions(*keys)
+            for at in range(0, n_first, TILE_ROWS):
+                tile = group.slice(at, min(TILE_ROWS, n_first - at))
+                data = values(tile[value])
+                for start in range(n_first, len(ids), 2 * TILE_ROWS):
+                    others = group.slice(start, 2 * TILE_ROWS)
+                    found = linked(tile, others, similar(data, values(others[value])))
+                    if found is not None:
+                        yield found
+
+    # Home rows lead in each block.
+    spread = dealt.select(*names).repartition(*keys).sortWithinPartitions(*keys, F.desc("as_home"))
     return spread.mapInArrow(compared, EDGES)
 
 

@@ -129,6 +129,24 @@ def test_embedding_links_equal_brute_force(spark):
     assert (got[501].n_links, got[501].component_id) == (1, 500)
 
 
+def test_vectors_without_structure_get_few_cells():
+    r = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    loose = unit(r.normal(size=(300, 64)))
+    assert len(embeddings.useful_pivots(loose[:150], loose[150:], 0.95)) <= embeddings.MAX_REACHED
+    assert len(embeddings.useful_pivots(np.eye(64), unit(np.eye(64) + 0.001 * r.normal(size=(64, 64))), 0.95)) == 64
+
+
+def test_blocks_of_several_tiles_keep_all_links(spark):
+    r = np.random.default_rng(5)
+    base = r.normal(size=(1500, 16))
+    x = np.concatenate([base, base[:1500] + 0.05 * r.normal(size=(1500, 16)), base[:1] + 0.01 * r.normal(size=(2500, 16))])
+    got = embeddings.embedding_links(spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())],
+                                                           "vec_id long, embedding array<double>"), cell_rows=6000)
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    assert {g.vec_id: g.n_links for g in got.collect()} == dict(enumerate(((unit @ unit.T >= 0.95).sum(1) - 1).tolist()))
+
+
 def test_mixing_meets_targets(spark):
     r = random.Random(3)
     docs = table(spark, [" ".join(["w"] * r.randint(1, 60)) for _ in range(600)] + [None])
