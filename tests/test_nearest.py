@@ -4,6 +4,9 @@ import random
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
+from ghgledger.operators.nearest import closest_rows, nearest_sites
 from ghgledger.plans.estimates import nearest_reporting_city
 
 CITY = "id string, coordinates string"
@@ -57,3 +60,22 @@ def test_unusable_coordinates_take_no_part(spark):
     reports = spark.createDataFrame([("r",), ("s",), ("b0",), ("elsewhere",)], "actor_id string")
     assert [tuple(r) for r in nearest_reporting_city(cities, reports).collect()] == [("q", "r", 0.0)]
     assert nearest_reporting_city(cities, reports.where("false")).collect() == []
+
+
+def test_searches_keep_only_near_sites():
+    rng = np.random.default_rng(5)
+    places = unit(rng.integers(2000, 2128, (3000, 2)))
+    # Far sites in large number, and many at one position.
+    sites = unit(np.concatenate([rng.integers(1900, 2200, (2000, 2)), np.full((500, 2), 2050), rng.integers(-5400, 0, (3000, 2))]))
+    row, square = closest_rows(places, sites)
+    every = ((places[:, None] - sites[None]) ** 2).sum(axis=2)
+    assert np.allclose(square, every.min(axis=1), rtol=0, atol=1e-18)
+    assert np.allclose(every[np.arange(len(places)), row], square, rtol=0, atol=1e-18)
+
+
+def test_only_sites_within_reach_go_to_an_area(spark):
+    # A dense grid of places and sites: shuffled rows stay near the number of sites.
+    grid = spark.range(1 << 18).selectExpr("cast(id % 512 as int) lat", "cast(id div 512 as int) lon", "id")
+    places, sites = grid.where("id % 3 > 0"), grid.where("id % 3 = 0").selectExpr("lat", "lon", "cast(id as string) id")
+    got = nearest_sites(places, sites).agg(F.count(F.lit(1)).alias("n"), F.max("distance_km").alias("far")).first()
+    assert got.n == places.count() and got.far < 1.9
