@@ -11,13 +11,16 @@ task.  Large tables are written as folders of many files, which are read in para
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ghgledger.operators.sizing import bounded_broadcast
 from ghgledger.schemas import LOCATION_FIELDS
 from ghgledger.session import cut_lineage
 
@@ -60,7 +63,7 @@ def write_table_csv(df: DataFrame, path: str, sort_by: Sequence[str] = (),
 NO_NULL_TEXT = "\u0001"
 
 
-def read_csv_strings(spark: SparkSession, path: str, keep_empty: bool = False,
+def read_csv_strings(spark: SparkSession, path: str | list[str], keep_empty: bool = False,
                      **options: str) -> DataFrame:
     """Read a headered CSV with every column as text.
 
@@ -153,37 +156,60 @@ def read_code_list(spark: SparkSession, path: str, line_numbers: bool = False) -
     return (number_lines(rows, "line_no") if line_numbers else rows).toDF(*columns, *["line_no"] * line_numbers)
 
 
+def _literal(path: str) -> str:
+    """A path in which no character stands for others."""
+    return re.sub(r"([\\{}\[\]*?,])", r"\\\1", path)
+
+
+def find_headers(spark: SparkSession, root: str, source_names: Sequence[str], table: str) -> DataFrame:
+    """The first line (``header``) of each ``file`` that holds ``table`` in one of the listed folders."""
+    listed = ",".join(_literal(name) for name in dict.fromkeys(source_names))
+    try:
+        lines = spark.read.text(f"{root.rstrip('/')}/{{{listed}}}/{table}.csv")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "file string, header string")
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    return (lines.select("value", F.col("_metadata.file_path").alias("file"), place.alias("place")).where("value <> ''")
+            .groupBy("file").agg(F.min_by("value", "place").alias("header")))
+
+
 def scan_sources(spark: SparkSession, root: str, source_names: Sequence[str], table: str,
                  schema: T.StructType) -> DataFrame:
-    """Read ``<root>/<source>/<table>.csv`` for each listed source, in list order.
+    """Read ``<root>/<source>/<table>.csv`` for each listed source.
 
     Rows are tagged with ``source`` (the folder name) and ``rank`` (1-based
     position in the list).  Sources without that table are skipped, and files of
-    other tables or folders not listed are never opened.
+    other tables or folders not listed are never opened.  Files with the same header are
+    read by one scan, however many sources there are.
     """
-    out = None
+    ranks: dict[str, list[int]] = {}
     for rank, name in enumerate(source_names, start=1):
-        path = f"{root.rstrip('/')}/{name}/{table}.csv"
-        try:
-            part = read_table_csv(spark, path, schema)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            continue
-        part = part.withColumns({"source": F.lit(name), "rank": F.lit(rank)})
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        empty = T.StructType(schema.fields + [T.StructField("source", T.StringType()),
-                                              T.StructField("rank", T.IntegerType())])
-        out = spark.createDataFrame([], empty)
-    return out
+        ranks.setdefault(name.strip("/"), []).append(rank)
+    depths = sorted({name.count("/") + 1 for name in ranks}, reverse=True)
+    found = find_headers(spark, root, source_names, table).collect() if ranks else []
+    alike: dict[str, list[str]] = {}
+    places = []
+    for r in found:
+        path = unquote(r.file)
+        alike.setdefault(r.header, []).append(_literal(path))
+        folders = path.rpartition(f"/{table}.csv")[0].split("/")
+        name = next(n for n in ("/".join(folders[-d:]) for d in depths) if n in ranks)
+        places += [(r.file, source_names[rank - 1], rank) for rank in ranks[name]]
+    tagged = T.StructType([*schema.fields, T.StructField("_file", T.StringType())])
+    rows = spark.createDataFrame([], tagged)
+    for paths in alike.values():
+        text = read_csv_strings(spark, paths).withColumn("_file", F.col("_metadata.file_path"))
+        rows = rows.unionByName(conform(text, tagged))
+    places = spark.createDataFrame(places, "_file string, source string, rank int")
+    return rows.join(bounded_broadcast(places), "_file").select(*schema.fieldNames(), "source", "rank")
 
 
 def read_manifest(spark: SparkSession, path: str) -> list[str]:
     """Source folder names listed in a manifest, one per line, in order.
 
-    The manifest is a short list of sources, so it is read to the driver to plan
-    one scan per source.
+    The manifest is a short list of names, so it is read to the driver.
     """
     lines = spark.read.text(path).select(F.trim("value").alias("v"))
     return [r.v for r in lines.where(F.col("v") != "").collect()]

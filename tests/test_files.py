@@ -115,3 +115,18 @@ def test_csv_round_trip_is_lossless(spark, values):
     files.write_table_csv(df, path, sort_by=["type", "id"])
     back = files.read_table_csv(spark, path, ACTOR, keep_empty=True)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows), key=str)
+
+
+def test_sources_with_one_header_are_read_by_one_scan(spark, scratch):
+    names = [f"source {i}, 5% é" for i in range(12)]
+    for i, name in enumerate(names):
+        os.makedirs(f"{scratch}/{name}")
+        if i != 5:
+            header, row = ("id,year", f"a{i},{2000 + i}") if i % 2 else ("year,id", f"{2000 + i},a{i}")
+            with open(f"{scratch}/{name}/emission_facts.csv", "w") as f:
+                f.write(f"{header}\n{row}\n")
+    df = files.scan_sources(spark, scratch, [*names, names[3], "absent"], "emission_facts", EMISSIONS)
+    assert sorted((r.rank, r.source, r.id, r.year) for r in df.collect()) == [
+        *((i + 1, name, f"a{i}", 2000 + i) for i, name in enumerate(names) if i != 5), (13, names[3], "a3", 2003)]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+    assert files.scan_sources(spark, scratch, ["absent"], "emission_facts", EMISSIONS).isEmpty()
