@@ -215,9 +215,11 @@ def read_manifest(spark: SparkSession, path: str) -> list[str]:
     return [r.v for r in lines.where(F.col("v") != "").collect()]
 
 
-def number_lines(df: DataFrame, name: str = "line_in_part") -> DataFrame:
+def number_lines(df: DataFrame, name: str = "line_in_part", through: bool = False) -> DataFrame:
     """Add the 1-based line number of each row within its source file.
 
+    With ``through`` all files of ``df`` continue each other in the order of their names.
+
     Works split-parallel: each file split's rows carry consecutive ids from the
     scan, split sizes are summed per file into offsets (one row per split), and
     each row's number is its split offset plus its place in the split.
@@ -228,7 +230,7 @@ def number_lines(df: DataFrame, name: str = "line_in_part") -> DataFrame:
     scanned = cut_lineage(scanned)
     splits = scanned.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"),
                                                     F.min("_mono").alias("_first"))
-    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(
+    before = Window.partitionBy(F.lit(0) if through else "_file").orderBy("_file", "_block").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     out = scanned.join(splits, ["_file", "_block"])
@@ -243,7 +245,8 @@ def read_location_parts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read headerless Latin-1 location files with the twelve positional fields.
 
     ``file_part`` is the 1-based position of the file in ``paths`` and
-    ``line_in_part`` the line number within that file.  Empty fields are NULL.
+    ``line_in_part`` the line number within that file.  Empty fields are NULL.  A large file may
+    be a folder of files that continue each other in the order of their names.
     """
     out = None
     for part, path in enumerate(paths, start=1):
@@ -251,7 +254,7 @@ def read_location_parts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
               .options(header="false", encoding="ISO-8859-1", quote='"', escape='"',
                        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
               .csv(path))
-        df = number_lines(df).withColumn("file_part", F.lit(part))
+        df = number_lines(df, through=True).withColumn("file_part", F.lit(part))
         out = df if out is None else out.unionByName(df)
     return out.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in LOCATION_FIELDS],
                       "file_part", F.col("line_in_part").cast("bigint"))

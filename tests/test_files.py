@@ -130,3 +130,15 @@ def test_sources_with_one_header_are_read_by_one_scan(spark, scratch):
         *((i + 1, name, f"a{i}", 2000 + i) for i, name in enumerate(names) if i != 5), (13, names[3], "a3", 2003)]
     assert df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
     assert files.scan_sources(spark, scratch, ["absent"], "emission_facts", EMISSIONS).isEmpty()
+
+
+def test_lines_are_numbered_through_a_folder_of_files(spark, scratch):
+    line = lambda name: ",".join(['""', '"AA"', f'"{name}"', *['""'] * 9])
+    for part, files_of_part in enumerate((["a b", "c"], ["d"])):
+        os.makedirs(f"{scratch}/{part}")
+        for i, names in enumerate(files_of_part):
+            with open(f"{scratch}/{part}/part-{i}", "w") as f:
+                f.write("\n".join(map(line, names.split())) + "\n")
+    got = files.read_location_parts(spark, [f"{scratch}/0", f"{scratch}/1"])
+    assert sorted((r.file_part, r.line_in_part, r.location) for r in got.collect()) == [
+        (1, 1, "a"), (1, 2, "b"), (1, 3, "c"), (2, 1, "d")]
