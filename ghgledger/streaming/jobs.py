@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ghgledger.functions.columns import normalize_nulls
 from ghgledger.operators.dedupe import keep_first, latest_version, nulls_last
 from ghgledger.operators.sizing import bounded_broadcast
-from ghgledger.operators.violations import VIOLATION_COLUMNS, VIOLATION_SCHEMA, flag_rows, listed_violations
+from ghgledger.operators.violations import VIOLATION_COLUMNS, VIOLATION_SCHEMA, flag_rows, listed_violations, unknown_references
 from ghgledger.plans.actors import all_actors_of, choose_locations, city_actors
 from ghgledger.schemas import ACTOR_COLUMNS, REQUIRED_COLUMNS
 from ghgledger.session import cut_lineage
@@ -65,12 +65,23 @@ def _first_valid(rows: DataFrame) -> DataFrame:
         F.col("submitted_at"), F.col("batch_id"), nulls_last(F.col("emissions")), F.col("emissions")])
 
 
+def _flag_emissions(batch: DataFrame, rows: DataFrame, refs: dict[str, DataFrame]) -> DataFrame:
+    """The ``rows`` of a micro-batch with their violations.
+
+    Few of the actors that rows name don't exist; rows are joined with those alone, not with all actors.
+    """
+    others = {c: ids for c, ids in refs.items() if c != "actor_id"}
+    unknown = unknown_references([normalize_nulls(batch.select("actor_id"))], "actor_id", refs["actor_id"])
+    return flag_rows(rows, REQUIRED_COLUMNS["emission_facts"], references=others,
+                     unknown={"actor_id": bounded_broadcast(cut_lineage(unknown))})
+
+
 def append_emissions(stream: DataFrame, refs: dict[str, DataFrame], store: str,
                      checkpoint: str) -> None:
     """Store the first valid version of each id; quarantine invalid rows with their violations."""
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = normalize_nulls(batch.select(*EMISSION_COLUMNS)).distinct()
-        flagged = flag_rows(rows, REQUIRED_COLUMNS["emission_facts"], references=refs).persist()
+        flagged = _flag_emissions(batch, rows, refs).persist()
         _append(_first_valid(flagged.where(F.size("_found") == 0)), f"{store}/emissions")
         # Each row carries its own violations, so rows that share an id stay apart.
         invalid = flagged.withColumn("_v", F.explode("_found")).select(*EMISSION_COLUMNS, "_v.*")
@@ -189,7 +200,7 @@ def violation_stream(stream: DataFrame, refs: dict[str, DataFrame], store: str,
                      checkpoint: str) -> None:
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = normalize_nulls(batch.select(*EMISSION_COLUMNS))
-        flagged = flag_rows(rows, REQUIRED_COLUMNS["emission_facts"], references=refs)
+        flagged = _flag_emissions(batch, rows, refs)
         _append(listed_violations(flagged, "emission_facts").distinct(), f"{store}/violations")
 
     run_stream(stream, handle, checkpoint)

@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ghgledger.streaming import jobs
 from ghgledger.streaming.jobs import (
     append_emissions,
     compact,
@@ -121,3 +122,22 @@ def test_invalid_rows_keep_their_own_violations(spark, scratch):
     assert [r.emissions for r in stored_emissions(spark, store).collect()] == [3.0]
     found = {(r.emissions, r.rule, r.column) for r in quarantined_emissions(spark, store).collect()}
     assert found == {(1.0, "foreign_key", "actor_id"), (2.0, "foreign_key", "sector"), (5.0, "required", "id")}
+
+
+def test_emission_rows_are_not_shuffled_to_find_their_actors(spark):
+    schema = jobs.EMISSION_SCHEMA
+    row = lambda id, actor: (id, actor, 2020, "1", "CO2", 1.0, "t", "s", 1, None)
+    rows = spark.createDataFrame([row("a", "X"), row("b", "Y"), row("c", None), row("d", "null")], schema)
+    ids = lambda *names: spark.createDataFrame([(n,) for n in names], "id string")
+    refs = {"actor_id": ids("X", "Z"), "datasource_id": ids("s").hint("broadcast"), "sector": ids("1").hint("broadcast"),
+            "gas_id": ids("CO2").hint("broadcast")}
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        flagged = jobs._flag_emissions(rows, jobs.normalize_nulls(rows), refs)
+        assert "SortMergeJoin" not in flagged._jdf.queryExecution().executedPlan().toString()
+        found = {r.id: [tuple(v)[:2] for v in r["_found"]] for r in flagged.collect()}
+    finally:
+        spark.conf.set(limit, before)
+    assert found == {"a": [], "b": [("foreign_key", "actor_id")], "c": [("required", "actor_id")], "d": [("required", "actor_id")]}
