@@ -149,11 +149,11 @@ def read_code_list(spark: SparkSession, path: str, line_numbers: bool = False) -
     """Read a headered code list as text; ``NA`` stays a code, blanks become NULL.
 
     A ``#`` before the first column name is dropped.  ``line_numbers`` adds ``line_no``,
-    the place of each row in the file.
+    the place of each row in the file, which may be a folder of files that continue each other.
     """
     rows = read_csv_strings(spark, path)
     columns = [c.removeprefix("#") for c in rows.columns]
-    return (number_lines(rows, "line_no") if line_numbers else rows).toDF(*columns, *["line_no"] * line_numbers)
+    return (number_lines(rows, "line_no", through=True) if line_numbers else rows).toDF(*columns, *["line_no"] * line_numbers)
 
 
 def _literal(path: str) -> str:

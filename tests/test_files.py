@@ -142,3 +142,12 @@ def test_lines_are_numbered_through_a_folder_of_files(spark, scratch):
     got = files.read_location_parts(spark, [f"{scratch}/0", f"{scratch}/1"])
     assert sorted((r.file_part, r.line_in_part, r.location) for r in got.collect()) == [
         (1, 1, "a"), (1, 2, "b"), (1, 3, "c"), (2, 1, "d")]
+
+
+def test_code_list_lines_are_numbered_through_a_folder_of_files(spark, scratch):
+    os.makedirs(f"{scratch}/list")
+    for i, codes in enumerate((["a", "b"], ["c"])):
+        with open(f"{scratch}/list/part-{i}", "w") as f:
+            f.write("\n".join(["#code", *codes]) + "\n")
+    got = files.read_code_list(spark, f"{scratch}/list", line_numbers=True).collect()
+    assert sorted((r.line_no, r.code) for r in got) == [(1, "a"), (2, "b"), (3, "c")]
