@@ -15,32 +15,50 @@ from ghgledger.sources.tables import Tables
 FACT_TABLES = ("emission_facts", "total_facts", "target_facts", "indicator_values")
 
 
+def _sources_lost(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``rows`` with ``sources``: those that take the row along, its own (``source``) included.
+
+    ``gone`` lists for each lost actor the ``sources`` that it goes with.
+    """
+    for column in ("is_part_of", "sovereign_code"):
+        rows = rows.join(bounded_broadcast(gone.select(F.col("id").alias(column), F.col("sources").alias(f"_{column}"))), column, "left")
+    none = F.array().cast("array<string>")
+    every = F.array_union(F.coalesce("_is_part_of", none), F.coalesce("_sovereign_code", none))
+    return rows.select("id", "source", F.array_union(F.array_compact(F.array("source")), every).alias("sources"))
+
+
+def _gone(lost: DataFrame) -> DataFrame:
+    """(``source``, ``id``) of the actors all of whose rows go with the source."""
+    each = lost.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"), F.flatten(F.collect_list("sources")).alias("sources"))
+    single = each.where("n_rows = 1").select(F.explode("sources").alias("source"), "id")
+    several = each.where("n_rows > 1").select(F.explode("sources").alias("source"), "id", "n_rows")
+    return single.unionByName(several.groupBy("source", "id", "n_rows").agg(F.count(F.lit(1)).alias("n"))
+                              .where("n = n_rows").select("source", "id"))
+
+
 def withdrawn_actors(actors: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Actor rows and actors that go with each source, if it alone is withdrawn.
 
     A row goes with its own source, or when its parent or sovereign is gone; an actor is gone when all
-    its rows are.  Each round follows the actors lost in the last one to the rows that name them.
-    Returns rows (``source``, ``id``, ``row``, ``own``) and actors (``source``, ``id``).
+    its rows are.  Most actors are cities that no row names, so the rounds run over the named
+    actors alone, and all others follow from these at once.
+    Returns rows (``source``, ``id``, ``own``) and actors (``source``, ``id``).
     """
-    rows = cut_lineage(actors.distinct().withColumn("row", F.monotonically_increasing_id()))
-    sizes = rows.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"))
-    links = rows.select("id", "row", F.explode(F.array("is_part_of", "sovereign_code")).alias("names"))
-    links = cut_lineage(links.where("names IS NOT NULL").join(sizes.select(F.col("id").alias("names")), "names", "left_semi"))
-    named = cut_lineage(links.select(F.col("names").alias("id")).distinct())
-    lost = cut_lineage(rows.join(bounded_broadcast(sources.select(F.col("id").alias("datasource_id")).distinct()), "datasource_id")
-                       .select(F.col("datasource_id").alias("source"), "id", "row", F.lit(True).alias("own")))
-    followed = lost.select("source", "id").limit(0)
+    listed = bounded_broadcast(sources.select(F.col("id").alias("datasource_id"), F.col("id").alias("source")).distinct())
+    rows = cut_lineage(actors.distinct().join(listed, "datasource_id", "left").select("id", "is_part_of", "sovereign_code", "source"))
+    names = reduce(DataFrame.unionByName, (rows.select(F.col(c).alias("id")).distinct() for c in ("is_part_of", "sovereign_code")))
+    named = cut_lineage(rows.join(bounded_broadcast(names.distinct()), "id", "left_semi"))
+    gone, n_gone = named.sparkSession.createDataFrame([], "id string, sources array<string>"), 0
     while True:
-        gone = (lost.groupBy("source", "id").agg(F.count(F.lit(1)).alias("n")).join(sizes, "id")
-                .where("n = n_rows").select("source", "id"))
-        # Most actors are cities that no row names; only the others can take more along.
-        latest = cut_lineage(gone.join(named, "id", "left_semi").join(followed, ["source", "id"], "left_anti").select("source", "id"))
-        if latest.isEmpty():
-            return lost, cut_lineage(gone)
-        followed = followed.unionByName(latest)
-        further = links.join(bounded_broadcast(latest.withColumnRenamed("id", "names")), "names").select(
-            "source", "id", "row", F.lit(False).alias("own"))
-        lost = cut_lineage(lost.unionByName(further).groupBy("source", "id", "row").agg(F.max("own").alias("own")))
+        # What is gone stays gone, so the rounds end when their number stays the same.
+        gone = cut_lineage(_gone(_sources_lost(named, gone)).groupBy("id").agg(F.collect_set("source").alias("sources")))
+        n = gone.agg(F.sum(F.size("sources"))).first()[0] or 0
+        if n == n_gone:
+            break
+        n_gone = n
+    lost = cut_lineage(_sources_lost(rows, gone))
+    each = lost.select("id", F.col("source").alias("_own"), F.explode("sources").alias("source"))
+    return each.select("source", "id", F.col("source").eqNullSafe(F.col("_own")).alias("own")), cut_lineage(_gone(lost))
 
 
 def withdrawal_impact(actors: DataFrame, tables: dict[str, DataFrame], sources: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+from ghgledger.plans import withdrawal
 from ghgledger.plans.withdrawal import withdrawal_impact
 
 ACTORS = "id string, name string, is_part_of string, sovereign_code string, datasource_id string"
@@ -53,3 +54,20 @@ def test_empty_tables_lose_nothing(spark):
     none = spark.createDataFrame([], ACTORS)
     facts = spark.createDataFrame([("f", "nobody", None)], "id string, actor_id string, datasource_id string")
     assert withdrawal_impact(none, {"facts": facts}, spark.createDataFrame([("s",)], "id string")).isEmpty()
+
+
+def test_rounds_leave_out_actors_that_no_row_names(spark, monkeypatch):
+    sizes, cut = [], withdrawal.cut_lineage
+
+    def counted(df):
+        out = cut(df)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(withdrawal, "cut_lineage", counted)
+    chain = [(f"n{i}", "n", f"n{i - 1}" if i else None, None, "other" if i else "s") for i in range(5)]
+    cities = [(f"c{i}", "c", "n4", None, "s") for i in range(100)]
+    _, gone = withdrawal.withdrawn_actors(spark.createDataFrame(chain + cities, ACTORS), spark.createDataFrame([("s",)], "id string"))
+    assert gone.count() == 105
+    # All rows are written once at the start and twice at the end, however many levels there are.
+    assert sum(n >= 100 for n in sizes) <= 3
