@@ -76,20 +76,21 @@ def read_csv_strings(spark: SparkSession, path: str | list[str], keep_empty: boo
 
 
 def read_records(spark: SparkSession, path: str, fields: Sequence[str] | None = None,
-                 line_end: str | None = None) -> DataFrame:
+                 line_end: str | None = None, through: bool = False) -> DataFrame:
     """Every record of headered CSV files as text, with its place and what is wrong with it.
 
     Adds ``file``, ``record`` (1-based place in its file), ``problem`` ('too few fields',
     'too many fields', 'unreadable' or NULL) and ``original``, the text of a broken record, whose
     fields are all NULL.  Empty fields are NULL.  ``fields`` names the columns; by default the
     header does.  With ``line_end`` given, as in files from elsewhere, line breaks inside fields stay exactly
-    as they are; without it they are read as :func:`write_table_csv` writes them.
+    as they are; without it they are read as :func:`write_table_csv` writes them.  With ``through`` the files
+    continue each other in the order of their names, and ``record`` counts on from one to the next.
     """
     options = {**READ_OPTIONS, **({"lineSep": line_end} if line_end else {})}
     fields = list(fields) if fields else spark.read.options(**options).csv(path).columns
     schema = T.StructType([T.StructField(c, T.StringType()) for c in [*fields, "original"]])
     rows = spark.read.schema(schema).options(**options, columnNameOfCorruptRecord="original").csv(path)
-    rows = number_lines(rows.withColumn("file", F.col("_metadata.file_path")), "record")
+    rows = number_lines(rows.withColumn("file", F.col("_metadata.file_path")), "record", through)
     # Separators inside quotes are text.
     found = F.regexp_count(F.regexp_replace("original", '"[^"]*"', ""), F.lit(",")) + 1
     problem = (F.when(F.col("original").isNull(), None).when(found < len(fields), "too few fields")

@@ -83,6 +83,16 @@ def test_records_hold_line_breaks_and_broken_ones_are_set_aside(spark, scratch):
     assert sorted(r.id for r in table.collect()) == ["1", "4", "5"]
 
 
+def test_records_are_numbered_through_a_folder_of_files(spark, scratch):
+    # Made up: the second of three records lacks a field.
+    for name, text in (("a", b'id,name\r\n1,"x\r\ny"\r\n2\r\n'), ("b", b"id,name\r\n3,z\r\n")):
+        with open(os.path.join(scratch, f"{name}.csv"), "wb") as f:
+            f.write(text)
+    rows = files.read_records(spark, scratch, line_end="\r\n", through=True).collect()
+    assert {r.record: (r.problem, r.id, r.name) for r in rows} == {
+        1: (None, "1", "x\r\ny"), 2: ("too few fields", None, None), 3: (None, "3", "z")}
+
+
 def test_scan_sources_reads_listed_folders_only(spark, scratch):
     for folder in ("src_a", "src_b", "legacy_unlisted"):
         os.makedirs(os.path.join(scratch, folder))
