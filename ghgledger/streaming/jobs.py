@@ -25,7 +25,7 @@ from ghgledger.operators.sizing import bounded_broadcast
 from ghgledger.operators.violations import VIOLATION_COLUMNS, VIOLATION_SCHEMA, flag_rows, listed_violations, unknown_references
 from ghgledger.plans.actors import all_actors_of, choose_locations, city_actors
 from ghgledger.schemas import ACTOR_COLUMNS, REQUIRED_COLUMNS
-from ghgledger.session import cut_lineage
+from ghgledger.session import cut_lineage, small_broadcasts
 
 EMISSION_COLUMNS = ["id", "actor_id", "year", "sector", "gas_id", "emissions", "units",
                     "datasource_id", "batch_id", "submitted_at"]
@@ -35,10 +35,12 @@ EMISSION_SCHEMA = ("id string, actor_id string, year int, sector string, gas_id
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Process everything available now, one micro-batch at a time, then stop."""
-    query = (stream.writeStream.foreachBatch(handle)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    # Every micro-batch is joined with the known ids, which grow with the data; only marked tables are broadcast.
+    with small_broadcasts(stream.sparkSession, "-1"):
+        query = (stream.writeStream.foreachBatch(handle)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 

@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ghgledger.session import small_broadcasts
 from ghgledger.streaming import jobs
 from ghgledger.streaming.jobs import (
     append_emissions,
@@ -141,3 +142,29 @@ def test_emission_rows_are_not_shuffled_to_find_their_actors(spark):
     finally:
         spark.conf.set(limit, before)
     assert found == {"a": [], "b": [("foreign_key", "actor_id")], "c": [("required", "actor_id")], "d": [("required", "actor_id")]}
+
+
+def test_micro_batches_do_not_broadcast_known_ids(spark, scratch):
+    spark.range(10).write.parquet(f"{scratch}/landing")
+    before, plans = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), []
+
+    def handle(batch, epoch):
+        joined = batch.join(batch.sparkSession.range(1000), "id", "left_semi")
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+
+    jobs.run_stream(spark.readStream.schema("id long").parquet(f"{scratch}/landing"), handle, f"{scratch}/checkpoint")
+    assert len(plans) == 1 and "BroadcastHashJoin" not in plans[0]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
+
+
+def test_broadcast_limit_is_only_lowered(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    try:
+        for own, within in (("10MB", "256k"), ("10485760b", "256k"), ("100k", "100k"), ("-1", "-1")):
+            spark.conf.set(key, own)
+            with small_broadcasts(spark):
+                assert spark.conf.get(key) == within
+            assert spark.conf.get(key) == own
+    finally:
+        spark.conf.set(key, before)
